@@ -126,7 +126,7 @@ def select_default_products(hist: DataFrame, obs: DataFrame, n: int = DEFAULT_SE
     The selection is at most ``n`` rows, so the join broadcasts it.
     """
     chosen = F.broadcast(default_products(obs, n))
-    return hist.join(chosen, on="product_name", how="left_semi")
+    return hist.join(chosen, on="product_name", how="left_semi").select(*hist.columns)
 
 
 def price_series(selected: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelens.operators import history, reports, staging
-from pricelens.sources.tables import read_observations
+from pricelens.operators import analytics, catalog, history, quality, reports, staging
+from pricelens.sources.tables import read_observations, read_table
 
 
 def _obs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,3 +139,105 @@ def latest_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_trend_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.daily_trend_summary(_hist(spark, tables_dir))
+
+
+# -- data quality ----------------------------------------------------------
+
+
+def validate_observations_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Quarantine bad and repeated rows; store accepted and quarantined rows.
+
+    Both outputs are written under ``output_dir`` (a fresh folder below the
+    session's checkpoint folder by default) and the quarantine is read back.
+    """
+    import os
+
+    from pricelens.session import work_dir
+
+    out = output_dir or work_dir(spark, "validated")
+    accepted, quarantined = quality.validate_observations(_obs(spark, tables_dir))
+    accepted.write.mode("overwrite").parquet(os.path.join(out, "clean_observations"))
+    quarantined.write.mode("overwrite").parquet(os.path.join(out, "quarantined_observations"))
+    return spark.read.parquet(os.path.join(out, "quarantined_observations"))
+
+
+def duplicate_observations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_observations(_obs(spark, tables_dir))
+
+
+def dedupe_observations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.dedupe_observations(_obs(spark, tables_dir))
+
+
+def id_name_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.id_name_conflicts(_obs(spark, tables_dir))
+
+
+def shared_name_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.shared_name_ids(_obs(spark, tables_dir))
+
+
+def missing_observation_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.missing_observation_days(_obs(spark, tables_dir))
+
+
+def source_daily_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.source_daily_coverage(_obs(spark, tables_dir))
+
+
+def category_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.category_backfill(_obs(spark, tables_dir))
+
+
+# -- per-product analytics -------------------------------------------------
+
+
+def product_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.product_summary(_hist(spark, tables_dir))
+
+
+def all_time_lows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.all_time_lows(_hist(spark, tables_dir))
+
+
+def drop_streaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.drop_streaks(_hist(spark, tables_dir))
+
+
+def price_volatility_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.price_volatility(_hist(spark, tables_dir))
+
+
+def category_daily_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.category_daily_prices(_hist(spark, tables_dir))
+
+
+def weekly_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.weekly_prices(_obs(spark, tables_dir))
+
+
+def filled_daily_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.filled_daily_prices(_obs(spark, tables_dir))
+
+
+# -- catalogue -------------------------------------------------------------
+
+
+def _catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "product_catalogue")
+
+
+def derive_product_id_job(spark: SparkSession, tables_dir: str, modulus: int = catalog.DEFAULT_ID_MODULUS) -> DataFrame:
+    return catalog.derive_product_id(_catalogue(spark, tables_dir), modulus)
+
+
+def product_id_collisions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.product_id_collisions(_catalogue(spark, tables_dir))
+
+
+def catalog_calendar_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.catalog_calendar(_catalogue(spark, tables_dir))
+
+
+def unobserved_catalogue_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.unobserved_catalogue_items(_catalogue(spark, tables_dir), _obs(spark, tables_dir))

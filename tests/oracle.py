@@ -30,7 +30,7 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits) + 0.0
+        return v + 0.0
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -39,7 +39,17 @@ def _norm(v, digits):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    return tuple((x is None, str(type(x)), str(round(x, 3) if isinstance(x, float) else x)) for x in row)
+
+
+def _same(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        if x == "nan" or y == "nan":
+            return x == y
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_same(a, b) for a, b in zip(x, y))
+    return x == y
 
 
 def rows_of_spark(df):
@@ -54,7 +64,7 @@ def assert_same_rows(spark_rows, duck_rows, digits: int = 6, ordered: bool = Fal
         a = sorted(a, key=_key)
         b = sorted(b, key=_key)
     for i, (x, y) in enumerate(zip(a, b)):
-        assert x == y, f"row {i} differs:\n spark  {x}\n duckdb {y}"
+        assert _same(x, y), f"row {i} differs:\n spark  {x}\n duckdb {y}"
 
 
 def check(spark_df, sql: str, tables_dir: str, digits: int = 6, ordered: bool = False):
