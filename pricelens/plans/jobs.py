@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelens.operators import analytics, catalog, history, quality, reports, staging
+from pricelens.operators import analytics, catalog, history, listings, quality, reports, staging
 from pricelens.sources.tables import read_observations, read_table
 
 
@@ -241,3 +241,65 @@ def catalog_calendar_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unobserved_catalogue_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.unobserved_catalogue_items(_catalogue(spark, tables_dir), _obs(spark, tables_dir))
+
+
+# -- listing extraction ----------------------------------------------------
+
+
+def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "result_pages")
+
+
+def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listings.split_pages(_pages(spark, tables_dir))
+
+
+def search_frontier_job(spark: SparkSession, tables_dir: str, base_url: str = listings.DEFAULT_BASE_URL) -> DataFrame:
+    return listings.search_frontier(read_table(spark, tables_dir, "search_terms"), base_url)
+
+
+def product_cards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listings.product_cards(_parsed(spark, tables_dir))
+
+
+def listing_title_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listings.listing_fields(_parsed(spark, tables_dir)).select("page_id", "card_pos", "title")
+
+
+def listing_id_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listings.listing_fields(_parsed(spark, tables_dir)).select("page_id", "card_pos", "asin")
+
+
+def listing_price_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listings.listing_fields(_parsed(spark, tables_dir)).select("page_id", "card_pos", "price")
+
+
+def listing_rating_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listings.listing_fields(_parsed(spark, tables_dir)).select("page_id", "card_pos", "rating")
+
+
+def listing_review_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listings.listing_fields(_parsed(spark, tables_dir)).select("page_id", "card_pos", "review_count")
+
+
+def valid_listings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listings.valid_listings(_parsed(spark, tables_dir)).select(
+        "page_id", "card_pos", "asin", "title", "price", "rating", "review_count"
+    )
+
+
+def stamp_listings_job(spark: SparkSession, tables_dir: str, source: str = listings.DEFAULT_SOURCE) -> DataFrame:
+    return listings.stamp_listings(_parsed(spark, tables_dir), source)
+
+
+def extraction_errors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listings.errors_of(_parsed(spark, tables_dir))
+
+
+def search_term_yield_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pages = _pages(spark, tables_dir)
+    return listings.search_term_yield(read_table(spark, tables_dir, "search_terms"), pages, listings.split_pages(pages))
+
+
+def listing_price_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listings.listing_price_history(listings.stamp_listings(_parsed(spark, tables_dir)))
