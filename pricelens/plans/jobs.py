@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.operators import analytics, catalog, history, listings, quality, reports, staging
+from pricelens.schemas import OBSERVATION_COLUMNS
+from pricelens.session import work_dir
+from pricelens.sources import csv, tables
 from pricelens.sources.tables import read_observations, read_table
 
 
@@ -152,8 +155,6 @@ def validate_observations_job(spark: SparkSession, tables_dir: str, output_dir:
     """
     import os
 
-    from pricelens.session import work_dir
-
     out = output_dir or work_dir(spark, "validated")
     accepted, quarantined = quality.validate_observations(_obs(spark, tables_dir))
     accepted.write.mode("overwrite").parquet(os.path.join(out, "clean_observations"))
@@ -303,3 +304,62 @@ def search_term_yield_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def listing_price_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listings.listing_price_history(listings.stamp_listings(_parsed(spark, tables_dir)))
+
+
+# -- CSV exports and raw tables --------------------------------------------
+
+
+def load_observations_csv_job(
+    spark: SparkSession, csv_path: str, table: str, location: str, file_column: str | None = None
+) -> DataFrame:
+    """Load CSV exports into the raw table, replacing it; quarantine bad lines.
+
+    The parse is written once next to the table (``<location>_load``), the
+    rejected lines go to ``<location>_quarantine`` with file, line number and
+    reason, and the table is replaced with the nine columns of the loaded
+    lines.  Returns the loaded lines with their file and line number.
+    """
+    lines = csv.read_csv_lines(spark, csv_path, file_column)
+    loaded, rejected = csv.load_observation_lines(lines)
+    loaded.write.mode("overwrite").parquet(f"{location}_load")
+    rejected.write.mode("overwrite").parquet(f"{location}_quarantine")
+    stored = spark.read.parquet(f"{location}_load")
+    tables.replace_table(stored.select(*OBSERVATION_COLUMNS), table, location).collect()
+    return stored
+
+
+def csv_scan_job(spark: SparkSession, csv_path: str, file_column: str | None = None) -> DataFrame:
+    """Lenient read of CSV exports: nine-field lines, unreadable numbers as NULL."""
+    return csv.scan_observation_lines(csv.read_csv_lines(spark, csv_path, file_column))
+
+
+def csv_sink_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the raw observations as a headed CSV folder and read it back."""
+    out = output_dir or work_dir(spark, "observations-csv")
+    csv.csv_sink(_obs(spark, tables_dir), out)
+    return csv.csv_scan(spark, out)
+
+
+def replace_table_job(spark: SparkSession, tables_dir: str, table: str = "raw_products", location: str | None = None) -> DataFrame:
+    """Full refresh of the raw table from the observations; returns the stored count."""
+    loc = location or work_dir(spark, table)
+    return tables.replace_table(_obs(spark, tables_dir), table, loc)
+
+
+def table_scan_job(spark: SparkSession, tables_dir: str, table: str = "raw_products") -> DataFrame:
+    """Register the observations as the raw table and read it back by name."""
+    tables.conform_observations(read_table(spark, tables_dir, "price_observations")).createOrReplaceTempView(table)
+    return tables.table_scan(spark, table)
+
+
+def publish_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    obs = _obs(spark, tables_dir)
+    return tables.publish_views(obs, staging.stage_products(obs), history.price_history(obs))
+
+
+def load_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.load_audit(_obs(spark, tables_dir))
+
+
+def preview_job(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    return tables.preview(_obs(spark, tables_dir), n)

@@ -121,4 +121,20 @@ def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> Dat
     return df.limit(n)
 
 
-OBSERVATION_STORED_ORDER = OBSERVATION_COLUMNS
+# Reference SQL (DuckDB) for the table operations.
+TABLE_SCAN_SQL = "SELECT " + ", ".join(OBSERVATION_COLUMNS) + " FROM price_observations"
+ROW_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS row_count FROM price_observations"
+LOAD_AUDIT_SQL = (
+    "SELECT CAST(count(*) AS BIGINT) AS row_count, ["
+    + ", ".join(f"'{c}'" for c in OBSERVATION_COLUMNS)
+    + "] AS columns FROM price_observations"
+)
+
+
+def publish_views_sql(history_sql: str) -> str:
+    """Reference SQL for the view counts, given the history query text."""
+    return f"""
+    SELECT 'raw_products' AS view_name, CAST(count(*) AS BIGINT) AS row_count FROM price_observations
+    UNION ALL SELECT 'stg_products', CAST(count(*) AS BIGINT) FROM price_observations
+    UNION ALL SELECT 'product_price_history', CAST(count(*) AS BIGINT) FROM ({history_sql})
+    """
