@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelens.operators import analytics, catalog, history, listings, quality, reports, staging
+from pricelens.operators import analytics, catalog, history, identity, listings, models, quality, reports, sketches, staging
 from pricelens.schemas import OBSERVATION_COLUMNS
 from pricelens.session import work_dir
 from pricelens.sources import csv, tables
@@ -363,3 +363,34 @@ def load_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview_job(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     return tables.preview(_obs(spark, tables_dir), n)
+
+
+# -- sketches, identity groups and models -----------------------------------
+
+
+def approx_products_per_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_products_per_category(_obs(spark, tables_dir))
+
+
+def approx_daily_distinct_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_daily_distinct_products(_obs(spark, tables_dir))
+
+
+def approx_price_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_price_quantiles(_obs(spark, tables_dir))
+
+
+def approx_busiest_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_busiest_products(_obs(spark, tables_dir))
+
+
+def product_identity_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return identity.identity_groups(_obs(spark, tables_dir))
+
+
+def category_from_name_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.category_from_name(_obs(spark, tables_dir))
+
+
+def price_drop_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.price_drop_forecast(_hist(spark, tables_dir))

@@ -20,7 +20,7 @@ def spark():
     session = build_session(
         "local[*]",
         app_name="pricelens-tests",
-        **{"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"},
+        **{"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "12g"},
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
