@@ -70,6 +70,16 @@ def dashboard_kpis(obs: DataFrame, hist: DataFrame) -> DataFrame:
     )
 
 
+def dashboard_kpis_from_history(hist: DataFrame) -> DataFrame:
+    """The headline figures from the history alone.
+
+    Every observation falls in exactly one history row with its name and
+    category, so the distinct pairs and categories of the history equal those
+    of the observations.
+    """
+    return dashboard_kpis(hist.select("product_name", "category"), hist)
+
+
 def category_stats(hist: DataFrame) -> DataFrame:
     """Per category: mean of daily means, lowest and highest daily price, distinct ids."""
     return hist.groupBy("category").agg(
@@ -274,3 +284,51 @@ WHERE discount_pct IS NOT NULL
 ORDER BY discount_pct DESC, product_id, scraped_at, source
 LIMIT 10
 """
+
+
+SNAPSHOT_COLUMNS = [
+    "section", "position", "product_id", "product_name", "category", "price_date", "metric", "value",
+]
+
+
+def _snapshot_rows(df: DataFrame, section: str, metric_cols: list[str], position=None) -> DataFrame:
+    """Long rows (one per metric) for one dashboard section."""
+    cols = {c: (F.col(c) if c in df.columns else F.lit(None)) for c in ("product_id", "product_name", "category", "price_date")}
+    pos = position if position is not None else F.lit(None).cast("int")
+    stacked = F.explode(
+        F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metric_cols])
+    )
+    return df.select(
+        F.lit(section).alias("section"),
+        pos.cast("int").alias("position"),
+        cols["product_id"].cast("string").alias("product_id"),
+        cols["product_name"].cast("string").alias("product_name"),
+        cols["category"].cast("string").alias("category"),
+        cols["price_date"].cast("date").alias("price_date"),
+        stacked.alias("m"),
+    ).select(*SNAPSHOT_COLUMNS[:6], "m.metric", "m.value")
+
+
+def dashboard_snapshot(obs: DataFrame, hist: DataFrame) -> DataFrame:
+    """One dashboard render as long rows: figures, default series, top drops, categories.
+
+    All sections derive from the same ``hist`` frame, which the caller should
+    pass as a stored snapshot so that every section sees one history.
+    """
+    from pyspark.sql import Window
+
+    kpis = _snapshot_rows(dashboard_kpis(obs, hist), "kpi", ["total_products", "price_drop_count", "avg_price_drop", "category_count"])
+    series = price_series(select_default_products(hist, obs))
+    series = _snapshot_rows(series, "series", ["avg_price"])
+    top = top_price_drops(hist).withColumn(
+        "rank",
+        F.row_number().over(
+            Window.orderBy(
+                F.col("price_change").asc(), F.col("product_id").asc(), F.col("price_date").asc(),
+                F.col("product_name").asc(), F.col("category").asc_nulls_last(),
+            )
+        ),
+    )
+    top = _snapshot_rows(top, "top_drops", ["avg_price", "price_change"], F.col("rank"))
+    cats = _snapshot_rows(category_stats(hist), "category", ["avg_price", "lowest_price", "highest_price", "product_count"])
+    return kpis.unionByName(series).unionByName(top).unionByName(cats)

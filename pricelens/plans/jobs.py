@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.operators import analytics, catalog, history, identity, listings, models, quality, reports, sketches, staging
-from pricelens.schemas import OBSERVATION_COLUMNS
+from pricelens.schemas import LISTING_SCHEMA, OBSERVATION_COLUMNS
 from pricelens.session import work_dir
 from pricelens.sources import csv, tables
 from pricelens.sources.tables import read_observations, read_table
@@ -394,3 +394,48 @@ def category_from_name_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_drop_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.price_drop_forecast(_hist(spark, tables_dir))
+
+
+# -- whole jobs --------------------------------------------------------------
+
+
+def build_price_models_job(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Raw table to staged observations to a stored price history, read back.
+
+    Publishes the staged rows as ``stg_products`` and replaces the stored
+    ``product_price_history`` table at ``location``.
+    """
+    loc = location or work_dir(spark, "product_price_history")
+    obs = _obs(spark, tables_dir)
+    staged = staging.stage_products(obs)
+    staged.createOrReplaceTempView("stg_products")
+    tables.replace_table(history.price_history(staged), "product_price_history", loc).collect()
+    return spark.table("product_price_history")
+
+
+def extract_listings_job(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, source: str = listings.DEFAULT_SOURCE
+) -> DataFrame:
+    """Scrape job over stored pages: listings CSV, error rows, failing pages skipped.
+
+    Pages are parsed once into ``<output>/parsed``; listings are written as a
+    headed CSV folder under the listing schema and errors as their own folder.
+    Returns the listings with the page and card they came from.
+    """
+    import os
+
+    out = output_dir or work_dir(spark, "listings")
+    listings.split_pages(_pages(spark, tables_dir)).write.parquet(os.path.join(out, "parsed"))
+    parsed = spark.read.parquet(os.path.join(out, "parsed"))
+    stamped = listings.stamp_listings(parsed, source)
+    csv.csv_sink(stamped.select(*LISTING_SCHEMA.fieldNames()), os.path.join(out, "listings_csv"))
+    listings.errors_of(parsed).write.parquet(os.path.join(out, "errors"))
+    return stamped
+
+
+def dashboard_snapshot_job(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Everything one dashboard render shows, from one stored history snapshot."""
+    loc = location or work_dir(spark, "dashboard-history")
+    obs = _obs(spark, tables_dir)
+    history.price_history(obs).write.parquet(loc)
+    return reports.dashboard_snapshot(obs, spark.read.parquet(loc))
