@@ -20,6 +20,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricelens.functions import money
 from pricelens.operators import listings, reports
@@ -53,7 +54,7 @@ def _run(df: DataFrame, checkpoint: str, handler, output_mode: str = "append") -
 def _event_time(spark: SparkSession, ts: F.Column) -> F.Column:
     """A zoned timestamp whose UTC wall clock is the zone-less capture time."""
     zone = spark.conf.get("spark.sql.session.timeZone")
-    return F.to_utc_timestamp(ts.cast("timestamp"), zone)
+    return F.to_utc_timestamp(ts.cast(T.TimestampType()), zone)
 
 
 def stream_daily_prices(
@@ -131,8 +132,6 @@ def stream_drop_alerts(spark: SparkSession, source: str, root: str, buckets: int
 
     Returns the standing alerts: each key's latest event, where it is a raise.
     """
-    from pyspark.sql import types as T
-
     schema = T.StructType.fromDDL(ALERT_EVENT_SCHEMA)
     store = HistoryStore(spark, os.path.join(root, "history"), buckets)
     events = AppendTable(spark, os.path.join(root, "alerts"), schema)
@@ -158,8 +157,6 @@ KPI_SCHEMA = "total_products long, price_drop_count long, avg_price_drop double,
 
 def stream_dashboard_kpis(spark: SparkSession, source: str, root: str, buckets: int = 64) -> DataFrame:
     """Keep the four headline figures current; returns the figures after the last batch."""
-    from pyspark.sql import types as T
-
     store = HistoryStore(spark, os.path.join(root, "history"), buckets)
     figures = AppendTable(spark, os.path.join(root, "kpis"), T.StructType.fromDDL(KPI_SCHEMA))
 
