@@ -265,6 +265,15 @@ def history_sql(history_sql_text: str) -> dict[str, str]:
                    CAST(count(*) FILTER (WHERE price_trend = 'NO_CHANGE') AS BIGINT) AS unchanged,
                    CAST(count(*) AS BIGINT) AS history_rows
             FROM {h} GROUP BY price_date""",
+        "top_drops_report": f"""
+            SELECT product_name AS "Product", price_date AS "Date",
+                   round_even(avg_price, 2) AS "Current Price", round_even(price_change, 2) AS "Price Drop"
+            FROM {h} WHERE price_trend = 'PRICE_DROP'
+            ORDER BY price_change, product_id, price_date, product_name, category NULLS LAST LIMIT 10""",
+        "category_report": f"""
+            SELECT category AS "Category", avg(avg_price) AS "Avg Price", min(min_price) AS "Lowest",
+                   max(max_price) AS "Highest", CAST(count(DISTINCT product_id) AS BIGINT) AS "Products"
+            FROM {h} GROUP BY category""",
         "select_products": f"""
             SELECT * FROM {h} WHERE product_name IN ({DEFAULT_PRODUCTS_SQL})""",
         "price_series": f"""

@@ -439,3 +439,13 @@ def dashboard_snapshot_job(spark: SparkSession, tables_dir: str, location: str |
     obs = _obs(spark, tables_dir)
     history.price_history(obs).write.parquet(loc)
     return reports.dashboard_snapshot(obs, spark.read.parquet(loc))
+
+
+def top_drops_report_job(spark: SparkSession, tables_dir: str, k: int = reports.DEFAULT_TOP_K) -> DataFrame:
+    """The top drops table as the dashboard shows it: labelled, amounts rounded half to even."""
+    return reports.top_drops_report(_hist(spark, tables_dir), k)
+
+
+def category_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The category table as the dashboard shows it, under its column labels."""
+    return reports.category_report(_hist(spark, tables_dir))
