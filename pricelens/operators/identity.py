@@ -2,11 +2,13 @@
 
 Connected components of the bipartite graph of ids and names, found by
 alternating minimum-label propagation: each name takes the smallest label of
-its ids, each id the smallest label of its names.  Every round is two grouped
-aggregates and two joins on the distinct (name, id) edges, never a pairing of
-the ids that share a name, so a name used by a third of all ids costs one
-partial aggregate, not a quadratic blow-up.  Labels are checkpointed every
-round to keep the lineage short.
+its ids, each id the smallest label of its names, and then each id jumps to
+its label's label (a label is itself an id of the same group), which halves
+the remaining distance along a chain so long chains settle in logarithmically
+many rounds.  Every round is grouped aggregates and joins on the distinct
+(name, id) edges, never a pairing of the ids that share a name, so a name
+used by a third of all ids costs one partial aggregate, not a quadratic
+blow-up.  Labels are checkpointed every round to keep the lineage short.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 100
+MAX_ROUNDS = 200
 
 
 def identity_groups(obs: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
@@ -27,9 +29,13 @@ def identity_groups(obs: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     for _ in range(max_rounds):
         name_label = edges.join(labels, "product_id").groupBy("product_name").agg(F.min("label").alias("nl"))
         proposed = edges.join(name_label, "product_name").groupBy("product_id").agg(F.min("nl").alias("new"))
+        stepped = labels.join(proposed, "product_id", "left").select(
+            "product_id", "label", F.least("label", F.coalesce("new", "label")).alias("step")
+        )
+        jump = stepped.select(F.col("product_id").alias("step"), F.col("step").alias("jumped"))
         updated = (
-            labels.join(proposed, "product_id", "left")
-            .select("product_id", "label", F.least("label", F.coalesce("new", "label")).alias("new"))
+            stepped.join(jump, "step", "left")
+            .select("product_id", "label", F.least("step", F.coalesce("jumped", "step")).alias("new"))
             .checkpoint()
         )
         changed = updated.filter(F.col("new") < F.col("label")).limit(1).count()

@@ -160,3 +160,17 @@ def test_drop_forecast_beats_baseline(spark, sf_dir):
     out = models.price_drop_forecast(hist)
     assert out.count() == hist.select("product_id").distinct().count()
     assert out.filter("drop_probability < 0 OR drop_probability > 1").count() == 0
+
+
+def test_identity_groups_long_chain(spark):
+    # A chain of 300 ids, each sharing one name with the next: 300 links deep.
+    n = 300
+    rows = []
+    for i in range(n):
+        pid = f"P{i:04d}"
+        rows.append((pid, f"name-{i}", "c", 1.0, 1.0, 1.0, 1, "2024-01-01 00:00:00", "s"))
+        if i + 1 < n:
+            rows.append((pid, f"name-{i + 1}", "c", 1.0, 1.0, 1.0, 1, "2024-01-01 00:00:00", "s"))
+    got = identity.identity_groups(spark.createDataFrame(rows, OBSERVATION_SCHEMA).repartition(4))
+    assert got.filter("group_id != 'P0000' OR group_size != 300").count() == 0
+    assert got.count() == n
