@@ -203,3 +203,41 @@ SELECT c.product_id, c.price_date,
        NOT EXISTS (SELECT 1 FROM dp WHERE dp.product_id = c.product_id AND dp.d = c.price_date) AS filled
 FROM cal c
 """
+
+
+def source_price_spread(obs: DataFrame) -> DataFrame:
+    """Per product id and day: the cheapest and dearest store by mean price, and the spread.
+
+    Store means are exact; ties between stores go to the store name that
+    sorts first.  Days with no priced observation give no row.
+    """
+    per_store = aggregate_state(with_observed_day(obs), ["product_id", "price_date", "source"]).filter(
+        F.col("price_count") > 0
+    )
+    per_store = per_store.withColumn("mean", money.mean_from_units("price_units", "price_count"))
+    return per_store.groupBy("product_id", "price_date").agg(
+        F.count(F.lit(1)).alias("stores"),
+        F.min(F.struct("mean", "source")).alias("lo"),
+        F.min(F.struct(-F.col("mean"), F.col("source"))).alias("hi"),
+    ).select(
+        "product_id",
+        "price_date",
+        "stores",
+        F.col("lo.source").alias("cheapest_source"),
+        F.col("lo.mean").alias("cheapest_price"),
+        F.col("hi.source").alias("dearest_source"),
+        (-F.col("hi.col1")).alias("dearest_price"),
+        ((-F.col("hi.col1")) - F.col("lo.mean")).alias("spread"),
+    )
+
+
+SOURCE_PRICE_SPREAD_SQL = """
+WITH s AS (
+  SELECT product_id, CAST(CAST(scraped_at AS TIMESTAMP) AS DATE) AS price_date, source,
+         CAST(sum(CAST(round(price * 10000) AS BIGINT)) AS DOUBLE) / (CAST(count(price) AS DOUBLE) * 10000.0) AS m
+  FROM price_observations WHERE price IS NOT NULL GROUP BY ALL)
+SELECT product_id, price_date, CAST(count(*) AS BIGINT) AS stores,
+       arg_min(source, (m, source)) AS cheapest_source, min(m) AS cheapest_price,
+       arg_min(source, (-m, source)) AS dearest_source, max(m) AS dearest_price, max(m) - min(m) AS spread
+FROM s GROUP BY product_id, price_date
+"""

@@ -208,3 +208,32 @@ UNION ALL
 SELECT product_id, product_name, category, price, base_price, rating, review_count, scraped_at, source, 'repeat'
 FROM r WHERE rn > 1
 """
+
+
+# A price this many times above or below its day's median is an outlier.
+OUTLIER_FACTOR = 10.0
+
+# Accuracy of the per-day median summary.
+MEDIAN_ACCURACY = 10000
+
+
+def price_outliers(obs: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
+    """Observations priced ``factor`` times above or below their id's median that day.
+
+    The median comes from a mergeable quantile summary, so a product seen
+    thousands of times a day never gathers its prices in one task; the join
+    back to the rows is left to adaptive execution, which splits a hot key.
+    """
+    day = time.price_date("scraped_at")
+    with_day = obs.withColumn("price_date", day)
+    medians = (
+        with_day.filter(F.col("price").isNotNull())
+        .groupBy("product_id", "price_date")
+        .agg(F.percentile_approx("price", 0.5, MEDIAN_ACCURACY).alias("day_median"))
+        .filter(F.col("day_median") > 0)
+    )
+    joined = with_day.filter(F.col("price") > 0).join(medians, ["product_id", "price_date"])
+    ratio = F.col("price") / F.col("day_median")
+    return joined.filter((ratio >= factor) | (ratio <= 1.0 / factor)).select(
+        *OBSERVATION_COLUMNS, "price_date", "day_median", ratio.alias("ratio")
+    )

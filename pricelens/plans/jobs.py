@@ -449,3 +449,11 @@ def top_drops_report_job(spark: SparkSession, tables_dir: str, k: int = reports.
 def category_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The category table as the dashboard shows it, under its column labels."""
     return reports.category_report(_hist(spark, tables_dir))
+
+
+def source_price_spread_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.source_price_spread(_obs(spark, tables_dir))
+
+
+def price_outliers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.price_outliers(_obs(spark, tables_dir))

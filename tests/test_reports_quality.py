@@ -136,3 +136,31 @@ def test_product_ids_stable(spark, sf_dir):
     a = sorted(tuple(r) for r in jobs.derive_product_id_job(spark, sf_dir).collect())
     b = sorted(tuple(r) for r in con.execute(catalog.DERIVE_PRODUCT_ID_SQL).fetchall())
     assert a == b
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_source_spread_matches_oracle(spark, scale):
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    check(jobs.source_price_spread_job(spark, tables_dir), analytics.SOURCE_PRICE_SPREAD_SQL, tables_dir)
+
+
+def test_price_outliers_brute_force(spark, sf_dir):
+    from collections import defaultdict
+
+    obs = read_observations(spark, sf_dir)
+    groups = defaultdict(list)
+    rows = obs.collect()
+    for r in rows:
+        if r.price is not None:
+            groups[(r.product_id, r.scraped_at[:10])].append(r.price)
+    want = 0
+    for r in rows:
+        if r.price is None or r.price <= 0:
+            continue
+        values = sorted(groups[(r.product_id, r.scraped_at[:10])])
+        med = values[(len(values) - 1) // 2]
+        ratio = r.price / med
+        want += ratio >= 10 or ratio <= 0.1
+    got = quality.price_outliers(obs)
+    assert got.count() == want
+    assert got.filter("ratio < 10 AND ratio > 0.1").count() == 0
