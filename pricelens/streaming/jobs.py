@@ -4,11 +4,10 @@ Sources are folders of Parquet files, consumed in arrival order.  Every sink
 is a ``foreachBatch`` into an exactly-once store keyed by the micro-batch id,
 so a restart from the checkpoint replays a batch without double counting.
 
-* ``stream_daily_prices`` uses Spark's own stateful aggregation with a
-  watermark: rows up to ``lateness`` behind the newest event are merged into
-  their day, and state for days older than that is evicted.  Each micro-batch
-  emits the updated groups (update mode), which replace those groups in the
-  store.
+* ``stream_daily_prices`` merges each micro-batch's daily partial sums into
+  the stored roll-up.  The store is the state, so a row is merged into its day
+  however late it arrives (two weeks is usual, but nothing is ever dropped as
+  too late), and only the buckets a batch touches are rewritten.
 * The history jobs need the previous observed day of an id, which a streaming
   aggregation cannot see, so the history store is the state: each micro-batch
   is merged into it and the affected ids' following rows are recomputed.
@@ -22,13 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricelens.functions import money
 from pricelens.operators import listings, reports
 from pricelens.plans.store import AppendTable, HistoryStore
 from pricelens.schemas import DAILY_COLUMNS, DAILY_KEY, OBSERVATION_SCHEMA, PRICE_DROP
 from pricelens.sources.tables import conform_observations
 
-DEFAULT_LATENESS = "14 days"
 FILES_PER_TRIGGER = 1
 
 ALERT_COLUMNS = ["product_id", "product_name", "category", "price_date", "prev_price", "avg_price", "price_change"]
@@ -51,36 +48,14 @@ def _run(df: DataFrame, checkpoint: str, handler, output_mode: str = "append") -
     query.awaitTermination()
 
 
-def _event_time(spark: SparkSession, ts: F.Column) -> F.Column:
-    """A zoned timestamp whose UTC wall clock is the zone-less capture time."""
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    return F.to_utc_timestamp(ts.cast(T.TimestampType()), zone)
-
-
-def stream_daily_prices(
-    spark: SparkSession, source: str, root: str, lateness: str = DEFAULT_LATENESS, buckets: int = 64
-) -> DataFrame:
-    """Keep the daily roll-up current; rows up to ``lateness`` late are merged."""
-    obs = observation_stream(spark, source)
-    ts = F.col("scraped_at").cast("timestamp_ntz")
-    rows = obs.withColumns({"price_date": F.to_date(ts), "_event": _event_time(spark, ts)})
-    daily = (
-        rows.withWatermark("_event", lateness)
-        .groupBy(*DAILY_KEY, F.window("_event", "1 day"))
-        .agg(
-            *money.exact_mean_parts("price", "price"),
-            *money.exact_mean_parts("rating", "rating"),
-            F.min("price").alias("min_price"),
-            F.max("price").alias("max_price"),
-        )
-        .drop("window")
-    )
+def stream_daily_prices(spark: SparkSession, source: str, root: str, buckets: int = 64) -> DataFrame:
+    """Keep the daily roll-up current; late rows join their day whenever they arrive."""
     store = HistoryStore(spark, os.path.join(root, "daily"), buckets)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        store.apply(batch, f"epoch-{epoch}", mode="replace")
+        store.apply(batch, f"epoch-{epoch}", mode="add")
 
-    _run(daily, os.path.join(root, "checkpoint"), handle, output_mode="update")
+    _run(observation_stream(spark, source), os.path.join(root, "checkpoint"), handle)
     return store.read().select(*DAILY_COLUMNS)
 
 

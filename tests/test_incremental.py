@@ -100,7 +100,7 @@ def test_drop_alert_is_withdrawn(spark, tmp_path):
     assert events.log.next_version() == 2
 
 
-def test_late_rows_within_lateness_are_kept(spark, tmp_path):
+def test_late_rows_are_kept_however_late(spark, tmp_path):
     src = str(tmp_path / "arrivals")
     write_arrivals(
         spark,
@@ -109,9 +109,11 @@ def test_late_rows_within_lateness_are_kept(spark, tmp_path):
             [row("A", 10.0, "2024-01-20 10:00:00")],
             [row("A", 8.0, "2024-01-07 10:00:00")],
             [row("A", 8.0, "2024-01-21 10:00:00"), row("A", 9.0, "2024-01-07 23:00:00")],
+            [row("A", 7.0, "2024-03-30 10:00:00")],
+            [row("A", 6.0, "2024-01-07 12:00:00"), row("A", 6.0, "2024-01-07 12:00:00")],
         ],
     )
     daily = streams.stream_daily_prices(spark, src, str(tmp_path / "daily"), buckets=4)
-    days = {r.price_date.day: r.avg_price for r in daily.collect()}
-    assert days == {20: 10.0, 7: 8.5, 21: 8.0}
+    days = {(r.price_date.month, r.price_date.day): r.avg_price for r in daily.collect()}
+    assert days == {(1, 20): 10.0, (1, 7): 7.25, (1, 21): 8.0, (3, 30): 7.0}
     assert daily.filter(F.col("product_id") != "A").count() == 0
