@@ -61,6 +61,33 @@ def quarantine_reason(obs: DataFrame) -> DataFrame:
     return obs.withColumn("reason", reason)
 
 
+# Values of ``outcome``: the table a validated row belongs to.
+CLEAN = "clean_observations"
+QUARANTINED = "quarantined_observations"
+
+
+def validation_outcomes(obs: DataFrame) -> DataFrame:
+    """Every raw row once, with ``reason`` and the ``outcome`` table it belongs to.
+
+    One grouped count over the nine columns and the reason feeds both
+    tables: of n equal clean rows one is kept as clean and n - 1 are
+    quarantined as repeats; bad rows are quarantined with their reason.  The
+    copies are regenerated from the counts in bounded chunks.  Both tables
+    come from one plan and one write, which reads the table twice (once per
+    branch) rather than once per table and per check.
+    """
+    counted = quarantine_reason(obs).groupBy(*OBSERVATION_COLUMNS, "reason").agg(F.count(F.lit(1)).alias("_n"))
+    clean = F.col("reason").isNull()
+    kept = counted.filter(clean).select(*OBSERVATION_COLUMNS, "reason", F.lit(CLEAN).alias("outcome"))
+    copies = counted.select(
+        *OBSERVATION_COLUMNS,
+        F.coalesce(F.col("reason"), F.lit(REPEAT)).alias("reason"),
+        F.when(clean, F.col("_n") - 1).otherwise(F.col("_n")).alias("_n"),
+    )
+    quarantined = expand_copies(copies, "_n").withColumn("outcome", F.lit(QUARANTINED))
+    return kept.unionByName(quarantined)
+
+
 def validate_observations(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw rows into (accepted, quarantined).
 
@@ -68,12 +95,10 @@ def validate_observations(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
     non-finite number or a blank id, or a repeat of another clean row (of n
     equal clean rows one is accepted and n - 1 are quarantined).
     """
-    tagged = quarantine_reason(obs)
-    bad = tagged.filter(F.col("reason").isNotNull())
-    counted = tagged.filter(F.col("reason").isNull()).groupBy(*OBSERVATION_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    accepted = counted.select(*OBSERVATION_COLUMNS)
-    repeats = expand_copies(counted.withColumn("_n", F.col("_n") - 1), "_n").withColumn("reason", F.lit(REPEAT))
-    return accepted, bad.unionByName(repeats)
+    outcomes = validation_outcomes(obs)
+    accepted = outcomes.filter(F.col("outcome") == CLEAN).select(*OBSERVATION_COLUMNS)
+    quarantined = outcomes.filter(F.col("outcome") == QUARANTINED).select(*OBSERVATION_COLUMNS, "reason")
+    return accepted, quarantined
 
 
 def duplicate_observations(obs: DataFrame) -> DataFrame:

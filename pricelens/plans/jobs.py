@@ -150,16 +150,25 @@ def daily_trend_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_observations_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine bad and repeated rows; store accepted and quarantined rows.
 
-    Both outputs are written under ``output_dir`` (a fresh folder below the
-    session's checkpoint folder by default) and the quarantine is read back.
+    One write, partitioned by outcome, stores both tables under ``output_dir``
+    (a fresh folder below the session's checkpoint folder by default):
+    ``outcome=clean_observations`` and ``outcome=quarantined_observations``.
+    The stored clean rows carry a ``reason`` column that is always NULL;
+    ``read_validated`` returns each table with its own columns.  The
+    quarantine is read back.
     """
+    out = output_dir or work_dir(spark, "validated")
+    quality.validation_outcomes(_obs(spark, tables_dir)).write.partitionBy("outcome").parquet(out)
+    return read_validated(spark, out, quality.QUARANTINED)
+
+
+def read_validated(spark: SparkSession, output_dir: str, outcome: str) -> DataFrame:
+    """One table written by ``validate_observations_job``: clean rows have nine columns, quarantined ten."""
     import os
 
-    out = output_dir or work_dir(spark, "validated")
-    accepted, quarantined = quality.validate_observations(_obs(spark, tables_dir))
-    accepted.write.mode("overwrite").parquet(os.path.join(out, "clean_observations"))
-    quarantined.write.mode("overwrite").parquet(os.path.join(out, "quarantined_observations"))
-    return spark.read.parquet(os.path.join(out, "quarantined_observations"))
+    df = spark.read.parquet(os.path.join(output_dir, f"outcome={outcome}"))
+    extra = [] if outcome == quality.CLEAN else ["reason"]
+    return df.select(*OBSERVATION_COLUMNS, *extra)
 
 
 def duplicate_observations_job(spark: SparkSession, tables_dir: str) -> DataFrame:

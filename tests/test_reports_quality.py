@@ -66,9 +66,12 @@ def test_ordered_reports(spark, scale):
 def test_validate_matches_oracle(spark, sf_dir, tmp_path):
     out = str(tmp_path / "v")
     check(jobs.validate_observations_job(spark, sf_dir, out), quality.VALIDATE_OBSERVATIONS_SQL, sf_dir)
-    clean = spark.read.parquet(os.path.join(out, "clean_observations"))
+    clean = jobs.read_validated(spark, out, quality.CLEAN)
+    quarantined = jobs.read_validated(spark, out, quality.QUARANTINED)
     total = read_observations(spark, sf_dir).count()
-    assert clean.count() + spark.read.parquet(os.path.join(out, "quarantined_observations")).count() == total
+    assert clean.count() + quarantined.count() == total
+    assert clean.columns == quality.OBSERVATION_COLUMNS
+    assert clean.subtract(read_observations(spark, sf_dir)).count() == 0
 
 
 def test_validate_bad_rows(spark):
