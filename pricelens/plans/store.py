@@ -9,13 +9,17 @@ neither lost nor applied twice and no file is ever overwritten or deleted.
 ``AppendTable`` appends raw rows.  ``HistoryStore`` keeps the daily price
 history with mergeable exact-mean parts, bucketed by a hash of the product
 id: a batch rewrites only the buckets it touches, recomputing the previous
-price, change and trend of every row of the affected ids.
+price, change and trend of every row of the affected ids.  An optional
+summary of each rewritten bucket is written with the bucket and committed
+with it, so figures over the whole store can be kept from the small
+summaries instead of rereading every stored row.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -135,14 +139,25 @@ class HistoryStore:
     (late rows included); ``mode="replace"`` takes already aggregated daily
     state and replaces the groups it names, as a streaming aggregation in
     update mode emits them.
+
+    ``summary``, when given, maps the stored rows of the rewritten buckets
+    (with their ``bucket`` column) to summary rows that keep ``bucket``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        buckets: int = DEFAULT_BUCKETS,
+        summary: Callable[[DataFrame], DataFrame] | None = None,
+    ):
         self.spark = spark
         self.root = root
         self.buckets = buckets
         self.log = CommitLog(spark, root)
         self.data = os.path.join(root, "data")
+        self.summaries = os.path.join(root, "summaries")
+        self.summary = summary
         self.schema = _store_schema()
 
     def _bucket(self) -> F.Column:
@@ -173,6 +188,15 @@ class HistoryStore:
     def read_attempts(self, attempts: dict[int, str]) -> DataFrame:
         return self._read(attempts)
 
+    def read_summaries(self) -> DataFrame | None:
+        """The summary rows of every bucket's current attempt; None before the first batch."""
+        latest = self._latest()
+        if not latest:
+            return None
+        paths = [os.path.join(self.summaries, f"attempt={a}", f"bucket={b}") for b, a in sorted(latest.items())]
+        df = self.spark.read.option("basePath", self.summaries).parquet(*paths)
+        return df.drop("attempt").withColumn("bucket", F.col("bucket").cast("int"))
+
     def apply(self, batch: DataFrame, batch_id: str, mode: str = "add") -> Applied:
         """Merge one batch; a batch already committed is skipped."""
         entries = self.log.entries()
@@ -206,8 +230,11 @@ class HistoryStore:
             cond = [current[k].eqNullSafe(incoming[k]) for k in DAILY_KEY]
             merged = current.join(incoming, cond, "left_anti").unionByName(incoming)
         rebuilt = history_from_state(with_means(merged)).withColumn("bucket", self._bucket())
-        rebuilt.select(*STORE_COLUMNS, "bucket").write.partitionBy("bucket").parquet(
-            os.path.join(self.data, f"attempt={attempt}")
-        )
+        written = os.path.join(self.data, f"attempt={attempt}")
+        rebuilt.select(*STORE_COLUMNS, "bucket").write.partitionBy("bucket").parquet(written)
+        if self.summary is not None:
+            self.summary(self.spark.read.parquet(written)).write.partitionBy("bucket").parquet(
+                os.path.join(self.summaries, f"attempt={attempt}")
+            )
         self.log.commit(self.log.next_version(), batch_id, attempt, touched)
         return Applied(batch_id, attempt, touched, previous, False)

@@ -131,14 +131,19 @@ KPI_SCHEMA = "total_products long, price_drop_count long, avg_price_drop double,
 
 
 def stream_dashboard_kpis(spark: SparkSession, source: str, root: str, buckets: int = 64) -> DataFrame:
-    """Keep the four headline figures current; returns the figures after the last batch."""
-    store = HistoryStore(spark, os.path.join(root, "history"), buckets)
+    """Keep the four headline figures current; returns the figures after the last batch.
+
+    The history store keeps mergeable figure parts for each bucket it
+    rewrites, so a micro-batch recomputes the figures from the per-bucket
+    parts (distinct pairs and drop sums), not from every stored daily row.
+    """
+    store = HistoryStore(spark, os.path.join(root, "history"), buckets, summary=reports.kpi_parts)
     figures = AppendTable(spark, os.path.join(root, "kpis"), T.StructType.fromDDL(KPI_SCHEMA))
 
     def handle(batch: DataFrame, epoch: int) -> None:
         applied = store.apply(batch, f"epoch-{epoch}", mode="add")
         if not applied.skipped:
-            kpis = reports.dashboard_kpis_from_history(store.history())
+            kpis = reports.dashboard_kpis_from_parts(store.read_summaries())
             figures.append(kpis.withColumn("version", F.lit(epoch).cast("long")), f"epoch-{epoch}")
 
     _run(observation_stream(spark, source), os.path.join(root, "checkpoint"), handle)

@@ -167,3 +167,21 @@ def test_price_outliers_brute_force(spark, sf_dir):
     got = quality.price_outliers(obs)
     assert got.count() == want
     assert got.filter("ratio < 10 AND ratio > 0.1").count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_kpis_from_bucket_parts_match_one_pass(spark, scale):
+    from pyspark.sql import functions as F
+
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    check(
+        reports.dashboard_kpis_from_parts(
+            reports.kpi_parts(
+                jobs.price_history_job(spark, tables_dir).withColumn(
+                    "bucket", F.pmod(F.xxhash64("product_id"), F.lit(16)).cast("int")
+                )
+            )
+        ),
+        HISTORY_REPORTS["dashboard_kpis"],
+        tables_dir,
+    )
