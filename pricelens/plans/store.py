@@ -53,18 +53,56 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` that start with a version number."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+    return [n for n in names if n[:VERSION_DIGITS].isdigit()]
+
+
+VERSION_DIGITS = 12
+
+# A compacted copy of the log is written after this many commits.
+COMPACT_EVERY = 100
+
+
 class CommitLog:
-    """One small JSON folder per committed batch under ``<root>/_commits``."""
+    """One small JSON folder per committed batch under ``<root>/_commits``.
+
+    Every ``compact_every`` commits the whole log is also written as one
+    compacted folder under ``<root>/_commits_compacted``; a reader takes the
+    newest complete compaction and only the entries after it, so reading the
+    log stays cheap however many batches a stream has run.  Nothing is
+    deleted, and a compaction cut short (no success marker) is ignored.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = COMPACT_EVERY):
         self.spark = spark
         self.path = os.path.join(root, "_commits")
+        self.compacted = os.path.join(root, "_commits_compacted")
+        self.compact_every = compact_every
 
-    def entries(self) -> list:
-        if not _exists(self.spark, self.path):
+    def _read(self, paths: list[str]) -> list:
+        if not paths:
             return []
-        df = self.spark.read.schema(COMMIT_SCHEMA).json(os.path.join(self.path, "*"))
-        return sorted(df.collect(), key=lambda r: r.version)
+        return self.spark.read.schema(COMMIT_SCHEMA).json(paths).collect()
+
+    def entries(self) -> list:
+        complete = [
+            n for n in _folders(self.spark, self.compacted) if _exists(self.spark, os.path.join(self.compacted, n, "_SUCCESS"))
+        ]
+        base, start = [], 0
+        if complete:
+            newest = max(complete)
+            base = self._read([os.path.join(self.compacted, newest)])
+            start = int(newest[:VERSION_DIGITS]) + 1
+        later = [n for n in _folders(self.spark, self.path) if int(n[:VERSION_DIGITS]) >= start]
+        rows = base + self._read([os.path.join(self.path, n) for n in later])
+        return sorted(rows, key=lambda r: r.version)
 
     def committed(self, batch_id: str) -> bool:
         return any(e.batch_id == batch_id for e in self.entries())
@@ -75,8 +113,16 @@ class CommitLog:
 
     def commit(self, version: int, batch_id: str, attempt: str, buckets: list[int]) -> None:
         row = [(version, batch_id, attempt, list(buckets))]
-        folder = os.path.join(self.path, f"{version:012d}-{uuid.uuid4().hex}")
+        folder = os.path.join(self.path, f"{version:0{VERSION_DIGITS}d}-{uuid.uuid4().hex}")
         self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").json(folder)
+        if (version + 1) % self.compact_every == 0:
+            self.compact(version)
+
+    def compact(self, version: int) -> None:
+        """Write every entry up to ``version`` as one compacted folder."""
+        rows = [tuple(e) for e in self.entries() if e.version <= version]
+        folder = os.path.join(self.compacted, f"{version:0{VERSION_DIGITS}d}-{uuid.uuid4().hex}")
+        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").json(folder)
 
 
 @dataclass

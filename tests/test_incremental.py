@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from pricelens.operators import history, reports
 from pricelens.plans import incremental
-from pricelens.plans.store import AppendTable, HistoryStore
+from pricelens.plans.store import AppendTable, CommitLog, HistoryStore
 from pricelens.schemas import OBSERVATION_SCHEMA
 from pricelens.streaming import jobs as streams
 
@@ -66,6 +66,23 @@ def test_append_table_exactly_once(spark, tmp_path):
     assert same(table.read(), dfs[0].unionByName(dfs[1]))
 
 
+def test_commit_log_compacts_and_reads_whole(spark, tmp_path):
+    root = str(tmp_path / "log")
+    log = CommitLog(spark, root, compact_every=3)
+    for v in range(8):
+        log.commit(v, f"b{v}", f"a{v}", [v % 2])
+    # A made-up compaction cut short: no success marker, so readers skip it.
+    os.makedirs(os.path.join(root, "_commits_compacted", f"{99:012d}-cut"))
+    entries = CommitLog(spark, root, compact_every=3).entries()
+    assert [(e.version, e.batch_id, e.attempt, list(e.buckets)) for e in entries] == [
+        (v, f"b{v}", f"a{v}", [v % 2]) for v in range(8)
+    ]
+    compacted = sorted(os.listdir(os.path.join(root, "_commits_compacted")))
+    assert [n[:12] for n in compacted] == [f"{2:012d}", f"{5:012d}", f"{99:012d}"]
+    assert log.committed("b7") and not log.committed("b8")
+    assert log.next_version() == 8
+
+
 def write_arrivals(spark, folder, batches):
     for b in batches:
         spark.createDataFrame(b, OBSERVATION_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
