@@ -248,6 +248,8 @@ def price_outliers(obs: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
     The median comes from a mergeable quantile summary, so a product seen
     thousands of times a day never gathers its prices in one task; the join
     back to the rows is left to adaptive execution, which splits a hot key.
+    Missing or zero prices, and days whose median is zero, have no ratio and
+    give no row.
     """
     day = time.price_date("scraped_at")
     with_day = obs.withColumn("price_date", day)

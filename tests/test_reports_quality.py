@@ -147,10 +147,11 @@ def test_source_spread_matches_oracle(spark, scale):
     check(jobs.source_price_spread_job(spark, tables_dir), analytics.SOURCE_PRICE_SPREAD_SQL, tables_dir)
 
 
-def test_price_outliers_brute_force(spark, sf_dir):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_price_outliers_brute_force(spark, scale):
     from collections import defaultdict
 
-    obs = read_observations(spark, sf_dir)
+    obs = read_observations(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale))
     groups = defaultdict(list)
     rows = obs.collect()
     for r in rows:
