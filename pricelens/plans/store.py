@@ -148,11 +148,12 @@ class AppendTable:
 
     def append(self, df: DataFrame, batch_id: str) -> bool:
         """Append ``df`` as batch ``batch_id``; False when the batch was already applied."""
-        if self.log.committed(batch_id):
+        entries = self.log.entries()
+        if any(e.batch_id == batch_id for e in entries):
             return False
         attempt = uuid.uuid4().hex
         df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(os.path.join(self.data, f"attempt={attempt}"))
-        self.log.commit(self.log.next_version(), batch_id, attempt, [])
+        self.log.commit((entries[-1].version + 1) if entries else 0, batch_id, attempt, [])
         return True
 
     def read(self) -> DataFrame:
@@ -282,5 +283,6 @@ class HistoryStore:
             self.summary(self.spark.read.parquet(written)).write.partitionBy("bucket").parquet(
                 os.path.join(self.summaries, f"attempt={attempt}")
             )
-        self.log.commit(self.log.next_version(), batch_id, attempt, touched)
+        version = (entries[-1].version + 1) if entries else 0
+        self.log.commit(version, batch_id, attempt, touched)
         return Applied(batch_id, attempt, touched, previous, False)
