@@ -34,7 +34,10 @@ def expand_copies(df: DataFrame, count_col: str, chunk: int = COPY_CHUNK) -> Dat
         "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long")))
     )
     chunks = chunks.withColumn("_size", F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk))
-    spread = chunks.repartition(F.col("_chunk"), *[F.col(c) for c in df.columns if c != count_col])
+    # An explicit partition count: chunk rows are tiny, and adaptive execution
+    # would otherwise coalesce them back into one task.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = chunks.repartition(parts, F.col("_chunk"), *[F.col(c) for c in df.columns if c != count_col])
     rows = spread.withColumn("_i", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size"))))
     return rows.drop("_chunk", "_size", "_i", count_col)
 

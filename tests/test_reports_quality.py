@@ -97,6 +97,16 @@ def test_expand_copies_chunks(spark):
     assert got == ["x"] * 7 + ["z"] * 3
 
 
+def test_expand_copies_spreads_a_hot_group(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([("x", 20000)], "k string, n long")
+    out = quality.expand_copies(df, "n", chunk=1000)
+    sizes = [r["count"] for r in out.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    assert sum(sizes) == 20000
+    assert len(sizes) > 1 and max(sizes) < 20000
+
+
 def test_filled_prices_carry_forward(spark):
     rows = [
         ("A", "n", "c", 10.0, 1.0, 1.0, 1, "2024-01-01 00:00:00", "s"),
