@@ -323,16 +323,23 @@ def load_observations_csv_job(
 ) -> DataFrame:
     """Load CSV exports into the raw table, replacing it; quarantine bad lines.
 
-    The parse is written once next to the table (``<location>_load``), the
-    rejected lines go to ``<location>_quarantine`` with file, line number and
-    reason, and the table is replaced with the nine columns of the loaded
-    lines.  Returns the loaded lines with their file and line number.
+    Each run writes the parse once next to the table
+    (``<location>_load/run=<id>``), the rejected lines to
+    ``<location>_quarantine/run=<id>`` with file, line number and reason, and
+    then replaces the table with the nine columns of the loaded lines.
+    Earlier runs' folders are kept.  Returns the loaded lines with their file
+    and line number.
     """
+    import os
+    import time
+    import uuid
+
+    run = f"run={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     lines = csv.read_csv_lines(spark, csv_path, file_column)
     loaded, rejected = csv.load_observation_lines(lines)
-    loaded.write.mode("overwrite").parquet(f"{location}_load")
-    rejected.write.mode("overwrite").parquet(f"{location}_quarantine")
-    stored = spark.read.parquet(f"{location}_load")
+    loaded.write.mode("errorifexists").parquet(os.path.join(f"{location}_load", run))
+    rejected.write.mode("errorifexists").parquet(os.path.join(f"{location}_quarantine", run))
+    stored = spark.read.parquet(os.path.join(f"{location}_load", run))
     tables.replace_table(stored.select(*OBSERVATION_COLUMNS), table, location).collect()
     return stored
 

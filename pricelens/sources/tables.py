@@ -1,8 +1,17 @@
-"""Raw tables: scans, full refresh, conditional load, views and audits."""
+"""Raw tables: scans, full refresh, conditional load, views and audits.
+
+A refreshed table lives below a fixed location as one folder per refresh
+(``refresh=<time>-<id>``); the catalogue entry points at the newest complete
+one.  A refresh never deletes or overwrites earlier files, so a reader of the
+previous version is never cut off and a failed refresh leaves the table as it
+was.
+"""
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,14 +39,29 @@ def table_scan(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 
 
-def _table_location_has_data(spark: SparkSession, location: str) -> bool:
+REFRESH_PREFIX = "refresh="
+
+
+def _complete_refreshes(spark: SparkSession, location: str) -> list[str]:
+    """Names of the finished refresh folders under ``location``, oldest first."""
     jvm = spark.sparkContext._jvm
     jsc = spark.sparkContext._jsc
     path = jvm.org.apache.hadoop.fs.Path(location)
     fs = path.getFileSystem(jsc.hadoopConfiguration())
     if not fs.exists(path):
-        return False
-    return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(path))
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
+    done = [
+        n for n in names
+        if n.startswith(REFRESH_PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(location, n, "_SUCCESS")))
+    ]
+    return sorted(done)
+
+
+def current_refresh(spark: SparkSession, location: str) -> str | None:
+    """Folder of the newest complete refresh of the table stored at ``location``."""
+    done = _complete_refreshes(spark, location)
+    return os.path.join(location, done[-1]) if done else None
 
 
 def path_exists(spark: SparkSession, location: str) -> bool:
@@ -51,25 +75,39 @@ def register_table(spark: SparkSession, table: str, location: str) -> bool:
     """Make a table stored at ``location`` readable by name in this session.
 
     A new session's catalog may have forgotten a table that an earlier
-    session wrote; re-register it over its files.  Returns True when the
-    table is now known.
+    session wrote; re-register it over its newest complete refresh.  Returns
+    True when the table is now known.
     """
     if spark.catalog.tableExists(table):
         return True
-    if not _table_location_has_data(spark, location):
+    current = current_refresh(spark, location)
+    if current is None:
         return False
-    spark.catalog.createTable(table, path=location, source="parquet")
+    spark.catalog.createTable(table, path=current, source="parquet")
     return True
 
 
 def replace_table(df: DataFrame, table: str, location: str) -> DataFrame:
-    """Full refresh: drop the table, recreate it at ``location`` from ``df``.
+    """Full refresh: store ``df`` as a new refresh under ``location`` and point the table at it.
 
+    The rows go to a new folder first; only then is the old catalogue entry
+    dropped and the table recreated over the new folder.  The table is
+    external, so dropping it removes only its catalogue entry; a managed
+    table of that name is refused rather than dropped with its data.
     Returns a one-row frame with the stored row count, read back by name.
     """
     spark = df.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(table)
+    folder = os.path.join(location, f"{REFRESH_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    df.write.mode("errorifexists").parquet(folder)
+    # A temporary view may shadow the stored table of the same name; drop the
+    # catalogue entries until none is left (both kinds hold no data files).
+    for _ in range(2):
+        if not spark.catalog.tableExists(table):
+            break
+        if spark.catalog.getTable(table).tableType == "MANAGED":
+            raise ValueError(f"{table} is a managed table; refusing to drop it with its data")
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path=folder, source="parquet")
     return spark.table(table).agg(F.count(F.lit(1)).alias("row_count"))
 
 

@@ -143,6 +143,9 @@ def test_replace_table_survives_new_session(spark, tmp_path, small_dir):
     location = str(tmp_path / "raw_products")
     assert tables.replace_table(obs, "rt_raw_products", location).collect()[0].row_count == obs.count()
     assert tables.replace_table(obs.limit(10), "rt_raw_products", location).collect()[0].row_count == 10
+    refreshes = sorted(os.listdir(location))
+    assert len(refreshes) == 2 and tables.current_refresh(spark, location).endswith(refreshes[-1])
+    assert spark.read.parquet(os.path.join(location, refreshes[0])).count() == obs.count()
     code = (
         "import sys; sys.path.insert(0, %r)\n"
         "from pricelens.session import build_session\n"
