@@ -27,9 +27,11 @@ from pricelens.llm.words import NOT_SPACE, Words, distinct, mixed, shingles, spl
 from pricelens.session import checkpoint_root, work_dir
 
 #: Words in a shingle, and coordinates of a count vector.
-SHINGLE, GROUPS = 5, 64
+SHINGLE, GROUPS = 5, 256
 #: The most frequent shingles are sent to every task (16 bytes each), to be passed over while rarer ones are left.
 FREQUENT = 1 << 18
+#: Bits of the filter that tells every task which sets to hand over for comparison.
+FILTER_BITS = 1 << 26
 
 
 def _sets(column: pa.Array) -> Iterator[tuple[Words, np.ndarray]]:
@@ -49,8 +51,11 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own, nodes in _sets(batch.column(1)):
             seen.append(own.hashes)
             nothing = pa.nulls(len(nodes), pa.int64())
+            group = own.owner() * GROUPS + (own.hashes % np.uint64(GROUPS)).astype(np.int64)
+            points = np.bincount(group, minlength=len(nodes) * GROUPS).astype(np.int32)
             yield pa.record_batch({
                 "doc_id": batch.column(0).slice(own.row, len(nodes)), "n": np.diff(own.first).astype(np.int64), "node": nodes,
+                "point": pa.FixedSizeListArray.from_arrays(points, GROUPS).cast(pa.list_(pa.int32())),
                 "shingle": nothing, "seen": nothing,
             })
         found, counts = np.unique(np.concatenate(seen) if seen else np.zeros(0, np.uint64), return_counts=True)
@@ -58,6 +63,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nothing = pa.nulls(len(found), pa.int64())
         yield pa.record_batch({
             "doc_id": pa.nulls(len(found), batch.column(0).type), "n": nothing, "node": nothing,
+            "point": pa.nulls(len(found), pa.list_(pa.int32())),
             "shingle": found.view(np.int64), "seen": counts.astype(np.int64),
         })
 
@@ -82,19 +88,16 @@ def _prefixes(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, percent:
             yield pa.record_batch({"shingle": own.hashes[rarest[keep]].view(np.int64), "node": nodes[owner], "n": n[owner].astype(np.int64)})
 
 
-def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fetch(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The sets that the filter lets through, each once a task."""
+    done: set[int] = set()
     for batch in batches:
-        wanted = batch.column(1).to_numpy()
         for own, nodes in _sets(batch.column(0)):
-            n, owner = np.diff(own.first), own.owner()
-            points = np.bincount(owner * GROUPS + (own.hashes % np.uint64(GROUPS)).astype(np.int64), minlength=len(n) * GROUPS)
-            fitting = nodes == wanted[own.row : own.row + len(nodes)]  # rows may repeat an id with another text
-            rows = pa.record_batch({
-                "node": nodes, "n": n.astype(np.int64),
-                "hashes": pa.LargeListArray.from_arrays(own.first.astype(np.int64), own.hashes.view(np.int64)).cast(pa.list_(pa.int64())),
-                "point": pa.FixedSizeListArray.from_arrays(points.astype(np.int32), GROUPS).cast(pa.list_(pa.int32())),
-            })
-            yield rows.filter(pa.array(fitting))
+            place = nodes % FILTER_BITS
+            passed = (wanted[place >> 6] >> (place & 63)) & 1 == 1
+            fresh = np.array([p and not (node in done or done.add(node)) for node, p in zip(nodes.tolist(), passed.tolist())], bool)
+            hashes = pa.ListArray.from_arrays(own.first.astype(np.int32), own.hashes.view(np.int64))
+            yield pa.record_batch({"node": nodes, "hashes": hashes}).filter(pa.array(fresh))
 
 
 def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -187,13 +190,35 @@ def linked_groups(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    a = sets.select(F.col("node").alias("a"), F.col("hashes").alias("a_hashes"))
-    b = sets.select(F.col("node").alias("b"), F.col("hashes").alias("b_hashes"))
-    path = work_dir(pairs.sparkSession, "links")
-    both = pairs.join(a, "a").join(b, "b").select("a", "b", "a_hashes", "b_hashes")
-    both.mapInArrow(lambda rows: _linked(rows, percent), "a long, b long").write.parquet(path)
-    return pairs.sparkSession.read.parquet(path)
+def _bounded(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose counts per group allow enough overlap."""
+    for side in ("a", "b"):
+        pairs = pairs.join(points.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("point").alias(f"point_{side}")), side)
+    shared = F.aggregate(F.zip_with("point_a", "point_b", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda total, x: total + x)
+    return pairs.where((100 + percent) * shared >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+
+
+def _compare(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The linked ones of the pairs ``a, b``, found by comparing their whole sets."""
+    spark = docs.sparkSession
+    paths = {name: work_dir(spark, name) for name in ("pairs", "sets", "links")}
+    pairs.write.parquet(paths["pairs"])
+    pairs = spark.read.parquet(paths["pairs"])
+
+    place = pairs.select(F.explode(F.array("a", "b")).alias("node")).select(F.pmod("node", F.lit(FILTER_BITS)).cast("int").alias("place"))
+    bits = place.groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, place & 63)")).alias("bits")).toPandas()
+    wanted = np.zeros(FILTER_BITS >> 6, np.int64)
+    wanted[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
+    sent = spark.sparkContext.broadcast(wanted)
+    sets = docs.select("text").mapInArrow(lambda rows: _fetch(rows, sent.value), "node long, hashes array<long>")
+    sets.write.option("compression", "zstd").parquet(paths["sets"])
+    sets = spark.read.parquet(paths["sets"])
+
+    both = pairs
+    for side in ("a", "b"):
+        both = both.join(sets.select(F.col("node").alias(side), F.col("hashes").alias(f"hashes_{side}")).dropDuplicates([side]), side)
+    both.select("a", "b", "hashes_a", "hashes_b").mapInArrow(lambda rows: _linked(rows, percent), "a long, b long").write.parquet(paths["links"])
+    return spark.read.parquet(paths["links"])
 
 
 def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -205,9 +230,9 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     one row; equal texts are one point, however many there are.
     """
     spark = docs.sparkSession
-    paths = {name: work_dir(spark, name) for name in ("measured", "shared", "sets")}
+    paths = {name: work_dir(spark, name) for name in ("measured", "shared", "points")}
     kind = docs.select("doc_id").schema["doc_id"].dataType.simpleString()
-    docs.select("doc_id", "text").mapInArrow(_measure, f"doc_id {kind}, n long, node long, shingle long, seen long").write.parquet(paths["measured"])
+    docs.select("doc_id", "text").mapInArrow(_measure, f"doc_id {kind}, n long, node long, point array<int>, shingle long, seen long").write.parquet(paths["measured"])
     measured = spark.read.parquet(paths["measured"])
     members = measured.where("shingle IS NULL").select("doc_id", "n", "node")
 
@@ -220,12 +245,11 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     shared.drop("last").write.parquet(paths["shared"])
     shared = spark.read.parquet(paths["shared"])
 
-    wanted = shared.select("node").distinct().join(members, "node").groupBy("node").agg(F.min("doc_id").alias("rep"))
-    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("rep"))).select("text", "node")
-    texts.mapInArrow(_fetch, "node long, n long, hashes array<long>, point array<int>").write.parquet(paths["sets"])
-    sets = spark.read.parquet(paths["sets"]).dropDuplicates(["node"])
-
-    links = _compare(shared.where("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct(), sets, percent)
+    points = measured.where("n > 0").select("node", "n", "point").join(shared.select("node").distinct(), "node").dropDuplicates(["node"])
+    points.write.parquet(paths["points"])
+    points = spark.read.parquet(paths["points"])
+    stars = shared.where("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
+    links = _compare(docs, _bounded(stars, points, percent), percent)
     labels = linked_groups(links)
 
     # Shingles with the same documents need one tree; those within one group need none.
@@ -235,11 +259,10 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("sum"), F.count(F.lit(1)).alias("count"), F.min("label").alias("low"), F.max("label").alias("high")
     )
     trees = alike.where("low < high").groupBy("sum", "count").agg(F.min("shingle").alias("shingle")).select("shingle")
-    points = placed.join(trees, "shingle").join(sets.select("node", "n", "point"), "node").withColumn("bucket", F.xxhash64("shingle"))
-    sorted_points = points.select("bucket", "node", "label", "n", "point").repartition("bucket").sortWithinPartitions("bucket")
-    pairs = sorted_points.mapInArrow(lambda rows: _search(rows, percent), "a long, b long").distinct()
-    more = _compare(pairs, sets, percent)
-    labels = linked_groups(links.union(more))
+    leaves = placed.join(trees, "shingle").join(points, "node").withColumn("bucket", F.xxhash64("shingle"))
+    leaves = leaves.select("bucket", "node", "label", "n", "point").repartition("bucket").sortWithinPartitions("bucket")
+    pairs = leaves.mapInArrow(lambda rows: _search(rows, percent), "a long, b long").distinct()
+    labels = linked_groups(links.union(_compare(docs, pairs, percent)))
 
     grouped = members.join(labels, "node", "left").withColumn("label", F.when(F.col("n") > 0, F.coalesce("label", "node")))
     smallest = grouped.groupBy("label").agg(F.min("doc_id").alias("smallest"))
