@@ -6,7 +6,7 @@ equal 64-bit hashes in every task and no Python string is made per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -47,6 +47,8 @@ class Words(NamedTuple):
     row: int
     first: np.ndarray
     hashes: np.ndarray
+    #: A row per stem length: hashes of the words' beginnings, 0 for words no longer than that.
+    stems: np.ndarray | None = None
 
     def texts(self) -> Iterator[tuple[int, np.ndarray]]:
         for i in range(len(self.first) - 1):
@@ -57,8 +59,13 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def split_words(column: pa.Array, word_bytes: np.ndarray, chunk_bytes: int = 1 << 20, chunk_texts: int = 1 << 15) -> Iterator[Words]:
-    """The words of a column's texts, about ``chunk_bytes`` of text at a time; NULL has none."""
+def split_words(
+    column: pa.Array, word_bytes: np.ndarray, stems: Sequence[int] = (), chunk_bytes: int = 1 << 20, chunk_texts: int = 1 << 15
+) -> Iterator[Words]:
+    """The words of a column's texts, about ``chunk_bytes`` of text at a time; NULL has none.
+
+    ``stems`` lists lengths in bytes of word beginnings to hash as well.
+    """
     column = pc.fill_null(column.cast(pa.large_string()), "")
     if not len(column):
         return
@@ -80,8 +87,11 @@ def split_words(column: pa.Array, word_bytes: np.ndarray, chunk_bytes: int = 1 <
         start, end = np.flatnonzero(begins), np.flatnonzero(closes) + 1
         total = np.zeros(len(text) + 1, np.uint64)
         np.cumsum(_VALUES[text] * _power_table(_FACTOR, len(text))[: len(text)], out=total[1:])
-        hashes = mixed((total[end] - total[start]) * _power_table(_INVERSE, len(text) + 1)[start])
-        yield Words(row, np.searchsorted(start, edges), hashes)
+        undo = _power_table(_INVERSE, len(text) + 1)[start]
+        begun = [
+            np.where(end - start > n, mixed((total[np.minimum(start + n, end)] - total[start]) * undo + np.uint64(n)), np.uint64(0)) for n in stems
+        ]
+        yield Words(row, np.searchsorted(start, edges), mixed((total[end] - total[start]) * undo), np.array(begun) if stems else None)
         row = stop
 
 
