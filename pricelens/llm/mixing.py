@@ -71,7 +71,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_rep
 
 
 def mix_sources(
-    docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = 3, seed: int = 0, ranges: int = 1024
+    docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = 3, seed: int = 0, range_bits: int = 10
 ) -> DataFrame:
     """Add ``size, source_size, target`` and ``copies`` (how often the mix takes the document).
 
@@ -97,16 +97,14 @@ def mix_sources(
     targets.select(F.struct("source").alias("key"), "source_size", "target").write.parquet(targets_path)
     targets = spark.read.parquet(targets_path)
 
-    step = (1 << 64) // ranges
-    part = F.floor((F.col("place").cast("decimal(20,0)") + (1 << 63)) / step).cast("int")
-    waiting = queued.where("size > 0").withColumn("part", part)
+    waiting = queued.where("size > 0").withColumn("part", F.shiftright("place", 64 - range_bits))
     sent = _running(waiting, ["key"], "part", "place", "size", "sent").join(targets, "key")
     # A source queues again only while its target exceeds what it has sent.
     again = F.filter(F.array(*(F.lit(r) for r in range(max_repeats))), lambda r: r * F.col("source_size") < F.col("target"))
     rounds = sent.withColumn("round", F.explode(again))
     finish = (F.col("round") * F.col("source_size") + F.col("sent")) / F.col("target")
     merged = rounds.select("key", "round", "place", "size", finish.alias("finish"), F.lit(0).alias("all")).withColumn(
-        "part", F.floor(F.col("finish") * ranges)
+        "part", F.floor(F.col("finish") * (1 << range_bits))
     )
     budget = round(targets.agg(F.sum("target")).first()[0] or 0.0)
     taken = _running(merged, ["all"], "part", "finish", "size", "total").where(F.col("total") <= budget)

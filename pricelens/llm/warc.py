@@ -121,7 +121,7 @@ def _records(lines: Iterator[bytes]) -> Iterator[tuple]:
         while left > 0:
             block.append(next(lines))
             left -= len(block[-1]) + 1
-        data = b"\n".join(block)[: int(head[b"content-length"])]
+        data = b"\n".join([*block, b""])[: int(head[b"content-length"])]
         http, _, payload = data.partition(b"\r\n\r\n")
         length = int(_headers(iter([*http.split(b"\n"), b""]))[b"content-length"])
         kind, digest = head[b"warc-type"].decode(), head[b"warc-payload-digest"].decode().removeprefix("sha1:")
