@@ -81,14 +81,13 @@ def mix_sources(
     Columns of these names that ``docs`` already has are replaced.
     """
     spark = docs.sparkSession
-    added = ["size", "source_size", "target", "copies", "place"]
-    docs = docs.drop(*added)
+    docs = docs.drop("size", "source_size", "target", "copies")
     place = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
-    measured = docs.withColumn("size", word_count(F.col("text"))).withColumn("place", place)
+    measured = docs.withColumn("size", word_count(F.col("text"))).withColumn("__place", place)
 
     # The queues need no texts; they are stored once as (source, place, size).
     path = work_dir(spark, "mix")
-    measured.select("source", "place", "size").write.parquet(path)
+    measured.select("source", F.col("__place").alias("place"), "size").write.parquet(path)
     queued = spark.read.parquet(path).select(F.struct("source").alias("key"), "place", "size")
     targets = source_targets(
         queued.groupBy("key").agg(F.sum("size").alias("source_size")).select("key.source", "source_size"), weights, max_repeats
@@ -114,12 +113,12 @@ def mix_sources(
     limits_path = work_dir(spark, "mix-limits")
     targets.join(cuts, "key", "left").write.parquet(limits_path)
     # Read back, so that Spark knows its size when it decides on a broadcast.
-    limits = spark.read.parquet(limits_path)
-    served = F.size(F.filter(F.coalesce("cuts", F.array().cast("array<bigint>")), lambda c: F.col("place") <= c))
+    limits = spark.read.parquet(limits_path).withColumnsRenamed({"key": "__key", "cuts": "__cuts"})
+    served = F.size(F.filter(F.coalesce("__cuts", F.array().cast("array<bigint>")), lambda c: F.col("__place") <= c))
     return (
-        measured.join(limits, F.col("source").eqNullSafe(F.col("key.source")))
+        measured.join(limits, F.col("source").eqNullSafe(F.col("__key.source")))
         .withColumn("copies", F.when(F.col("size") == 0, 1).otherwise(served).cast("int"))
-        .drop("key", "cuts", "place")
+        .drop("__key", "__cuts", "__place")
     )
 
 
