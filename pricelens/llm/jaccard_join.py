@@ -23,15 +23,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricelens.llm.filters import passes, send_filter
 from pricelens.llm.words import NOT_SPACE, Words, distinct, mixed, shingles, split_words
 from pricelens.session import checkpoint_root, work_dir
 
 #: Words in a shingle, and coordinates of a count vector.
-SHINGLE, GROUPS = 5, 256
+SHINGLE, GROUPS = 5, 1024
+#: Counts are kept up to this; what exceeds it is bounded by its sum.
+MOST = 127
+#: Orders of the documents in which a shingle's first one is its centre.
+ORDERS = 8
 #: The most frequent shingles are sent to every task (16 bytes each), to be passed over while rarer ones are left.
 FREQUENT = 1 << 18
-#: Bits of the filter that tells every task which sets to hand over for comparison.
-FILTER_BITS = 1 << 26
 
 
 def _sets(column: pa.Array) -> Iterator[tuple[Words, np.ndarray]]:
@@ -52,10 +55,10 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen.append(own.hashes)
             nothing = pa.nulls(len(nodes), pa.int64())
             group = own.owner() * GROUPS + (own.hashes % np.uint64(GROUPS)).astype(np.int64)
-            points = np.bincount(group, minlength=len(nodes) * GROUPS).astype(np.int32)
+            points = np.minimum(np.bincount(group, minlength=len(nodes) * GROUPS), MOST).astype(np.int8)
             yield pa.record_batch({
                 "doc_id": batch.column(0).slice(own.row, len(nodes)), "n": np.diff(own.first).astype(np.int64), "node": nodes,
-                "point": pa.FixedSizeListArray.from_arrays(points, GROUPS).cast(pa.list_(pa.int32())),
+                "point": pa.FixedSizeListArray.from_arrays(points, GROUPS).cast(pa.list_(pa.int8())),
                 "shingle": nothing, "seen": nothing,
             })
         found, counts = np.unique(np.concatenate(seen) if seen else np.zeros(0, np.uint64), return_counts=True)
@@ -63,7 +66,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nothing = pa.nulls(len(found), pa.int64())
         yield pa.record_batch({
             "doc_id": pa.nulls(len(found), batch.column(0).type), "n": nothing, "node": nothing,
-            "point": pa.nulls(len(found), pa.list_(pa.int32())),
+            "point": pa.nulls(len(found), pa.list_(pa.int8())),
             "shingle": found.view(np.int64), "seen": counts.astype(np.int64),
         })
 
@@ -85,7 +88,7 @@ def _prefixes(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, percent:
             length = np.where(fresh & (n > 0), n + 1 + -percent * n // 100, 0)
             keep = np.arange(len(owner)) - own.first[owner] < length[owner]
             owner = owner[keep]
-            yield pa.record_batch({"shingle": own.hashes[rarest[keep]].view(np.int64), "node": nodes[owner], "n": n[owner].astype(np.int64)})
+            yield pa.record_batch({"shingle": own.hashes[rarest[keep]].view(np.int64), "node": nodes[owner]})
 
 
 def _fetch(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -93,9 +96,8 @@ def _fetch(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa
     done: set[int] = set()
     for batch in batches:
         for own, nodes in _sets(batch.column(0)):
-            place = nodes % FILTER_BITS
-            passed = (wanted[place >> 6] >> (place & 63)) & 1 == 1
-            fresh = np.array([p and not (node in done or done.add(node)) for node, p in zip(nodes.tolist(), passed.tolist())], bool)
+            passed = passes(wanted, nodes).tolist()
+            fresh = np.array([p and not (node in done or done.add(node)) for node, p in zip(nodes.tolist(), passed)], bool)
             hashes = pa.ListArray.from_arrays(own.first.astype(np.int32), own.hashes.view(np.int64))
             yield pa.record_batch({"node": nodes, "hashes": hashes}).filter(pa.array(fresh))
 
@@ -112,30 +114,53 @@ def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
-def _boxes(points: np.ndarray, sizes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    starts = np.arange(0, len(points), width)
-    return np.maximum.reduceat(points, starts), np.minimum.reduceat(sizes, starts)
+def _possible(a: tuple[np.ndarray, ...], b: tuple[np.ndarray, ...], percent: int) -> np.ndarray:
+    """Whether points or boxes (counts, excess over ``MOST``, least size) allow enough overlap."""
+    shared = np.minimum(a[0], b[0]).sum(1, dtype=np.int64) + np.minimum(a[1], b[1])
+    return (100 + percent) * shared >= percent * (a[2] + b[2])
 
 
-def tree_pairs(points: np.ndarray, sizes: np.ndarray, percent: int, width: int = 8) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _bounded(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose counts per group allow enough overlap."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = [_leaves(batch.column(f"point_{s}"), batch.column(f"n_{s}")) for s in ("a", "b")]
+            yield batch.select(["a", "b"]).filter(pa.array(_possible(*sides, percent)))
+
+    for side in ("a", "b"):
+        pairs = pairs.join(points.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("point").alias(f"point_{side}")), side)
+    return pairs.mapInArrow(keep, "a long, b long")
+
+
+def _leaves(points: pa.Array, sizes: pa.Array) -> tuple[np.ndarray, ...]:
+    counts, n = points.flatten().to_numpy().reshape(-1, GROUPS), sizes.to_numpy()
+    return counts, n - counts.sum(1, dtype=np.int64), n
+
+
+def _boxes(level: tuple[np.ndarray, ...], width: int) -> tuple[np.ndarray, ...]:
+    starts = np.arange(0, len(level[0]), width)
+    return np.maximum.reduceat(level[0], starts), np.maximum.reduceat(level[1], starts), np.minimum.reduceat(level[2], starts)
+
+
+def tree_pairs(leaves: tuple[np.ndarray, ...], percent: int, width: int = 8) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of points whose groups allow enough overlap, from the root of a packed tree down.
 
     Points are packed in order of size, so boxes hold sets of like sizes.
     """
-    order = np.lexsort((*points.T[:2], sizes))
-    levels = [(points[order], sizes[order])]
+    order = np.argsort(leaves[2], kind="stable")
+    levels = [tuple(part[order] for part in leaves)]
     while len(levels[-1][0]) > width:
-        levels.append(_boxes(*levels[-1], width))
+        levels.append(_boxes(levels[-1], width))
     top = np.arange(len(levels[-1][0]))
     stack = [(len(levels) - 1, *(x.ravel() for x in np.meshgrid(top, top, indexing="ij")))]
     while stack:
         depth, a, b = stack.pop()
         a, b = a[a <= b], b[a <= b]
-        if len(a) > 1 << 14:  # bounded memory, whatever the number of pairs
+        if len(a) > 1 << 13:  # bounded memory, whatever the number of pairs
             stack += [(depth, a[: len(a) // 2], b[: len(a) // 2]), (depth, a[len(a) // 2 :], b[len(a) // 2 :])]
             continue
-        boxes, least = levels[depth]
-        near = (100 + percent) * np.minimum(boxes[a], boxes[b]).sum(1) >= percent * (least[a] + least[b])
+        near = _possible(*(tuple(part[at] for part in levels[depth]) for at in (a, b)), percent)
         a, b = a[near], b[near]
         if not depth:
             apart = a != b
@@ -152,11 +177,11 @@ def _search(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
     """Surviving pairs between groups; rows arrive with each shingle's documents together."""
 
     def survivors(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        node, label, n = (table.column(c).to_numpy() for c in ("node", "label", "n"))
-        points = table.column("point").combine_chunks().flatten().to_numpy().reshape(-1, GROUPS)
+        node, label = (table.column(c).to_numpy() for c in ("node", "label"))
+        leaves = _leaves(table.column("point").combine_chunks(), table.column("n"))
         cuts = np.flatnonzero(np.diff(table.column("bucket").to_numpy())) + 1
         for lo, hi in zip([0, *cuts], [*cuts, len(node)]):
-            for a, b in tree_pairs(points[lo:hi], n[lo:hi], percent):
+            for a, b in tree_pairs(tuple(part[lo:hi] for part in leaves), percent):
                 a, b = a + lo, b + lo
                 a, b = a[label[a] != label[b]], b[label[a] != label[b]]
                 yield pa.record_batch({"a": np.minimum(node[a], node[b]), "b": np.maximum(node[a], node[b])})
@@ -190,14 +215,6 @@ def linked_groups(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _bounded(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose counts per group allow enough overlap."""
-    for side in ("a", "b"):
-        pairs = pairs.join(points.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("point").alias(f"point_{side}")), side)
-    shared = F.aggregate(F.zip_with("point_a", "point_b", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda total, x: total + x)
-    return pairs.where((100 + percent) * shared >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
-
-
 def _compare(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The linked ones of the pairs ``a, b``, found by comparing their whole sets."""
     spark = docs.sparkSession
@@ -205,11 +222,7 @@ def _compare(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     pairs.write.parquet(paths["pairs"])
     pairs = spark.read.parquet(paths["pairs"])
 
-    place = pairs.select(F.explode(F.array("a", "b")).alias("node")).select(F.pmod("node", F.lit(FILTER_BITS)).cast("int").alias("place"))
-    bits = place.groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, place & 63)")).alias("bits")).toPandas()
-    wanted = np.zeros(FILTER_BITS >> 6, np.int64)
-    wanted[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
-    sent = spark.sparkContext.broadcast(wanted)
+    sent = send_filter(pairs.select(F.explode(F.array("a", "b"))))
     sets = docs.select("text").mapInArrow(lambda rows: _fetch(rows, sent.value), "node long, hashes array<long>")
     sets.write.option("compression", "zstd").parquet(paths["sets"])
     sets = spark.read.parquet(paths["sets"])
@@ -232,23 +245,25 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     spark = docs.sparkSession
     paths = {name: work_dir(spark, name) for name in ("measured", "shared", "points")}
     kind = docs.select("doc_id").schema["doc_id"].dataType.simpleString()
-    docs.select("doc_id", "text").mapInArrow(_measure, f"doc_id {kind}, n long, node long, point array<int>, shingle long, seen long").write.parquet(paths["measured"])
+    docs.select("doc_id", "text").mapInArrow(_measure, f"doc_id {kind}, n long, node long, point array<tinyint>, shingle long, seen long").write.parquet(paths["measured"])
     measured = spark.read.parquet(paths["measured"])
     members = measured.where("shingle IS NULL").select("doc_id", "n", "node")
 
     often = measured.where("shingle IS NOT NULL").groupBy("shingle").agg(F.sum("seen").alias("seen"))
     often = often.orderBy(F.desc("seen"), "shingle").limit(FREQUENT).select("shingle").toPandas()["shingle"].to_numpy(np.int64)
     frequent = spark.sparkContext.broadcast(often[::-1].view(np.uint64).copy())
-    postings = docs.select("text").mapInArrow(lambda rows: _prefixes(rows, frequent.value, percent), "shingle long, node long, n long")
+    postings = docs.select("text").mapInArrow(lambda rows: _prefixes(rows, frequent.value, percent), "shingle long, node long")
     bucket = Window.partitionBy("shingle")
-    shared = postings.withColumns({"centre": F.min("node").over(bucket), "last": F.max("node").over(bucket)}).where("centre != last")
-    shared.drop("last").write.parquet(paths["shared"])
+    # Centres differ from shingle to shingle, so that a copy is compared with several others.
+    place = F.struct(F.xxhash64("node", F.pmod("shingle", F.lit(ORDERS))), "node")
+    ends = postings.withColumns({"first": F.min(place).over(bucket)["node"], "last": F.max(place).over(bucket)["node"]})
+    ends.where("first != last").select("shingle", "node", F.col("first").alias("centre")).write.parquet(paths["shared"])
     shared = spark.read.parquet(paths["shared"])
 
     points = measured.where("n > 0").select("node", "n", "point").join(shared.select("node").distinct(), "node").dropDuplicates(["node"])
     points.write.parquet(paths["points"])
     points = spark.read.parquet(paths["points"])
-    stars = shared.where("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
+    stars = shared.where("node != centre").select(F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b")).distinct()
     links = _compare(docs, _bounded(stars, points, percent), percent)
     labels = linked_groups(links)
 

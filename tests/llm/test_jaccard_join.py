@@ -64,11 +64,11 @@ def test_empty_table(spark):
 
 def test_tree_finds_every_pair_the_bound_allows():
     rng = np.random.default_rng(1)
-    centres = rng.integers(0, 9, (20, 64))
-    points = np.abs(centres[rng.integers(0, 20, 300)] + rng.integers(-1, 2, (300, 64)))
+    centres = rng.integers(0, 9, (20, 1024))
+    points = np.abs(centres[rng.integers(0, 20, 300)] + rng.integers(-1, 2, (300, 1024)))
     sizes = points.sum(1)
     allowed = {(i, j) for i in range(300) for j in range(i) if 175 * np.minimum(points[i], points[j]).sum() >= 75 * (sizes[i] + sizes[j])}
-    found = [(int(max(p)), int(min(p))) for a, b in tree_pairs(points, sizes, 75) for p in zip(a, b)]
+    found = [(int(max(p)), int(min(p))) for a, b in tree_pairs((points.astype(np.int8), np.zeros(300, int), sizes), 75) for p in zip(a, b)]
     assert len(found) == len(set(found)) and set(found) == allowed
 
 
