@@ -9,7 +9,6 @@ terms that meet within a few places of each other are a proximity match.
 
 from __future__ import annotations
 
-import hashlib
 import math
 import os
 from collections.abc import Iterator
@@ -19,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricelens.llm.filters import passes, send_filter
 from pricelens.llm.words import ALPHANUMERIC, split_words
 from pricelens.session import work_dir
 
@@ -160,29 +160,39 @@ def _compare(own: np.ndarray, passage: np.ndarray, size: int, start: int, hit: n
     return len(found) > 0
 
 
-def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each document's number of words, and the words themselves where an alignment may have been found."""
     for batch in batches:
-        candidates = batch.column(2)
+        passed = passes(wanted, batch.column(2).to_numpy())
         for words in split_words(batch.column(1), ALPHANUMERIC):
-            n_hit, items, n_near = [], [], []
-            for row, own in words.texts():
-                hit, exact, near = np.zeros(len(own), bool), set(), set()
-                for c in candidates[row].as_py() or ():
+            yield pa.record_batch({
+                "doc_id": batch.column(0).slice(words.row, len(words.first) - 1),
+                "n_words": np.diff(words.first).astype(np.int64),
+                "words": pa.array([own.view(np.int64) if passed[row] else None for row, own in words.texts()], pa.list_(pa.int64())),
+            })
+
+
+def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        n_hit, items, n_near = [], [], []
+        for words, found in zip(batch.column(2), batch.column(3)):
+            exact, near, hit = set(), set(), np.zeros(0, bool)
+            if found.is_valid:
+                own = words.values.to_numpy().view(np.uint64)
+                hit = np.zeros(len(own), bool)
+                for c in found.as_py():
                     passage = np.array(c["words"], np.int64).view(np.uint64)
                     if any([_compare(own, passage, c["size"], start, hit) for start in c["starts"]]):
                         exact.update(c["items"])
                     elif c["near"]:
                         near.update(c["items"])
-                n_hit.append(int(hit.sum()))
-                items.append(sorted(exact))
-                n_near.append(len(near - exact))
-            yield pa.record_batch({
-                "doc_id": batch.column(0).slice(words.row, len(n_hit)),
-                "n_words": np.diff(words.first).astype(np.int64),
-                "n_hit": pa.array(n_hit, pa.int64()),
-                "items": pa.array(items, pa.list_(pa.string())),
-                "n_near": pa.array(n_near, pa.int64()),
-            })
+            n_hit.append(int(hit.sum()))
+            items.append(sorted(exact))
+            n_near.append(len(near - exact))
+        yield pa.record_batch({
+            "doc_id": batch.column(0), "n_words": batch.column(1), "n_hit": pa.array(n_hit, pa.int64()),
+            "items": pa.array(items, pa.list_(pa.string())), "n_near": pa.array(n_near, pa.int64()),
+        })
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, slack: int = 3) -> DataFrame:
@@ -206,10 +216,11 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, slack: in
     found = met.join(segments, "segment").groupBy("doc_id").agg(F.collect_list(F.struct("words", "size", "items", "starts", "near")).alias("found"))
     found_path = work_dir(spark, "alignments")
     found.withColumnRenamed("doc_id", "found_id").write.parquet(found_path)
-    # Read back, so that Spark knows its size when it plans the join with the texts.
     found = spark.read.parquet(found_path)
-    rows = docs.select("doc_id", "text").join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left").select("doc_id", "text", "found")
     kind = docs.select("doc_id").schema["doc_id"].dataType.simpleString()
+    sent = send_filter(found.select(F.xxhash64("found_id")))
+    rows = docs.select("doc_id", "text", F.xxhash64("doc_id")).mapInArrow(lambda rows: _read(rows, sent.value), f"doc_id {kind}, n_words long, words array<long>")
+    rows = rows.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left").select("doc_id", "n_words", "words", "found")
     return rows.mapInArrow(_verify, f"doc_id {kind}, n_words long, n_hit long, items array<string>, n_near long")
 
 
