@@ -33,6 +33,8 @@ SHINGLE, GROUPS = 5, 1024
 MOST = 127
 #: Orders of the documents in which a shingle's first one is its centre.
 ORDERS = 8
+#: How often documents are compared with centres before the trees are searched.
+TURNS = 2
 #: The most frequent shingles are sent to every task (16 bytes each), to be passed over while rarer ones are left.
 FREQUENT = 1 << 18
 
@@ -254,22 +256,24 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     frequent = spark.sparkContext.broadcast(often[::-1].view(np.uint64).copy())
     postings = docs.select("text").mapInArrow(lambda rows: _prefixes(rows, frequent.value, percent), "shingle long, node long")
     bucket = Window.partitionBy("shingle")
-    # Centres differ from shingle to shingle, so that a copy is compared with several others.
-    place = F.struct(F.xxhash64("node", F.pmod("shingle", F.lit(ORDERS))), "node")
-    ends = postings.withColumns({"first": F.min(place).over(bucket)["node"], "last": F.max(place).over(bucket)["node"]})
-    ends.where("first != last").select("shingle", "node", F.col("first").alias("centre")).write.parquet(paths["shared"])
+    ends = postings.withColumns({"first": F.min("node").over(bucket), "last": F.max("node").over(bucket)})
+    ends.where("first != last").select("shingle", "node").write.parquet(paths["shared"])
     shared = spark.read.parquet(paths["shared"])
 
     points = measured.where("n > 0").select("node", "n", "point").join(shared.select("node").distinct(), "node").dropDuplicates(["node"])
     points.write.parquet(paths["points"])
     points = spark.read.parquet(paths["points"])
-    stars = shared.where("node != centre").select(F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b")).distinct()
-    links = _compare(docs, _bounded(stars, points, percent), percent)
-    labels = linked_groups(links)
+    placed, links = shared.withColumn("label", F.col("node")), None
+    for turn in range(TURNS):
+        # Centres differ from shingle to shingle, so that a copy is compared with several others.
+        order = F.struct(F.xxhash64("node", F.pmod("shingle", F.lit(ORDERS)) + turn * ORDERS), "node", "label")
+        stars = placed.withColumn("centre", F.min(order).over(bucket)).where("label != centre.label")
+        pairs = stars.select(F.least("centre.node", "node").alias("a"), F.greatest("centre.node", "node").alias("b")).distinct()
+        found = _compare(docs, _bounded(pairs, points, percent), percent)
+        links = found if links is None else links.union(found)
+        placed = shared.distinct().join(linked_groups(links), "node", "left").select("shingle", "node", F.coalesce("label", "node").alias("label"))
 
     # Shingles with the same documents need one tree; those within one group need none.
-    label = F.coalesce("label", "node").alias("label")
-    placed = shared.select("shingle", "node").distinct().join(labels, "node", "left").select("shingle", "node", label)
     alike = placed.groupBy("shingle").agg(
         F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("sum"), F.count(F.lit(1)).alias("count"), F.min("label").alias("low"), F.max("label").alias("high")
     )
