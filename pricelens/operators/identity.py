@@ -16,17 +16,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
-
-
-def identity_groups(obs: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def identity_groups(obs: DataFrame) -> DataFrame:
     """One row per product id: the smallest id of its group and the group size."""
     from pricelens.session import checkpoint_root
 
     checkpoint_root(obs.sparkSession)
     edges = obs.select("product_name", "product_id").distinct().checkpoint()
     labels = edges.select("product_id").distinct().withColumn("label", F.col("product_id")).checkpoint()
-    for _ in range(max_rounds):
+    while True:  # labels only ever fall, so this ends
         name_label = edges.join(labels, "product_id").groupBy("product_name").agg(F.min("label").alias("nl"))
         proposed = edges.join(name_label, "product_name").groupBy("product_id").agg(F.min("nl").alias("new"))
         stepped = labels.join(proposed, "product_id", "left").select(
@@ -42,7 +39,5 @@ def identity_groups(obs: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
         labels = updated.select("product_id", F.col("new").alias("label"))
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"identity groups did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select("product_id", F.col("label").alias("group_id"), "group_size")

@@ -75,7 +75,7 @@ def _split_pages(batches):
             try:
                 cards = parse_cards(html)
             except Exception as exc:
-                emit({**base, "error": f"page could not be parsed: {type(exc).__name__}: {exc}"[:500]})
+                emit({**base, "error": f"page could not be parsed: {type(exc).__name__}: {exc}"})
                 continue
             for pos, card in enumerate(cards, start=1):
                 emit({**base, "card_pos": pos, **{f: card.get(f) for f in FIELDS}})
@@ -94,25 +94,17 @@ def _arrow_schema():
     )
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """Spread pages over all cores when the scan yields fewer partitions than cores.
+def split_pages(pages: DataFrame, partitions: int | None = None) -> DataFrame:
+    """One row per card with raw field texts, plus one error row per failing page.
 
-    Parsing dominates the cost of this job, so moving the HTML once is
-    cheaper than leaving cores idle; a scan that already has enough splits is
-    left as it is.
+    Pages are parsed where they are read.  ``partitions`` deals them out anew
+    first, which pays off only for a few large files that Spark can't split.
     """
-    spark: SparkSession = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, "page_id")
-    return df
-
-
-def split_pages(pages: DataFrame) -> DataFrame:
-    """One row per card with raw field texts, plus one error row per failing page."""
     cols = ["page_id", "term_id", "search_term", "fetched_at", "html"]
     src = pages.select(*[F.col(c) if c in pages.columns else F.lit(None).cast("long").alias(c) for c in cols])
-    return _spread(src).mapInArrow(_split_pages, PARSED_SCHEMA)
+    if partitions:
+        src = src.repartition(partitions, "page_id")
+    return src.mapInArrow(_split_pages, PARSED_SCHEMA)
 
 
 def _strip(c: Column) -> Column:

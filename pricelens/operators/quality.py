@@ -43,7 +43,7 @@ def expand_copies(df: DataFrame, count_col: str, chunk: int = COPY_CHUNK) -> Dat
 
 
 def _blank(c: Column) -> Column:
-    return F.regexp_like(c, F.lit(r"^\s*$"))
+    return F.regexp_like(c, F.lit(r"(?U)\A\s*\z"))
 
 
 def _bad_number(c: str) -> Column:

@@ -8,9 +8,11 @@ returns a lazy DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricelens.operators import analytics, catalog, history, identity, listings, models, quality, reports, sketches, staging
-from pricelens.schemas import LISTING_SCHEMA, OBSERVATION_COLUMNS
+from pricelens.schemas import LISTING_SCHEMA, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 from pricelens.session import work_dir
 from pricelens.sources import csv, tables
 from pricelens.sources.tables import read_observations, read_table
@@ -166,7 +168,8 @@ def read_validated(spark: SparkSession, output_dir: str, outcome: str) -> DataFr
     """One table written by ``validate_observations_job``: clean rows have nine columns, quarantined ten."""
     import os
 
-    df = spark.read.parquet(os.path.join(output_dir, f"outcome={outcome}"))
+    schema = T.StructType([*OBSERVATION_SCHEMA.fields, T.StructField("reason", T.StringType()), T.StructField("outcome", T.StringType())])
+    df = spark.read.schema(schema).parquet(output_dir).where(F.col("outcome") == outcome)
     extra = [] if outcome == quality.CLEAN else ["reason"]
     return df.select(*OBSERVATION_COLUMNS, *extra)
 
@@ -374,7 +377,8 @@ def publish_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.load_audit(_obs(spark, tables_dir))
+    """Audit the table as it is stored, so that a wrong column list shows."""
+    return tables.load_audit(read_table(spark, tables_dir, "price_observations"))
 
 
 def preview_job(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:

@@ -156,8 +156,9 @@ class AppendTable:
         self.log.commit((entries[-1].version + 1) if entries else 0, batch_id, attempt, [])
         return True
 
-    def read(self) -> DataFrame:
-        attempts = [e.attempt for e in self.log.entries()]
+    def read(self, batch_id: str | None = None) -> DataFrame:
+        """All rows, or those of one batch."""
+        attempts = [e.attempt for e in self.log.entries() if batch_id in (None, e.batch_id)]
         if not attempts:
             return self.spark.createDataFrame([], self.schema)
         paths = [os.path.join(self.data, f"attempt={a}") for a in attempts]
@@ -245,10 +246,11 @@ class HistoryStore:
         return df.drop("attempt").withColumn("bucket", F.col("bucket").cast("int"))
 
     def apply(self, batch: DataFrame, batch_id: str, mode: str = "add") -> Applied:
-        """Merge one batch; a batch already committed is skipped."""
+        """Merge one batch; a batch already committed is skipped, and what it changed then is returned."""
         entries = self.log.entries()
-        if any(e.batch_id == batch_id for e in entries):
-            return Applied(batch_id, None, [], {}, True)
+        for done in (e for e in entries if e.batch_id == batch_id):
+            before = self._latest([e for e in entries if e.version < done.version])
+            return Applied(batch_id, done.attempt, done.buckets, {b: before[b] for b in done.buckets if b in before}, True)
         attempt = uuid.uuid4().hex
         if mode == "add":
             state = aggregate_state(with_observed_day(batch), DAILY_KEY)

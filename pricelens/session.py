@@ -48,6 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     root = sc.getConf().get(CHECKPOINT_KEY, None)
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="pricelens-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root

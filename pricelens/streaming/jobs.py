@@ -26,15 +26,22 @@ from pricelens.plans.store import AppendTable, HistoryStore
 from pricelens.schemas import DAILY_COLUMNS, DAILY_KEY, OBSERVATION_SCHEMA, PRICE_DROP
 from pricelens.sources.tables import conform_observations
 
-FILES_PER_TRIGGER = 1
-
 ALERT_COLUMNS = ["product_id", "product_name", "category", "price_date", "prev_price", "avg_price", "price_change"]
 
 
-def observation_stream(spark: SparkSession, folder: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
-    """The raw observations arriving as Parquet files in ``folder``."""
-    stream = spark.readStream.schema(OBSERVATION_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
-    return conform_observations(stream)
+def _files(spark: SparkSession, schema, folder: str, files_per_trigger: int | None) -> DataFrame:
+    stream = spark.readStream.schema(schema)
+    if files_per_trigger:
+        stream = stream.option("maxFilesPerTrigger", files_per_trigger)
+    return stream.parquet(folder)
+
+
+def observation_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The raw observations arriving as Parquet files in ``folder``.
+
+    A micro-batch takes all files that have arrived, or ``files_per_trigger``.
+    """
+    return conform_observations(_files(spark, OBSERVATION_SCHEMA, folder, files_per_trigger))
 
 
 def _run(df: DataFrame, checkpoint: str, handler, output_mode: str = "append") -> None:
@@ -48,25 +55,25 @@ def _run(df: DataFrame, checkpoint: str, handler, output_mode: str = "append") -
     query.awaitTermination()
 
 
-def stream_daily_prices(spark: SparkSession, source: str, root: str, buckets: int = 64) -> DataFrame:
+def stream_daily_prices(spark: SparkSession, source: str, root: str, buckets: int = 64, files_per_trigger: int | None = None) -> DataFrame:
     """Keep the daily roll-up current; late rows join their day whenever they arrive."""
     store = HistoryStore(spark, os.path.join(root, "daily"), buckets)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         store.apply(batch, f"epoch-{epoch}", mode="add")
 
-    _run(observation_stream(spark, source), os.path.join(root, "checkpoint"), handle)
+    _run(observation_stream(spark, source, files_per_trigger), os.path.join(root, "checkpoint"), handle)
     return store.read().select(*DAILY_COLUMNS)
 
 
-def stream_price_history(spark: SparkSession, source: str, root: str, buckets: int = 64) -> DataFrame:
+def stream_price_history(spark: SparkSession, source: str, root: str, buckets: int = 64, files_per_trigger: int | None = None) -> DataFrame:
     """Keep the price history current, correcting later rows when late rows arrive."""
     store = HistoryStore(spark, os.path.join(root, "history"), buckets)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         store.apply(batch, f"epoch-{epoch}", mode="add")
 
-    _run(observation_stream(spark, source), os.path.join(root, "checkpoint"), handle)
+    _run(observation_stream(spark, source, files_per_trigger), os.path.join(root, "checkpoint"), handle)
     return store.history()
 
 
@@ -102,7 +109,7 @@ ALERT_EVENT_SCHEMA = (
 )
 
 
-def stream_drop_alerts(spark: SparkSession, source: str, root: str, buckets: int = 64) -> DataFrame:
+def stream_drop_alerts(spark: SparkSession, source: str, root: str, buckets: int = 64, files_per_trigger: int | None = None) -> DataFrame:
     """Raise drop alerts as they become known and withdraw those late rows invalidate.
 
     Returns the standing alerts: each key's latest event, where it is a raise.
@@ -113,11 +120,11 @@ def stream_drop_alerts(spark: SparkSession, source: str, root: str, buckets: int
 
     def handle(batch: DataFrame, epoch: int) -> None:
         applied = store.apply(batch, f"epoch-{epoch}", mode="add")
-        if not applied.skipped:
-            changes = _alert_changes(store, applied).withColumn("version", F.lit(epoch).cast("long"))
-            events.append(changes, f"epoch-{epoch}")
+        # Also after a restart that finds the history merged already: the alerts may not have been stored.
+        changes = _alert_changes(store, applied).withColumn("version", F.lit(epoch).cast("long"))
+        events.append(changes, f"epoch-{epoch}")
 
-    _run(observation_stream(spark, source), os.path.join(root, "checkpoint"), handle)
+    _run(observation_stream(spark, source, files_per_trigger), os.path.join(root, "checkpoint"), handle)
     latest = events.read().groupBy(*DAILY_KEY).agg(F.max_by(F.struct("action", *ALERT_COLUMNS[4:]), "version").alias("e"))
     standing = latest.filter(F.col("e.action") == "raise")
     return standing.select(
@@ -130,7 +137,7 @@ def stream_drop_alerts(spark: SparkSession, source: str, root: str, buckets: int
 KPI_SCHEMA = "total_products long, price_drop_count long, avg_price_drop double, category_count long, version long"
 
 
-def stream_dashboard_kpis(spark: SparkSession, source: str, root: str, buckets: int = 64) -> DataFrame:
+def stream_dashboard_kpis(spark: SparkSession, source: str, root: str, buckets: int = 64, files_per_trigger: int | None = None) -> DataFrame:
     """Keep the four headline figures current; returns the figures after the last batch.
 
     The history store keeps mergeable figure parts for each bucket it
@@ -141,29 +148,32 @@ def stream_dashboard_kpis(spark: SparkSession, source: str, root: str, buckets:
     figures = AppendTable(spark, os.path.join(root, "kpis"), T.StructType.fromDDL(KPI_SCHEMA))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        applied = store.apply(batch, f"epoch-{epoch}", mode="add")
-        if not applied.skipped:
-            kpis = reports.dashboard_kpis_from_parts(store.read_summaries())
+        store.apply(batch, f"epoch-{epoch}", mode="add")
+        parts = store.read_summaries()
+        if parts is not None:
+            kpis = reports.dashboard_kpis_from_parts(parts)
             figures.append(kpis.withColumn("version", F.lit(epoch).cast("long")), f"epoch-{epoch}")
 
-    _run(observation_stream(spark, source), os.path.join(root, "checkpoint"), handle)
+    _run(observation_stream(spark, source, files_per_trigger), os.path.join(root, "checkpoint"), handle)
     last = figures.read().agg(F.max_by(F.struct("total_products", "price_drop_count", "avg_price_drop", "category_count"), "version").alias("k"))
     return last.select("k.*")
 
 
-def page_stream(spark: SparkSession, folder: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+def page_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
     schema = "page_id long, term_id long, search_term string, page_no int, url string, fetched_at timestamp_ntz, html string"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
+    return _files(spark, schema, folder, files_per_trigger)
 
 
-def stream_listing_extraction(spark: SparkSession, source: str, root: str, store_name: str = listings.DEFAULT_SOURCE) -> DataFrame:
-    """Extract listings from result pages as they are stored; errors are kept apart."""
+def stream_listing_extraction(
+    spark: SparkSession, source: str, root: str, store_name: str = listings.DEFAULT_SOURCE, files_per_trigger: int | None = None
+) -> DataFrame:
+    """Extract listings from result pages as they are stored; errors are kept apart in the table ``errors``."""
     parsed_table = AppendTable(spark, os.path.join(root, "parsed"), listings.PARSED_SCHEMA)
+    errors = AppendTable(spark, os.path.join(root, "errors"), T.StructType.fromDDL("page_id long, error string"))
 
     def handle(batch: DataFrame, epoch: int) -> None:
         parsed_table.append(listings.split_pages(batch), f"epoch-{epoch}")
+        errors.append(listings.errors_of(parsed_table.read(f"epoch-{epoch}")), f"epoch-{epoch}")
 
-    _run(page_stream(spark, source), os.path.join(root, "checkpoint"), handle)
-    parsed = parsed_table.read()
-    listings.errors_of(parsed).write.mode("errorifexists").parquet(os.path.join(root, "errors"))
-    return listings.stamp_listings(parsed, store_name)
+    _run(page_stream(spark, source, files_per_trigger), os.path.join(root, "checkpoint"), handle)
+    return listings.stamp_listings(parsed_table.read(), store_name)

@@ -92,14 +92,14 @@ def test_streams_match_batch_and_restart(spark, tmp_path):
     src = str(tmp_path / "arrivals")
     write_arrivals(spark, src, BATCHES[:2])
     root = str(tmp_path / "hist")
-    streams.stream_price_history(spark, src, root, buckets=4)
+    streams.stream_price_history(spark, src, root, buckets=4, files_per_trigger=1)
     write_arrivals(spark, src, BATCHES[2:])
-    got = streams.stream_price_history(spark, src, root, buckets=4)
+    got = streams.stream_price_history(spark, src, root, buckets=4, files_per_trigger=1)
     expected, allrows = full_history(spark)
     assert same(got, expected)
-    daily = streams.stream_daily_prices(spark, src, str(tmp_path / "daily"), buckets=4)
+    daily = streams.stream_daily_prices(spark, src, str(tmp_path / "daily"), buckets=4, files_per_trigger=1)
     assert same(daily, history.daily_prices(allrows))
-    kpis = streams.stream_dashboard_kpis(spark, src, str(tmp_path / "kpis"), buckets=4)
+    kpis = streams.stream_dashboard_kpis(spark, src, str(tmp_path / "kpis"), buckets=4, files_per_trigger=1)
     assert same(kpis, reports.dashboard_kpis(allrows, expected))
 
 
@@ -108,10 +108,10 @@ def test_drop_alert_is_withdrawn(spark, tmp_path):
     # A drop on day 2 is raised, then a late row on day 2 lifts the mean back to 10.
     write_arrivals(spark, src, [[row("A", 10.0, "2024-01-01 10:00:00"), row("A", 8.0, "2024-01-02 10:00:00")]])
     root = str(tmp_path / "alerts")
-    first = streams.stream_drop_alerts(spark, src, root, buckets=4)
+    first = streams.stream_drop_alerts(spark, src, root, buckets=4, files_per_trigger=1)
     assert [r.price_date.day for r in first.collect()] == [2]
     write_arrivals(spark, src, [[row("A", 12.0, "2024-01-02 11:00:00")]])
-    second = streams.stream_drop_alerts(spark, src, root, buckets=4)
+    second = streams.stream_drop_alerts(spark, src, root, buckets=4, files_per_trigger=1)
     assert second.count() == 0
     events = AppendTable(spark, os.path.join(root, "alerts"), None)
     assert events.log.next_version() == 2
@@ -130,7 +130,7 @@ def test_late_rows_are_kept_however_late(spark, tmp_path):
             [row("A", 6.0, "2024-01-07 12:00:00"), row("A", 6.0, "2024-01-07 12:00:00")],
         ],
     )
-    daily = streams.stream_daily_prices(spark, src, str(tmp_path / "daily"), buckets=4)
+    daily = streams.stream_daily_prices(spark, src, str(tmp_path / "daily"), buckets=4, files_per_trigger=1)
     days = {(r.price_date.month, r.price_date.day): r.avg_price for r in daily.collect()}
     assert days == {(1, 20): 10.0, (1, 7): 7.25, (1, 21): 8.0, (3, 30): 7.0}
     assert daily.filter(F.col("product_id") != "A").count() == 0
