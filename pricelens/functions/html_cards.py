@@ -39,83 +39,87 @@ FIELDS = (
 
 
 class _Capture:
-    __slots__ = ("field", "parts", "link_of")
+    """Text gathered for one field of one card while its element is open."""
 
-    def __init__(self, field, link_of=None):
+    __slots__ = ("card", "field", "parts")
+
+    def __init__(self, card, field):
+        self.card = card
         self.field = field
         self.parts = []
-        self.link_of = link_of
 
 
 class _Card:
-    def __init__(self, asin):
+    def __init__(self, asin, position):
         self.values = {"data_asin": asin}
+        self.position = position
         self.title_first = {}
         self.title_link = {}
         self.seen_link = False
 
 
 class CardParser(HTMLParser):
-    """Collects the cards of one page; ``cards`` holds one dict per card."""
+    """Collects the cards of one page; ``cards`` holds one dict per card.
+
+    A card inside another is a card of its own, and its fields also count as
+    content of the outer one.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.cards: list[dict] = []
-        self._stack: list[tuple[str, list[_Capture], bool]] = []
-        self._card: _Card | None = None
-        self._card_depth = -1
+        self._stack: list[tuple[str, list[_Capture], _Card | None]] = []
+        self._open: list[_Card] = []
 
     def _captures(self):
         for _, caps, _ in self._stack:
             yield from caps
 
+    def _wanted(self, card: _Card, tag: str, a: dict, classes: set[str]) -> list[_Capture]:
+        """Captures for the fields of ``card`` that this element starts."""
+        v = card.values
+        fields = []
+        if tag == "span":
+            if "a-price-whole" in classes:
+                fields.append("price_whole")
+            if "a-price-fraction" in classes or "a-price_fraction" in classes:
+                fields.append("price_fraction")
+            if "a-icon-alt" in classes:
+                fields.append("rating_text")
+            if "a-size-base" in classes and a.get("dir") == "auto":
+                fields.append("review_text")
+        fields = [f for f in fields if f not in v]
+        v.update(dict.fromkeys(fields))
+        for rank, (t, cls) in enumerate(TITLE_CANDIDATES):
+            if tag == t and cls in classes and rank not in card.title_first:
+                card.title_first[rank] = None
+                fields.append(("title", rank))
+        if tag == "a":
+            for cap in self._captures():
+                if cap.card is card and cap.field[0] == "title" and cap.field[1] not in card.title_link:
+                    card.title_link[cap.field[1]] = None
+                    fields.append(("title_link", cap.field[1]))
+            if "a-link-normal" in classes and not card.seen_link:
+                card.seen_link = True
+                v["link_label"] = a.get("aria-label")
+                v["link_text"] = None
+                fields.append("link_text")
+        return [_Capture(card, f) for f in fields]
+
     def handle_starttag(self, tag, attrs):
         a = {k: (v if v is not None else "") for k, v in attrs}
         classes = set(a.get("class", "").split())
-        caps: list[_Capture] = []
-        starts_card = False
-        if self._card is None:
-            if tag == "div" and a.get(CARD_ATTR[0]) == CARD_ATTR[1]:
-                self._card = _Card(a.get("data-asin"))
-                self._card_depth = len(self._stack)
-                starts_card = True
-        else:
-            card = self._card
-            v = card.values
-            if tag == "span":
-                if "a-price-whole" in classes and "price_whole" not in v:
-                    v["price_whole"] = None
-                    caps.append(_Capture("price_whole"))
-                if ("a-price-fraction" in classes or "a-price_fraction" in classes) and "price_fraction" not in v:
-                    v["price_fraction"] = None
-                    caps.append(_Capture("price_fraction"))
-                if "a-icon-alt" in classes and "rating_text" not in v:
-                    v["rating_text"] = None
-                    caps.append(_Capture("rating_text"))
-                if "a-size-base" in classes and a.get("dir") == "auto" and "review_text" not in v:
-                    v["review_text"] = None
-                    caps.append(_Capture("review_text"))
-            for rank, (t, cls) in enumerate(TITLE_CANDIDATES):
-                if tag == t and cls in classes and rank not in card.title_first:
-                    card.title_first[rank] = None
-                    caps.append(_Capture(("title", rank)))
-            if tag == "a":
-                for cap in self._captures():
-                    if isinstance(cap.field, tuple) and cap.field[0] == "title" and cap.link_of is None:
-                        rank = cap.field[1]
-                        if rank not in card.title_link:
-                            card.title_link[rank] = None
-                            caps.append(_Capture(("title_link", rank)))
-                if "a-link-normal" in classes and not card.seen_link:
-                    card.seen_link = True
-                    v["link_label"] = a.get("aria-label")
-                    v["link_text"] = None
-                    caps.append(_Capture("link_text"))
+        caps = [cap for card in self._open for cap in self._wanted(card, tag, a, classes)]
         if tag in VOID_ELEMENTS:
             for cap in caps:
                 self._store(cap)
             return
-        self._stack.append((tag, caps, starts_card))
+        started = None
+        if tag == "div" and a.get(CARD_ATTR[0]) == CARD_ATTR[1]:
+            started = _Card(a.get("data-asin"), len(self.cards))
+            self.cards.append({})
+            self._open.append(started)
+        self._stack.append((tag, caps, started))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -136,34 +140,27 @@ class CardParser(HTMLParser):
                 break
 
     def _store(self, cap: _Capture):
-        card = self._card
-        if card is None:
-            return
         text = "".join(cap.parts)
-        f = cap.field
-        if isinstance(f, tuple):
-            kind, rank = f
-            (card.title_first if kind == "title" else card.title_link)[rank] = text
+        if isinstance(cap.field, tuple):
+            kind, rank = cap.field
+            (cap.card.title_first if kind == "title" else cap.card.title_link)[rank] = text
         else:
-            card.values[f] = text
+            cap.card.values[cap.field] = text
 
     def _close_top(self):
-        tag, caps, starts_card = self._stack.pop()
+        _, caps, started = self._stack.pop()
         for cap in caps:
             self._store(cap)
-        if starts_card and self._card is not None:
-            self._finish_card()
+        if started is not None:
+            self._finish_card(self._open.pop())
 
-    def _finish_card(self):
-        card = self._card
+    def _finish_card(self, card: _Card):
         out = {f: card.values.get(f) for f in FIELDS}
         if card.title_first:
             rank = min(card.title_first)
             link = card.title_link.get(rank)
             out["title_text"] = link if rank in card.title_link else card.title_first[rank]
-        self.cards.append(out)
-        self._card = None
-        self._card_depth = -1
+        self.cards[card.position] = out
 
     def close(self):
         super().close()

@@ -192,6 +192,19 @@ def stamp_listings(parsed: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame
     )
 
 
+def listing_observations(stamped: DataFrame) -> DataFrame:
+    """Stamped listings as raw observations: the store's id is the product id.
+
+    Listings have no category or list price, so both are NULL.
+    """
+    time = F.col("scraped_at").cast("timestamp_ntz").cast("string")  # drops zeros at the end of the fraction
+    return stamped.select(
+        F.col("asin").alias("product_id"), F.col("title").alias("product_name"), F.lit(None).cast("string").alias("category"),
+        "price", F.lit(None).cast("double").alias("base_price"), "rating", F.col("review_count").cast("long").alias("review_count"),
+        F.concat(F.substring(time, 1, 19), F.lit("."), F.rpad(F.substring(time, 21, 6), 6, "0")).alias("scraped_at"), "source",
+    )
+
+
 def search_frontier(terms: DataFrame, base_url: str = DEFAULT_BASE_URL, default_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
     """One fetch address per term and result page 1 .. max_pages (NULL means the default)."""
     n = F.coalesce(F.col("max_pages"), F.lit(default_pages))

@@ -52,32 +52,24 @@ def category_count(obs: DataFrame) -> DataFrame:
     return obs.select("category").distinct().agg(F.count(F.lit(1)).alias("category_count"))
 
 
-def dashboard_kpis(obs: DataFrame, hist: DataFrame) -> DataFrame:
-    """The four headline figures in one row, from one aggregate over a tagged union."""
-    pairs = product_catalog(obs).select(F.lit("pair").alias("kind"), F.lit(None).cast("double").alias("change"))
-    cats = obs.select("category").distinct().select(F.lit("category").alias("kind"), F.lit(None).cast("double").alias("change"))
-    drops = price_drops(hist).select(F.lit("drop").alias("kind"), F.col("price_change").alias("change"))
-    kind = F.col("kind")
-    return (
-        pairs.unionByName(cats)
-        .unionByName(drops)
-        .agg(
-            F.count_if(kind == "pair").cast("long").alias("total_products"),
-            F.count_if(kind == "drop").cast("long").alias("price_drop_count"),
-            F.abs(F.avg(F.when(kind == "drop", F.col("change")))).alias("avg_price_drop"),
-            F.count_if(kind == "category").cast("long").alias("category_count"),
-        )
-    )
-
-
-def dashboard_kpis_from_history(hist: DataFrame) -> DataFrame:
-    """The headline figures from the history alone.
+def dashboard_kpis(hist: DataFrame) -> DataFrame:
+    """The four headline figures in one row, from one pass over the history.
 
     Every observation falls in exactly one history row with its name and
     category, so the distinct pairs and categories of the history equal those
     of the observations.
     """
-    return dashboard_kpis(hist.select("product_name", "category"), hist)
+    change = F.when(F.col("price_trend") == PRICE_DROP, F.col("price_change"))
+    pairs = hist.groupBy("product_name", "category").agg(F.count(change).alias("drops"), F.sum(change).alias("change_sum"))
+    categories = pairs.groupBy("category").agg(
+        F.count(F.lit(1)).alias("pairs"), F.sum("drops").alias("drops"), F.sum("change_sum").alias("change_sum")
+    )
+    return categories.agg(
+        F.coalesce(F.sum("pairs"), F.lit(0)).cast("long").alias("total_products"),
+        F.coalesce(F.sum("drops"), F.lit(0)).cast("long").alias("price_drop_count"),
+        F.abs(F.try_divide(F.sum("change_sum"), F.sum("drops"))).alias("avg_price_drop"),
+        F.count(F.lit(1)).alias("category_count"),
+    )
 
 
 def kpi_parts(hist: DataFrame) -> DataFrame:
@@ -367,7 +359,7 @@ def _snapshot_rows(df: DataFrame, section: str, metric_cols: list[str], position
     ).select(*SNAPSHOT_COLUMNS[:6], "m.metric", "m.value")
 
 
-def dashboard_snapshot(obs: DataFrame, hist: DataFrame) -> DataFrame:
+def dashboard_snapshot(hist: DataFrame) -> DataFrame:
     """One dashboard render as long rows: figures, default series, top drops, categories.
 
     All sections derive from the same ``hist`` frame, which the caller should
@@ -375,8 +367,8 @@ def dashboard_snapshot(obs: DataFrame, hist: DataFrame) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    kpis = _snapshot_rows(dashboard_kpis(obs, hist), "kpi", ["total_products", "price_drop_count", "avg_price_drop", "category_count"])
-    series = price_series(select_default_products(hist, obs))
+    kpis = _snapshot_rows(dashboard_kpis(hist), "kpi", ["total_products", "price_drop_count", "avg_price_drop", "category_count"])
+    series = price_series(select_default_products(hist, hist))
     series = _snapshot_rows(series, "series", ["avg_price"])
     top = top_price_drops(hist).withColumn(
         "rank",

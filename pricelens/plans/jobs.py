@@ -7,11 +7,14 @@ returns a lazy DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelens.operators import analytics, catalog, history, identity, listings, models, quality, reports, sketches, staging
+from pricelens.plans.store import AppendTable
 from pricelens.schemas import LISTING_SCHEMA, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 from pricelens.session import work_dir
 from pricelens.sources import csv, tables
@@ -110,8 +113,7 @@ def price_range_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dashboard_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    obs = _obs(spark, tables_dir)
-    return reports.dashboard_kpis(obs, history.price_history(obs))
+    return reports.dashboard_kpis(_hist(spark, tables_dir))
 
 
 def select_products_job(spark: SparkSession, tables_dir: str, names: list[str] | None = None) -> DataFrame:
@@ -166,8 +168,6 @@ def validate_observations_job(spark: SparkSession, tables_dir: str, output_dir:
 
 def read_validated(spark: SparkSession, output_dir: str, outcome: str) -> DataFrame:
     """One table written by ``validate_observations_job``: clean rows have nine columns, quarantined ten."""
-    import os
-
     schema = T.StructType([*OBSERVATION_SCHEMA.fields, T.StructField("reason", T.StringType()), T.StructField("outcome", T.StringType())])
     df = spark.read.schema(schema).parquet(output_dir).where(F.col("outcome") == outcome)
     extra = [] if outcome == quality.CLEAN else ["reason"]
@@ -333,7 +333,6 @@ def load_observations_csv_job(
     Earlier runs' folders are kept.  Returns the loaded lines with their file
     and line number.
     """
-    import os
     import time
     import uuid
 
@@ -360,8 +359,12 @@ def csv_sink_job(spark: SparkSession, tables_dir: str, output_dir: str | None =
 
 
 def replace_table_job(spark: SparkSession, tables_dir: str, table: str = "raw_products", location: str | None = None) -> DataFrame:
-    """Full refresh of the raw table from the observations; returns the stored count."""
-    loc = location or work_dir(spark, table)
+    """Full refresh of the raw table from the observations; returns the stored count.
+
+    The table lives in the warehouse folder unless ``location`` is given, so
+    that ``tables.register_table`` finds it in a later session.
+    """
+    loc = location or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), f"{table}_refreshes")
     return tables.replace_table(_obs(spark, tables_dir), table, loc)
 
 
@@ -442,8 +445,6 @@ def extract_listings_job(
     headed CSV folder under the listing schema and errors as their own folder.
     Returns the listings with the page and card they came from.
     """
-    import os
-
     out = output_dir or work_dir(spark, "listings")
     listings.split_pages(_pages(spark, tables_dir)).write.parquet(os.path.join(out, "parsed"))
     parsed = spark.read.parquet(os.path.join(out, "parsed"))
@@ -453,12 +454,29 @@ def extract_listings_job(
     return stamped
 
 
+def listing_observations_job(
+    spark: SparkSession, tables_dir: str, root: str | None = None, source: str = listings.DEFAULT_SOURCE
+) -> DataFrame:
+    """Add the listings of all result pages to the raw observations and rebuild the price history.
+
+    The raw table is stored in ``<root>/observations`` and the history over it
+    in ``<root>/history``.  Returns the rows that the listings added.
+    """
+    root = root or work_dir(spark, "listing-observations")
+    table = AppendTable(spark, os.path.join(root, "observations"), OBSERVATION_SCHEMA)
+    table.append(_obs(spark, tables_dir), "observations")
+    parsed = listings.split_pages(_pages(spark, tables_dir))
+    table.append(listings.listing_observations(listings.stamp_listings(parsed, source)), "listings")
+    history.price_history(table.read()).write.parquet(tables.new_refresh(os.path.join(root, "history")))
+    return table.read("listings")
+
+
 def dashboard_snapshot_job(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Everything one dashboard render shows, from one stored history snapshot."""
     loc = location or work_dir(spark, "dashboard-history")
     obs = _obs(spark, tables_dir)
     history.price_history(obs).write.parquet(loc)
-    return reports.dashboard_snapshot(obs, spark.read.parquet(loc))
+    return reports.dashboard_snapshot(spark.read.parquet(loc))
 
 
 def top_drops_report_job(spark: SparkSession, tables_dir: str, k: int = reports.DEFAULT_TOP_K) -> DataFrame:

@@ -5,6 +5,8 @@ only when a one-row entry naming the batch and its folder is committed to a
 small log.  A run stopped before the commit leaves an attempt folder that no
 reader looks at, and a rerun of a committed batch is skipped, so batches are
 neither lost nor applied twice and no file is ever overwritten or deleted.
+If two runs of one batch overlap and both commit, readers take the first entry
+only.  Different batches of a ``HistoryStore`` need one writer at a time.
 
 ``AppendTable`` appends raw rows.  ``HistoryStore`` keeps the daily price
 history with mergeable exact-mean parts, bucketed by a hash of the product
@@ -102,7 +104,10 @@ class CommitLog:
             start = int(newest[:VERSION_DIGITS]) + 1
         later = [n for n in _folders(self.spark, self.path) if int(n[:VERSION_DIGITS]) >= start]
         rows = base + self._read([os.path.join(self.path, n) for n in later])
-        return sorted(rows, key=lambda r: r.version)
+        first: dict[str, object] = {}
+        for row in sorted(rows, key=lambda r: (r.version, r.attempt)):
+            first.setdefault(row.batch_id, row)  # overlapping runs of a batch may each have committed it
+        return list(first.values())
 
     def committed(self, batch_id: str) -> bool:
         return any(e.batch_id == batch_id for e in self.entries())

@@ -64,6 +64,11 @@ def current_refresh(spark: SparkSession, location: str) -> str | None:
     return os.path.join(location, done[-1]) if done else None
 
 
+def new_refresh(location: str) -> str:
+    """A folder for the next refresh of what is stored at ``location``."""
+    return os.path.join(location, f"{REFRESH_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
 def path_exists(spark: SparkSession, location: str) -> bool:
     """True when the file or folder exists on the cluster file system."""
     jvm = spark.sparkContext._jvm
@@ -97,7 +102,7 @@ def replace_table(df: DataFrame, table: str, location: str) -> DataFrame:
     Returns a one-row frame with the stored row count, read back by name.
     """
     spark = df.sparkSession
-    folder = os.path.join(location, f"{REFRESH_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    folder = new_refresh(location)
     df.write.mode("errorifexists").parquet(folder)
     # A temporary view may shadow the stored table of the same name; drop the
     # catalogue entries until none is left (both kinds hold no data files).

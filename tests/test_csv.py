@@ -131,11 +131,13 @@ def test_csv_round_trip(spark, tmp_path, sf_dir):
     odd = spark.createDataFrame(ODD_ROWS, OBSERVATION_SCHEMA)
     obs = tables.read_observations(spark, sf_dir).unionByName(odd)
     out = str(tmp_path / "csv")
-    csv.csv_sink(obs, out)
+    csv.csv_sink(odd, out)
+    csv.csv_sink(obs, out)  # a later export takes the place of the earlier one
     back = csv.csv_scan(spark, out)
     assert back.count() == obs.count()
     assert back.exceptAll(obs).count() == 0 and obs.exceptAll(back).count() == 0
-    assert any(f.startswith("part-") for f in os.listdir(out))
+    exports = sorted(os.listdir(out))
+    assert len(exports) == 2 and any(f.startswith("part-") for f in os.listdir(os.path.join(out, exports[-1])))
 
 
 def test_replace_table_survives_new_session(spark, tmp_path, small_dir):

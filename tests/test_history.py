@@ -55,7 +55,7 @@ def test_edge_history(edge):
 
 def test_edge_reports(edge):
     hist = history.price_history(edge)
-    kpis = reports.dashboard_kpis(edge, hist).collect()[0]
+    kpis = reports.dashboard_kpis(hist).collect()[0]
     assert (kpis.total_products, kpis.price_drop_count, kpis.avg_price_drop, kpis.category_count) == (2, 2, 10.0, 2)
     stats = {r.category: r for r in reports.category_stats(hist).collect()}
     assert stats["Home"].avg_price == pytest.approx(455 / 6)
@@ -81,7 +81,7 @@ def test_empty_and_no_drops(spark):
     empty = spark.createDataFrame([], OBSERVATION_SCHEMA)
     hist = history.price_history(empty)
     assert hist.count() == 0
-    k = reports.dashboard_kpis(empty, hist).collect()[0]
+    k = reports.dashboard_kpis(hist).collect()[0]
     assert (k.total_products, k.price_drop_count, k.avg_price_drop, k.category_count) == (0, 0, None, 0)
     flat = spark.createDataFrame(
         [("A", "a", "c", 5.0, 5.0, 1.0, 1, "2024-01-0%d 00:00:00" % d, "s") for d in range(1, 4)], OBSERVATION_SCHEMA

@@ -100,7 +100,7 @@ def test_streams_match_batch_and_restart(spark, tmp_path):
     daily = streams.stream_daily_prices(spark, src, str(tmp_path / "daily"), buckets=4, files_per_trigger=1)
     assert same(daily, history.daily_prices(allrows))
     kpis = streams.stream_dashboard_kpis(spark, src, str(tmp_path / "kpis"), buckets=4, files_per_trigger=1)
-    assert same(kpis, reports.dashboard_kpis(allrows, expected))
+    assert same(kpis, reports.dashboard_kpis(expected))
 
 
 def test_drop_alert_is_withdrawn(spark, tmp_path):

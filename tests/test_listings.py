@@ -4,6 +4,8 @@ import os
 from pricelens.functions.html_cards import parse_cards
 from pricelens.operators import listings
 from pricelens.plans import jobs
+from pricelens.schemas import OBSERVATION_SCHEMA
+from pricelens.sources import tables
 from tests.oracle import check
 
 FETCHED = dt.datetime(2026, 5, 1, 10, 0, 0, 123456)
@@ -132,3 +134,29 @@ def test_extraction_on_tables(spark):
         assert cards.count() > 0
         dup = cards.groupBy("page_id", "card_pos").count().filter("count > 1").count()
         assert dup == 0
+
+
+def test_card_inside_a_card():
+    inner = card("IN", title_h2("Inner") + price("5", "00"))
+    cards = parse_cards(card("OUT", price("9", "50") + inner + rating("4.0 out of 5 stars")) + card("NEXT", title_h2("Next")))
+    assert [c["data_asin"] for c in cards] == ["OUT", "IN", "NEXT"]
+    assert [c["price_fraction"] for c in cards] == ["50", "00", None]
+    assert [(c["title_text"] or "").strip() for c in cards] == ["Inner", "Inner", "Next"]
+    assert [c["rating_text"] for c in cards] == ["4.0 out of 5 stars", None, None]
+
+
+def test_listings_feed_the_history(spark, tmp_path):
+    folder, root = str(tmp_path / "tables"), str(tmp_path / "out")
+    html = card("A1", title_h2("Lamp  One") + price("8", "00")) * 2
+    pages = spark.createDataFrame(
+        [(1, 1, "lamp", 1, "u", FETCHED, html), (2, 1, "lamp", 2, "u", FETCHED.replace(microsecond=120000), html), (3, 1, "lamp", 3, "u", FETCHED, None)],
+        "page_id long, term_id long, search_term string, page_no int, url string, fetched_at timestamp_ntz, html string",
+    )
+    pages.write.parquet(os.path.join(folder, "result_pages.parquet"))
+    before = [("A1", "Lamp", "Home", 10.0, 20.0, 4.0, 3, "2026-04-30 10:00:00", "store")]
+    spark.createDataFrame(before, OBSERVATION_SCHEMA).write.parquet(os.path.join(folder, "price_observations.parquet"))
+    got = sorted(tuple(r) for r in jobs.listing_observations_job(spark, folder, root, "shop").collect())
+    row = ("A1", "Lamp  One", None, 8.0, None, None, None)
+    assert got == [(*row, "2026-05-01 10:00:00.120000", "shop")] * 2 + [(*row, "2026-05-01 10:00:00.123456", "shop")] * 2
+    hist = spark.read.parquet(tables.current_refresh(spark, os.path.join(root, "history")))
+    assert [(r.price_date.day, r.avg_price, r.price_trend) for r in hist.orderBy("price_date").collect()] == [(30, 10.0, "NO_CHANGE"), (1, 8.0, "PRICE_DROP")]

@@ -5,9 +5,9 @@ import os
 import pytest
 
 from pricelens.plans import jobs
-from pricelens.plans.store import HistoryStore
+from pricelens.plans.store import AppendTable, HistoryStore
 from pricelens.schemas import OBSERVATION_SCHEMA
-from pricelens.sources import csv
+from pricelens.sources import csv, tables
 from pricelens.streaming import jobs as streams
 
 TIME = "2024-01-0{} 10:00:00"
@@ -59,3 +59,19 @@ def test_validation_of_clean_and_bad_tables(spark, tmp_path):
     assert quarantined("clean", [_row("A", 10.0, 1)]) == []
     assert quarantined("empty", []) == []
     assert quarantined("bad", [_row(" ", 10.0, 1), _row("B", 10.0, 1, TIME + "\n")]) == ["bad_time", "bad_value"]
+
+
+def test_overlapping_runs_of_a_batch_store_it_once(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), OBSERVATION_SCHEMA)
+    rows = _observations(spark, [_row("A", 10.0, 1), _row("B", 8.0, 2)])
+    entries, late = table.log.entries, AppendTable(spark, str(tmp_path), OBSERVATION_SCHEMA)
+    late.log.entries = lambda seen=entries(): seen  # has read the log before the other run commits
+    assert table.append(rows, "batch") and late.append(rows, "batch")
+    assert table.read().count() == 2 and not table.append(rows, "batch")
+
+
+def test_replaced_table_is_found_again_at_its_fixed_place(spark, small_dir, tmp_path):
+    place = str(tmp_path / "warehouse")
+    stored = jobs.replace_table_job(spark, small_dir, "fixed_place", place).first().row_count
+    spark.sql("DROP TABLE fixed_place")  # as in a session whose catalogue does not know the table
+    assert tables.register_table(spark, "fixed_place", place) and spark.table("fixed_place").count() == stored
