@@ -16,6 +16,7 @@ joins most copies, and the trees then look for links between groups.
 from __future__ import annotations
 
 import os
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -60,7 +61,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             points = np.minimum(np.bincount(group, minlength=len(nodes) * GROUPS), MOST).astype(np.int8)
             yield pa.record_batch({
                 "doc_id": batch.column(0).slice(own.row, len(nodes)), "n": np.diff(own.first).astype(np.int64), "node": nodes,
-                "point": pa.FixedSizeListArray.from_arrays(points, GROUPS).cast(pa.list_(pa.int8())),
+                "point": pa.array([zlib.compress(point, 1) for point in points.reshape(-1, GROUPS)], pa.binary()),
                 "shingle": nothing, "seen": nothing,
             })
         found, counts = np.unique(np.concatenate(seen) if seen else np.zeros(0, np.uint64), return_counts=True)
@@ -68,7 +69,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nothing = pa.nulls(len(found), pa.int64())
         yield pa.record_batch({
             "doc_id": pa.nulls(len(found), batch.column(0).type), "n": nothing, "node": nothing,
-            "point": pa.nulls(len(found), pa.list_(pa.int8())),
+            "point": pa.nulls(len(found), pa.binary()),
             "shingle": found.view(np.int64), "seen": counts.astype(np.int64),
         })
 
@@ -136,7 +137,8 @@ def _bounded(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
 
 
 def _leaves(points: pa.Array, sizes: pa.Array) -> tuple[np.ndarray, ...]:
-    counts, n = points.flatten().to_numpy().reshape(-1, GROUPS), sizes.to_numpy()
+    """Counts, excess over ``MOST`` and size of each set; points travel compressed, as most counts are small."""
+    counts, n = np.frombuffer(b"".join(map(zlib.decompress, points.to_pylist())), np.int8).reshape(-1, GROUPS), sizes.to_numpy()
     return counts, n - counts.sum(1, dtype=np.int64), n
 
 
@@ -247,7 +249,7 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     spark = docs.sparkSession
     paths = {name: work_dir(spark, name) for name in ("measured", "shared", "points")}
     kind = docs.select("doc_id").schema["doc_id"].dataType.simpleString()
-    docs.select("doc_id", "text").mapInArrow(_measure, f"doc_id {kind}, n long, node long, point array<tinyint>, shingle long, seen long").write.parquet(paths["measured"])
+    docs.select("doc_id", "text").mapInArrow(_measure, f"doc_id {kind}, n long, node long, point binary, shingle long, seen long").write.parquet(paths["measured"])
     measured = spark.read.parquet(paths["measured"])
     members = measured.where("shingle IS NULL").select("doc_id", "n", "node")
 
@@ -257,7 +259,8 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     postings = docs.select("text").mapInArrow(lambda rows: _prefixes(rows, frequent.value, percent), "shingle long, node long")
     bucket = Window.partitionBy("shingle")
     ends = postings.withColumns({"first": F.min("node").over(bucket), "last": F.max("node").over(bucket)})
-    ends.where("first != last").select("shingle", "node").write.parquet(paths["shared"])
+    # Several tasks may have found a set; its rows are together here, so no later step has to drop them.
+    ends.where("first != last").select("shingle", "node").distinct().write.parquet(paths["shared"])
     shared = spark.read.parquet(paths["shared"])
 
     points = measured.where("n > 0").select("node", "n", "point").join(shared.select("node").distinct(), "node").dropDuplicates(["node"])
@@ -271,7 +274,7 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         pairs = stars.select(F.least("centre.node", "node").alias("a"), F.greatest("centre.node", "node").alias("b")).distinct()
         found = _compare(docs, _bounded(pairs, points, percent), percent)
         links = found if links is None else links.union(found)
-        placed = shared.distinct().join(linked_groups(links), "node", "left").select("shingle", "node", F.coalesce("label", "node").alias("label"))
+        placed = shared.join(linked_groups(links), "node", "left").select("shingle", "node", F.coalesce("label", "node").alias("label"))
 
     # Shingles with the same documents need one tree; those within one group need none.
     alike = placed.groupBy("shingle").agg(
