@@ -258,9 +258,13 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     frequent = spark.sparkContext.broadcast(often[::-1].view(np.uint64).copy())
     postings = docs.select("text").mapInArrow(lambda rows: _prefixes(rows, frequent.value, percent), "shingle long, node long")
     bucket = Window.partitionBy("shingle")
-    ends = postings.withColumns({"first": F.min("node").over(bucket), "last": F.max("node").over(bucket)})
-    # Several tasks may have found a set; its rows are together here, so no later step has to drop them.
-    ends.where("first != last").select("shingle", "node").distinct().write.parquet(paths["shared"])
+    ends = postings.withColumns({
+        "first": F.min("node").over(bucket), "last": F.max("node").over(bucket), "all": F.bit_xor("node").over(bucket)
+    })
+    # One shingle stands for all that have the same documents and the same order of centres.
+    same = F.xxhash64("first", "last", "all")
+    one = same - F.pmod(same, F.lit(ORDERS)) + F.pmod("shingle", F.lit(ORDERS))
+    ends.where("first != last").select(one.alias("shingle"), "node").distinct().write.parquet(paths["shared"])
     shared = spark.read.parquet(paths["shared"])
 
     points = measured.where("n > 0").select("node", "n", "point").join(shared.select("node").distinct(), "node").dropDuplicates(["node"])
