@@ -1,10 +1,11 @@
 """Delete passages that an earlier document holds already, line by line.
 
-Every line points to the earliest document that holds it, so a line that
-thousands of documents share makes one pair a document, not a pair for every
-two.  The rare lines of a repeated passage thereby lead to the first document
-that holds all of it.  Each pair is aligned with patience diff, and aligned
-blocks of enough words are deleted from the later document.
+A common line says little, so lines are hashed in runs: from each line on, as
+many as make a passage long enough to delete.  Every such run points to the
+earliest document that holds it, so a passage that thousands of documents share
+makes one pair a document, not a pair for every two, and no repeated passage is
+missed because its lines stood apart before.  Each pair is aligned with patience
+diff, and aligned blocks of enough words are deleted from the later document.
 """
 
 from __future__ import annotations
@@ -14,11 +15,12 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from pricelens.session import work_dir
 
@@ -26,6 +28,22 @@ from pricelens.session import work_dir
 LEAST_WORDS = 50
 
 
+def _runs(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """A hash of the shortest run of enough words that begins at each line."""
+    for batch in batches:
+        owners, runs = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        for i in range(batch.num_rows):
+            lines, words = (batch.column(c)[i].values.to_numpy() for c in ("lines", "words"))
+            counted = np.concatenate([[0], np.cumsum(words)])
+            summed = np.concatenate([np.zeros(1, np.uint64), np.cumsum(lines.view(np.uint64))])
+            end = np.searchsorted(counted, counted[:-1] + least)
+            start = np.flatnonzero((words > 0) & (end < len(counted)))
+            owners.append(np.full(len(start), i))
+            runs.append(summed[end[start]] - summed[start])
+        held = batch.select(["node", "place"]).take(pa.array(np.concatenate(owners)))
+        yield pa.RecordBatch.from_arrays([*held.columns, pa.array(np.concatenate(runs).view(np.int64))], ["node", "place", "run"])
+
+
 def _anchors(a: list, b: list) -> list[tuple[int, int]]:
     """Lines that occur once in each list, in the longest run that has the same order in both."""
     once_a, once_b = Counter(a), Counter(b)
@@ -105,10 +123,13 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
         F.transform(lines, lambda x: F.regexp_count(x, F.lit(r"\S+"))).alias("words"),
     ).write.parquet(path)
     stored = spark.read.parquet(path)
-    held = stored.select("node", "place", F.explode(F.arrays_zip("lines", "words")).alias("l")).where("l.words > 0")
-    held = held.select("node", "place", F.col("l.lines").alias("line"))
-    first = held.groupBy("line").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first != last")
-    pairs = held.join(first.select("line", F.col("first.node").alias("earlier")), "line").where("node != earlier").select("node", "earlier").distinct()
+    held_schema = StructType([stored.schema["node"], stored.schema["place"], StructField("run", LongType())])
+    held = stored.mapInArrow(lambda rows: _runs(rows, least_words), held_schema)
+    first = held.groupBy("run").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first != last")
+    # Stored, so that Spark can split a run that very many documents hold when it joins them.
+    first_path = work_dir(spark, "first-holders")
+    first.select("run", F.col("first.node").alias("earlier")).write.parquet(first_path)
+    pairs = held.select("run", "node").join(spark.read.parquet(first_path), "run").where("node != earlier").select("node", "earlier").distinct()
 
     once = stored.dropDuplicates(["node"])
     both = pairs.join(once.select("node", "lines", "words"), "node").join(

@@ -17,3 +17,11 @@ def test_passages_go_from_later_documents_only(spark):
     got = sorted(((r.doc_id or 99, r.text, r.n_dropped) for r in drop_repeated_passages(docs).collect()), key=lambda r: r[0])
     assert got == [(1, rows[0][1], 0), (2, "other", 10), (3, rows[2][1], 0), (4, "", 10), (4, "", 10), (5, None, 0), (6, "", 0), (99, "last", 10)]
     assert drop_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_passages_are_found_though_each_line_stood_elsewhere_before(spark):
+    lines = [f"line {i} of a made-up passage" for i in range(10)]
+    rows = [(i, f"{line}\nalone in {i}") for i, line in enumerate(lines)]
+    rows += [(20, "\n".join(lines)), (21, "\n".join(["before", *lines, "after"]))]
+    got = {r.doc_id: (r.text, r.n_dropped) for r in drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {**{i: (text, 0) for i, text in rows[:-1]}, 21: ("before\nafter", 10)}
