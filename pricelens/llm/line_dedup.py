@@ -121,7 +121,8 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
         "node", F.struct(F.col("doc_id").isNull(), "doc_id", "node").alias("place"),
         F.transform(lines, lambda x: F.xxhash64(x)).alias("lines"),
         F.transform(lines, lambda x: F.regexp_count(x, F.lit(r"\S+"))).alias("words"),
-    ).write.parquet(path)
+    ).dropDuplicates(["node"]).write.parquet(path)
+    # Equal rows are stored once, so that the joins below need no grouping and Spark can split them.
     stored = spark.read.parquet(path)
     held_schema = StructType([stored.schema["node"], stored.schema["place"], StructField("run", LongType())])
     held = stored.mapInArrow(lambda rows: _runs(rows, least_words), held_schema)
@@ -131,9 +132,8 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
     first.select("run", F.col("first.node").alias("earlier")).write.parquet(first_path)
     pairs = held.select("run", "node").join(spark.read.parquet(first_path), "run").where("node != earlier").select("node", "earlier").distinct()
 
-    once = stored.dropDuplicates(["node"])
-    both = pairs.join(once.select("node", "lines", "words"), "node").join(
-        once.select(F.col("node").alias("earlier"), F.col("lines").alias("earlier_lines")), "earlier"
+    both = pairs.join(stored.select("node", "lines", "words"), "node").join(
+        stored.select(F.col("node").alias("earlier"), F.col("lines").alias("earlier_lines")), "earlier"
     )
     found = both.select("node", "lines", "words", "earlier_lines").mapInArrow(lambda rows: _repeated(rows, least_words), "node long, line array<int>")
     dropped = found.select("node", F.explode("line").alias("line")).groupBy("node").agg(F.collect_set("line").alias("dropped"))
