@@ -1,4 +1,4 @@
-"""Delete passages that an earlier document holds already, line by line.
+"""Delete passages that an earlier document holds already, by lines and by words.
 
 A common line says little, so lines are hashed in runs: from each line on, as
 many as make a passage long enough to delete.  Every such run points to the
@@ -6,11 +6,19 @@ earliest document that holds it, so a passage that thousands of documents share
 makes one pair a document, not a pair for every two, and no repeated passage is
 missed because its lines stood apart before.  Each pair is aligned with patience
 diff, and aligned blocks of enough words are deleted from the later document.
+
+A passage may also begin or end inside a line, stand several times in a document
+or in another order than before.  So every run of enough words is looked up as
+well, wherever it stands, and the words of those that an earlier document holds
+are deleted.  A run is marked by the smallest hash of its halves; neighbouring
+runs mostly have the same mark, and only runs whose mark stands in several
+documents are compared.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
@@ -20,12 +28,15 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
+from pricelens.llm.filters import passes, send_filter
+from pricelens.llm.words import NOT_SPACE, rolled, split_words
 from pricelens.session import work_dir
 
 #: Words that an aligned block needs to be deleted.
 LEAST_WORDS = 50
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def _runs(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
@@ -95,15 +106,87 @@ def _repeated(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Reco
             yield pa.record_batch({"node": pa.array([node], pa.int64()), "line": pa.array([lines], pa.list_(pa.int32()))})
 
 
-@F.pandas_udf(StringType())
-def _without(texts: pd.Series, dropped: pd.Series) -> pd.Series:
-    def rest(text, lines):
-        if lines is None:
-            return text
-        gone = set(lines)
-        return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
+def _word_runs(texts: pa.Array, least: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Row, first word, hash and mark of every run of ``least`` words, many texts at a time."""
+    half = (least + 1) // 2
+    for words in split_words(texts, NOT_SPACE, cased=True):
+        runs, marks, width = rolled(words.hashes, least), rolled(words.hashes, half), 1
+        while width < least - half + 1:  # the smallest of ever more neighbours
+            step = min(width, least - half + 1 - width)
+            marks, width = np.minimum(marks[:-step], marks[step:]), width + step
+        n = np.maximum(np.diff(words.first) - least + 1, 0)
+        owner = np.repeat(np.arange(len(n)), n)
+        start = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
+        at = words.first[owner] + start
+        yield owner + words.row, start, runs[at].view(np.int64), marks[at].view(np.int64)
+
+
+def _marks(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """The marks of each text; neighbouring runs with the same mark give one row."""
+    for batch in batches:
+        for row, _, _, mark in _word_runs(batch.column(1), least):
+            new = np.ones(len(row), bool)
+            new[1:] = (row[1:] != row[:-1]) | (mark[1:] != mark[:-1])
+            yield pa.record_batch({"node": batch.column(0).take(pa.array(row[new])), "mark": mark[new]})
+
+
+def _marked_runs(batches: Iterator[pa.RecordBatch], wanted: np.ndarray, least: int) -> Iterator[pa.RecordBatch]:
+    """The runs of words whose marks the filter lets through."""
+    for batch in batches:
+        for row, start, run, mark in _word_runs(batch.column(2), least):
+            keep = passes(wanted, mark)
+            held = batch.select(["node", "place"]).take(pa.array(row[keep]))
+            yield pa.RecordBatch.from_arrays([*held.columns, pa.array(run[keep]), pa.array(start[keep].astype(np.int32))], ["node", "place", "run", "start"])
+
+
+def _repeated_words(texts: DataFrame, least: int) -> DataFrame:
+    """``node, starts``: the first words of all runs that an earlier document holds; ``texts`` has ``node, place, text``."""
+    spark = texts.sparkSession
+    marks = texts.select("node", "text").mapInArrow(lambda rows: _marks(rows, least), "node long, mark long")
+    several = marks.groupBy("mark").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    sent = send_filter(several.select("mark"))
+    schema = StructType([*texts.select("node", "place").schema, StructField("run", LongType())]).add("start", "integer")
+    paths = {name: work_dir(spark, name) for name in ("word-runs", "first-word-runs")}
+    texts.select("node", "place", "text").mapInArrow(lambda rows: _marked_runs(rows, sent.value, least), schema).write.parquet(paths["word-runs"])
+    runs = spark.read.parquet(paths["word-runs"])
+    # Both sides are stored, so that Spark can split a run that very many documents hold when it joins them.
+    _first_holders(runs).write.parquet(paths["first-word-runs"])
+    found = runs.select("run", "node", "start").join(spark.read.parquet(paths["first-word-runs"]), "run").where("node != earlier")
+    return found.groupBy("node").agg(F.collect_set("start").alias("starts"))
+
+
+def _first_holders(held: DataFrame) -> DataFrame:
+    """``run, earlier``: the earliest document of each run that several documents hold."""
+    first = held.groupBy("run").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first != last")
+    return first.select("run", F.col("first.node").alias("earlier"))
 
-    return pd.Series([rest(t, d) for t, d in zip(texts, dropped)], dtype=object)
+
+def without_passages(text: str, lines: set[int], starts: list[int], least: int) -> tuple[str, int]:
+    """The text without these lines and the runs of ``least`` words from these words on, and how many lines that changed.
+
+    A line goes as a whole if nothing is left of it, or if it is blank and
+    stands between deleted words.
+    """
+    gone = {at for start in starts for at in range(start, start + least)}
+    kept, changed, at = [], 0, 0
+    for i, line in enumerate(text.split("\n")):
+        words = [m.span() for m in WORD.finditer(line)]
+        left = [j for j in range(len(words)) if at + j not in gone]
+        between = not words and at in gone and at - 1 in gone
+        at += len(words)
+        if i in lines or between or (words and not left):
+            changed += 1
+        elif len(left) == len(words):
+            kept.append(line)
+        else:
+            changed += 1
+            # Each word that stays keeps the space behind it, the last one only if the line's last word stays too.
+            ends = [start for start, _ in words[1:]] + [len(line)]
+            rest = "".join(line[words[j][0] : ends[j]] for j in left[:-1])
+            last = left[-1]
+            rest += line[words[last][0] : ends[last] if last == len(words) - 1 else words[last][1]]
+            kept.append(line[: words[0][0]] + rest)
+    return "\n".join(kept), changed
 
 
 def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -111,14 +194,16 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
 
     Earlier means a smaller id; documents without an id come last.  Rows of
     equal id and text count as one document and stay alike.  Null and empty
-    texts stay as they are.
+    texts stay as they are.  ``n_dropped`` counts the lines that were deleted,
+    in whole or in part.
     """
     spark = docs.sparkSession
     path = work_dir(spark, "lines")
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("node"))
+    placed = keyed.where("text != ''").select("node", F.struct(F.col("doc_id").isNull(), "doc_id", "node").alias("place"), "text")
     lines = F.split("text", "\n", -1)
-    keyed.where("text != ''").select(
-        "node", F.struct(F.col("doc_id").isNull(), "doc_id", "node").alias("place"),
+    placed.select(
+        "node", "place",
         F.transform(lines, lambda x: F.xxhash64(x)).alias("lines"),
         F.transform(lines, lambda x: F.regexp_count(x, F.lit(r"\S+"))).alias("words"),
     ).dropDuplicates(["node"]).write.parquet(path)
@@ -126,10 +211,9 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
     stored = spark.read.parquet(path)
     held_schema = StructType([stored.schema["node"], stored.schema["place"], StructField("run", LongType())])
     held = stored.mapInArrow(lambda rows: _runs(rows, least_words), held_schema)
-    first = held.groupBy("run").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first != last")
     # Stored, so that Spark can split a run that very many documents hold when it joins them.
     first_path = work_dir(spark, "first-holders")
-    first.select("run", F.col("first.node").alias("earlier")).write.parquet(first_path)
+    _first_holders(held).write.parquet(first_path)
     pairs = held.select("run", "node").join(spark.read.parquet(first_path), "run").where("node != earlier").select("node", "earlier").distinct()
 
     both = pairs.join(stored.select("node", "lines", "words"), "node").join(
@@ -137,9 +221,17 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
     )
     found = both.select("node", "lines", "words", "earlier_lines").mapInArrow(lambda rows: _repeated(rows, least_words), "node long, line array<int>")
     dropped = found.select("node", F.explode("line").alias("line")).groupBy("node").agg(F.collect_set("line").alias("dropped"))
-    return keyed.join(dropped, "node", "left").select(
-        "doc_id", _without("text", "dropped").alias("text"), F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long").alias("n_dropped")
-    )
+    deleted = dropped.join(_repeated_words(placed, least_words), "node", "full")
+
+    @F.pandas_udf("text string, n_dropped long")
+    def rest(texts: pd.Series, lines: pd.Series, starts: pd.Series) -> pd.DataFrame:
+        rows = [
+            (text, 0) if own is None and runs is None else without_passages(text, set(() if own is None else own), () if runs is None else runs.tolist(), least_words)
+            for text, own, runs in zip(texts, lines, starts)
+        ]
+        return pd.DataFrame(rows, columns=["text", "n_dropped"])
+
+    return keyed.join(deleted, "node", "left").select("doc_id", rest("text", "dropped", "starts").alias("rest")).select("doc_id", "rest.*")
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Split texts into words and hash them, a whole Arrow column at a time.
 
-A word is hashed from its UTF-8 bytes with A-Z lowered, so equal words have
-equal 64-bit hashes in every task and no Python string is made per word.
+A word is hashed from its UTF-8 bytes, with A-Z lowered unless case counts, so
+equal words have equal 64-bit hashes in every task and no Python string is made
+per word.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ ALPHANUMERIC = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 NOT_SPACE = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
 
 _VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
-_VALUES[65:91] = _VALUES[97:123]
+_LOWERED = _VALUES.copy()
+_LOWERED[65:91] = _LOWERED[97:123]
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
@@ -60,12 +62,15 @@ class Words(NamedTuple):
 
 
 def split_words(
-    column: pa.Array, word_bytes: np.ndarray, stems: Sequence[int] = (), chunk_bytes: int = 1 << 20, chunk_texts: int = 1 << 15
+    column: pa.Array, word_bytes: np.ndarray, stems: Sequence[int] = (), chunk_bytes: int = 1 << 20, chunk_texts: int = 1 << 15,
+    cased: bool = False,
 ) -> Iterator[Words]:
     """The words of a column's texts, about ``chunk_bytes`` of text at a time; NULL has none.
 
-    ``stems`` lists lengths in bytes of word beginnings to hash as well.
+    ``stems`` lists lengths in bytes of word beginnings to hash as well.  Words
+    that differ only in the case of A-Z are different if ``cased``.
     """
+    values = _VALUES if cased else _LOWERED
     column = pc.fill_null(column.cast(pa.large_string()), "")
     if not len(column):
         return
@@ -86,7 +91,7 @@ def split_words(
         closes[border - 1] = inside[1:-1][border - 1]
         start, end = np.flatnonzero(begins), np.flatnonzero(closes) + 1
         total = np.zeros(len(text) + 1, np.uint64)
-        np.cumsum(_VALUES[text] * _power_table(_FACTOR, len(text))[: len(text)], out=total[1:])
+        np.cumsum(values[text] * _power_table(_FACTOR, len(text))[: len(text)], out=total[1:])
         undo = _power_table(_INVERSE, len(text) + 1)[start]
         begun = [
             np.where(end - start > n, mixed((total[np.minimum(start + n, end)] - total[start]) * undo + np.uint64(n)), np.uint64(0)) for n in stems
@@ -95,6 +100,14 @@ def split_words(
         row = stop
 
 
+def rolled(hashes: np.ndarray, k: int) -> np.ndarray:
+    """A hash of the ``k`` words from each place on, as far as there are so many."""
+    n = max(0, len(hashes) - k + 1)
+    total = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * _power_table(_FACTOR, len(hashes))[: len(hashes)], out=total[1:])
+    return mixed((total[k : k + n] - total[:n]) * _power_table(_INVERSE, n)[:n])
+
+
 def shingles(words: Words, k: int) -> Words:
     """Hashes of all runs of ``k`` words; a shorter text is one run of all its words."""
     counts = np.diff(words.first)

@@ -25,3 +25,16 @@ def test_passages_are_found_though_each_line_stood_elsewhere_before(spark):
     rows += [(20, "\n".join(lines)), (21, "\n".join(["before", *lines, "after"]))]
     got = {r.doc_id: (r.text, r.n_dropped) for r in drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {**{i: (text, 0) for i, text in rows[:-1]}, 21: ("before\nafter", 10)}
+
+
+def _cleaned(spark, *texts):
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    return [(r.text, r.n_dropped) for r in drop_repeated_passages(docs).orderBy("doc_id").collect()]
+
+
+def test_passages_inside_lines_are_deleted_word_by_word(spark):
+    passage = " ".join(f"word{i}" for i in range(50))
+    broken = passage.replace("word20 ", "word20\n\n")
+    assert _cleaned(
+        spark, f"One long line with {passage} inside.", f"  begins {passage}  and ends", f"closes by {broken}", passage[:-1], passage.upper()
+    ) == [(f"One long line with {passage} inside.", 0), ("  begins and ends", 1), ("closes by", 3), (passage[:-1], 0), (passage.upper(), 0)]
