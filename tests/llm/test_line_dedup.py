@@ -38,3 +38,9 @@ def test_passages_inside_lines_are_deleted_word_by_word(spark):
     assert _cleaned(
         spark, f"One long line with {passage} inside.", f"  begins {passage}  and ends", f"closes by {broken}", passage[:-1], passage.upper()
     ) == [(f"One long line with {passage} inside.", 0), ("  begins and ends", 1), ("closes by", 3), (passage[:-1], 0), (passage.upper(), 0)]
+
+
+def test_passages_that_repeat_or_change_order_are_deleted_wherever_they_stand(spark):
+    first, second = ("\n".join(f"{name} line {i} of a made-up passage" for i in range(8)) for name in ("first", "second"))
+    texts = [f"w\n{first}\n{second}\nv", f"x\n{first}\ny\n{first}\nz", f"{second}\nbetween\n{first}"]
+    assert _cleaned(spark, *texts) == [(texts[0], 0), ("x\ny\nz", 16), ("between", 16)]
