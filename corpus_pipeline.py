@@ -2,8 +2,8 @@
 
 Each stage takes the documents that the one before it kept, and its result is
 stored before the next begins, so a failed stage can be run again on its own.
-Documents without an id are kept by every filter; rows that share an id stay
-or go together.
+Near copies and benchmark passages are dropped row by row, so documents without
+an id and rows that share one are filtered like all others.
 """
 
 from __future__ import annotations
@@ -21,11 +21,20 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Drop the documents with these ids, which are stored first so that Spark knows their size."""
-    path = work_dir(docs.sparkSession, "dropped")
-    ids.select("doc_id").write.parquet(path)
-    return docs.join(docs.sparkSession.read.parquet(path), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Add a ``key`` of each row's own, in order of ids with missing ones last; stored, as row numbers change when computed again."""
+    path = work_dir(docs.sparkSession, "numbered")
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    docs.withColumn("key", key).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def _without(numbered: DataFrame, found: DataFrame) -> DataFrame:
+    """Drop the rows whose keys were found, which are stored first so that Spark knows their size."""
+    path = work_dir(numbered.sparkSession, "dropped")
+    found.select("doc_id.row").write.parquet(path)
+    dropped = numbered.sparkSession.read.parquet(path)
+    return numbered.join(dropped, numbered["key.row"] == dropped["row"], "left_anti").drop("key")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,12 +45,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    return _without(docs, jaccard_join.similar_groups(docs).where("doc_id != component_id"))
+    numbered = _numbered(docs)
+    groups = jaccard_join.similar_groups(numbered.select(F.col("key").alias("doc_id"), "text"))
+    return _without(numbered, groups.where("doc_id != component_id"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words, or all words, of a benchmark item."""
-    return _without(docs, decontamination.find_passages(docs, _table(spark, tables_dir, "benchmark")).where("n_hit > 0"))
+    numbered = _numbered(docs)
+    found = decontamination.find_passages(numbered.select(F.col("key").alias("doc_id"), "text"), _table(spark, tables_dir, "benchmark"))
+    return _without(numbered, found.where("n_hit > 0"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import corpus_pipeline
 
 
@@ -13,3 +15,14 @@ def test_stages_take_effect(spark, small_dir, tmp_path):
     assert len(ids[2]) < len(ids[1]) and len(ids[3]) < len(ids[2])  # near copies and benchmark passages are gone
     assert all(k.columns == docs.columns for k in kept[:-1]) and kept[-1].columns == [*docs.columns, "shard"]
     assert kept[-1].count() == kept[-2].count()
+
+
+def test_rows_without_an_own_id_are_filtered_too(spark, tmp_path):
+    copied, leaked, clean = (" ".join(f"{name}{i}" for i in range(30)) for name in ("copied", "leaked", "clean"))
+    spark.createDataFrame([("q", leaked)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, copied), (7, copied), (7, copied), (3, leaked), (3, clean), (None, leaked + " more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path))
+    assert Counter(map(tuple, kept.collect())) == Counter([(7, copied), (3, leaked), (3, clean)])
+    kept = corpus_pipeline.drop_benchmark_passages(spark, docs, str(tmp_path))
+    assert Counter(map(tuple, kept.collect())) == Counter([(None, copied), (7, copied), (7, copied), (3, clean)])
