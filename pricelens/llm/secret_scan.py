@@ -3,8 +3,9 @@
 Assignments, access identifiers and long hexadecimal runs are reported on their
 own.  A short identifier, a bare key-like word or an endpoint says little
 alone, so it is reported only if the parts that complete a credential stand
-within ``scope`` characters of it.  That interval join is a range frame over
-the parts of a document in order of position, so no two parts are paired up.
+within ``scope`` characters of it, from the end of one to the start of the other.
+That interval join is a running maximum of ends and minimum of starts over the
+parts of a document in order of position, so no two parts are paired up.
 """
 
 from __future__ import annotations
@@ -83,10 +84,16 @@ def _listed(spans: Column) -> Column:
 def _linked(found: DataFrame, scope: int) -> DataFrame:
     """The weak parts of each row that the parts around them complete."""
     parts = found.where(F.exists("parts", lambda m: m["order"].isin([i for i, p in enumerate(PARTS) if p.weak]))).select("row", F.explode("parts").alias("m"))
-    around = Window.partitionBy("row").orderBy("m.start").rangeBetween(-scope, scope)
+    before, after = (Window.partitionBy("row").orderBy(order) for order in (F.asc("m.start"), F.desc("m.start")))
     complete = F.lit(False)
-    of_role = {role: F.col("m.order").isin([i for i, p in enumerate(PARTS) if p.role == role]) for role in COMPLEMENTS}
-    near = parts.select("row", "m", *(F.max(of_role[role]).over(around).alias(role) for role in COMPLEMENTS))
+
+    def near_role(role: str) -> Column:
+        """Whether the gap to a part of this role, from the end of one to the start of the other, is within the scope."""
+        own = F.col("m.order").isin([i for i, p in enumerate(PARTS) if p.role == role])
+        last_stop, next_start = F.max(F.when(own, F.col("m.stop"))).over(before), F.min(F.when(own, F.col("m.start"))).over(after)
+        return F.coalesce(last_stop >= F.col("m.start") - scope, F.lit(False)) | F.coalesce(next_start <= F.col("m.stop") + scope, F.lit(False))
+
+    near = parts.select("row", "m", *(near_role(role).alias(role) for role in COMPLEMENTS))
     for i, part in enumerate(PARTS):
         if part.weak:
             needed = [F.col(role) for role in COMPLEMENTS[part.role]]
