@@ -4,12 +4,14 @@ Every pair of consecutive words is hashed and joined to the places where
 license templates have the same pair.  A match votes for the diagonal on which
 the text's place less the template's place is constant.  Votes of neighbouring
 diagonals are merged, so a word more or less does no harm, and a notice counts
-where enough of its template has been seen.
+where enough of its template has been seen and the words that tell licenses apart,
+such as version numbers, are those of the template.
 """
 
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,22 +36,28 @@ NOTICES = {
     "this work is licensed under a creative commons attribution 4 0 international license": "cc-by-4.0",
 }
 
+#: Words that tell similar licenses apart: versions ("v3" is 3, and ".0" says nothing) and restrictions.
+TELLING = r"^(v?[0-9]*[1-9][0-9]*|nc|sa|nd|non|noncommercial|commercial|sharealike|alike|noderivatives|noderivs|derivatives|derivs)$"
+
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def _template_places(spark: SparkSession) -> DataFrame:
     """``gram, template, offset`` of every pair of words of the templates: a few hundred rows, whatever the documents."""
+    telling = re.compile(TELLING)
     rows = [(i, label, text.split(), text in PHRASES) for i, (text, label) in enumerate({**PHRASES, **NOTICES}.items())]
-    pairs = [(i, label, len(w) - 1, exact, at, *w[at : at + 2]) for i, label, w, exact in rows for at in range(len(w) - 1)]
-    schema = "template int, label string, length int, exact boolean, offset int, one string, two string"
+    pairs = [(i, label, len(w) - 1, exact, [x for x in w if telling.match(x)], at, *w[at : at + 2]) for i, label, w, exact in rows for at in range(len(w) - 1)]
+    schema = "template int, label string, length int, exact boolean, telling array<string>, offset int, one string, two string"
     return spark.createDataFrame(pairs, schema).withColumn("gram", F.xxhash64("one", "two")).drop("one", "two")
 
 
 def scan_licenses(docs: DataFrame, share: float = 0.7, slack: int = 2) -> DataFrame:
-    """``doc_id, n_words, places`` (starts of phrases found word for word), ``base_labels, labels, score`` of each row.
+    """``doc_id, n_words, places`` (starts of phrases found word for word), ``base_labels, labels, score, spans`` of each row.
 
     A notice counts if at least ``share`` of its word pairs stand within
-    ``slack`` neighbouring diagonals; ``score`` is the largest share seen.  A
+    ``slack`` neighbouring diagonals and the telling words of that span are
+    those of the notice.  ``score`` is the largest share seen; ``spans`` are
+    ``label, start, stop`` in words of all that counts.  A
     NULL text has no words, and repeated rows are scanned each on its own.
     """
     spark, path = docs.sparkSession, work_dir(docs.sparkSession, "license-votes")
@@ -60,26 +68,37 @@ def scan_licenses(docs: DataFrame, share: float = 0.7, slack: int = 2) -> DataFr
     grams = F.zip_with("words", F.slice("words", F.lit(2), F.size("words")), lambda a, b: F.xxhash64(a, b))
     hits = F.filter(F.transform(grams, lambda g, i: F.when(g.isin(known), F.struct(i.alias("place"), g.alias("gram")))), lambda h: h.isNotNull())
     words = docs.select("doc_id", F.regexp_extract_all(plain, F.lit(WORD), F.lit(0)).alias("words"))
-    words.select("doc_id", F.size("words").cast("long").alias("n_words"), hits.alias("hits"), F.monotonically_increasing_id().alias("row")).write.parquet(path)
+    told = F.filter(F.transform("words", lambda w, i: F.when(w.rlike(TELLING), F.struct(i.alias("place"), F.ltrim(w, F.lit("v")).alias("word")))), lambda t: t.isNotNull())
+    words.select("doc_id", F.size("words").cast("long").alias("n_words"), hits.alias("hits"), F.when(F.size(hits) > 0, told).alias("told"), F.monotonically_increasing_id().alias("row")).write.parquet(path)
     found = spark.read.parquet(path)  # row numbers hold once they are stored
 
     votes = found.select("row", F.explode("hits").alias("h")).select("row", "h.place", "h.gram").join(F.broadcast(templates), "gram")
-    diagonals = votes.groupBy("row", "template", "label", "length", "exact", (F.col("place") - F.col("offset")).alias("start")).agg(
+    diagonals = votes.groupBy("row", "template", "label", "length", "exact", "telling", (F.col("place") - F.col("offset")).alias("start")).agg(
         F.collect_set("offset").alias("seen")
     )
     near = Window.partitionBy("row", "template").orderBy("start").rangeBetween(0, slack)
     merged = F.size(F.array_distinct(F.flatten(F.collect_list("seen").over(near))))
+    # The span reaches from where the notice's first word would stand to where its last one would.
+    begin = F.min(F.struct(F.array_min("seen"), "start")).over(near)["start"]
+    end = F.max(F.struct(F.array_max("seen"), "start")).over(near)["start"] + F.col("length") + 1
     scored = diagonals.withColumn("merged", merged).withColumn("share", F.when(F.col("exact"), F.size("seen")).otherwise(F.col("merged")) / F.col("length"))
-    notices = scored.groupBy("row").agg(
+    spans = scored.withColumns({"begin": F.when(F.col("exact"), F.col("start")).otherwise(begin), "end": F.when(F.col("exact"), F.col("start") + F.col("length") + 1).otherwise(end)})
+    inside = F.filter("told", lambda t: (t["place"] >= F.col("begin")) & (t["place"] < F.col("end")))
+    same = F.col("exact") | (F.transform(inside, lambda t: t["word"]) == F.col("telling"))
+    counts = (F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(share)) & same
+    verified = spans.join(found.select("row", "told"), "row").withColumn("counts", counts)
+    notices = verified.groupBy("row").agg(
         F.collect_list(F.when(F.col("exact") & (F.col("share") == 1), F.col("start"))).alias("places"),
         F.collect_set(F.when(F.col("exact") & (F.col("share") == 1), F.col("label"))).alias("base_labels"),
-        F.collect_set(F.when(F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(share), F.col("label"))).alias("labels"),
+        F.collect_set(F.when(F.col("counts"), F.col("label"))).alias("labels"),
         F.max("share").alias("score"),
+        F.collect_set(F.when(F.col("counts"), F.struct("label", F.col("begin").alias("start"), F.col("end").alias("stop")))).alias("spans"),
     )
     none, no_place = F.array().cast("array<string>"), F.array().cast("array<int>")
     return found.join(notices, "row", "left").select(
         "doc_id", "n_words", F.coalesce("places", no_place).alias("places"), F.array_sort(F.coalesce("base_labels", none)).alias("base_labels"),
         F.array_sort(F.coalesce("labels", none)).alias("labels"), F.coalesce("score", F.lit(0.0)).alias("score"),
+        F.array_sort(F.coalesce("spans", F.array().cast("array<struct<label:string,start:int,stop:int>>"))).alias("spans"),
     )
 
 
