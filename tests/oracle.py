@@ -8,18 +8,19 @@ import os
 
 import duckdb
 
-PROJECT_TABLES = [
+TABLES = [
     "price_observations",
     "product_catalogue",
     "search_terms",
     "result_pages",
     "observation_csv_lines",
+    "embeddings",
 ]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in PROJECT_TABLES:
+    for t in TABLES:
         path = os.path.join(tables_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
