@@ -8,6 +8,8 @@ returns a lazy DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -326,29 +328,39 @@ def load_observations_csv_job(
 ) -> DataFrame:
     """Load CSV exports into the raw table, replacing it; quarantine bad lines.
 
-    Each run writes the parse once next to the table
-    (``<location>_load/run=<id>``), the rejected lines to
-    ``<location>_quarantine/run=<id>`` with file, line number and reason, and
-    then replaces the table with the nine columns of the loaded lines.
-    Earlier runs' folders are kept.  Returns the loaded lines with their file
-    and line number.
+    Each run parses the lines once into ``<location>_load/run=<id>``: those in
+    ``outcome=loaded`` and, with their reason, those in ``outcome=rejected``.
+    The table is then replaced with the nine columns of the loaded lines, and
+    what the run stored and rejected is added to ``load_reports``.  Earlier
+    runs' folders are kept.  Returns the loaded lines with their file and line
+    number.
     """
-    import time
-    import uuid
-
     run = f"run={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    lines = csv.read_csv_lines(spark, csv_path, file_column)
-    loaded, rejected = csv.load_observation_lines(lines)
-    loaded.write.mode("errorifexists").parquet(os.path.join(f"{location}_load", run))
-    rejected.write.mode("errorifexists").parquet(os.path.join(f"{location}_quarantine", run))
-    stored = spark.read.parquet(os.path.join(f"{location}_load", run))
-    tables.replace_table(stored.select(*OBSERVATION_COLUMNS), table, location).collect()
-    return stored
+    folder = os.path.join(f"{location}_load", run)
+    checked = csv.check_observation_lines(csv.read_csv_lines(spark, csv_path, file_column, line_ends=True))
+    outcome = F.when(F.col("reason").isNull(), "loaded").otherwise("rejected")
+    checked.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(folder)
+    checked = spark.read.schema(f"{CHECKED_COLUMNS}, outcome string").parquet(folder)
+    loaded = csv.loaded_lines(checked.where("outcome = 'loaded'"))
+    stored = tables.replace_table(loaded.select(*OBSERVATION_COLUMNS), table, location)
+    report = stored.select(F.lit(table).alias("table_name"), F.col("row_count").alias("stored_rows"))
+    rejected = checked.where("outcome = 'rejected'").agg(F.count(F.lit(1)).alias("rejected_lines"))
+    report.crossJoin(rejected).write.parquet(os.path.join(f"{location}_reports", run))
+    return loaded
+
+
+#: The columns of checked lines.
+CHECKED_COLUMNS = "file_name string, line_no long, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in OBSERVATION_SCHEMA) + ", reason string"
+
+
+def load_reports(spark: SparkSession, location: str) -> DataFrame:
+    """``run, table_name, stored_rows, rejected_lines`` of each load into the table at ``location``."""
+    return spark.read.parquet(f"{location}_reports").select("run", "table_name", "stored_rows", "rejected_lines")
 
 
 def csv_scan_job(spark: SparkSession, csv_path: str, file_column: str | None = None) -> DataFrame:
     """Lenient read of CSV exports: nine-field lines, unreadable numbers as NULL."""
-    return csv.scan_observation_lines(csv.read_csv_lines(spark, csv_path, file_column))
+    return csv.scan_observation_lines(csv.read_csv_lines(spark, csv_path, file_column, line_ends=True))
 
 
 def csv_sink_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

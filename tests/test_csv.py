@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from pricelens.plans import jobs
 from pricelens.schemas import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 from pricelens.sources import csv, tables
 
@@ -185,3 +186,51 @@ def test_ensure_loaded_states(spark, tmp_path):
     assert loaded and count.collect()[0][0] == 10
     spark.catalog.dropTempView("el_raw")
     spark.sql("DROP TABLE IF EXISTS el_raw")
+
+
+# Made-up observations whose names hold every kind of line break, next to quotes and commas.
+BREAKS = ['two\nlines', 'a "quoted"\n\nword', '\n', '"\n"', 'win\r\ndows', 'old\rmac', 'ends\r', '\n,"', 'plain', None, '', '"', '""', 'x\n' * 50, 'say ""\r\n""']
+
+
+def test_a_large_file_with_line_breaks_is_read_by_several_tasks(spark, tmp_path):
+    rows = [(f"ID--{i:04d}", BREAKS[i % len(BREAKS)], f"c{i}\n" if i % 7 == 0 else None, i / 7, None, None, i, "2026-03-02 00:00:00", "shop") for i in range(5000)]
+    obs = spark.createDataFrame(rows, OBSERVATION_SCHEMA)
+    csv.csv_sink(obs.coalesce(1), str(tmp_path))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        export = os.path.join(str(tmp_path), os.listdir(tmp_path)[0])
+        assert len([f for f in os.listdir(export) if f.endswith(".csv")]) == 1
+        assert spark.read.text(export).select(F.spark_partition_id()).distinct().count() > 20
+        back = [tuple(r) for r in csv.csv_scan(spark, str(tmp_path)).collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert sorted(back, key=lambda r: r[0]) == rows
+
+
+def test_empty_export_reads_back_empty(spark, tmp_path):
+    csv.csv_sink(spark.createDataFrame([], OBSERVATION_SCHEMA), str(tmp_path))
+    assert csv.csv_scan(spark, str(tmp_path)).collect() == []
+
+
+def test_fields_with_thousands_of_quotes(spark):
+    name = '"' * 20000
+    line = 'P1,"' + name.replace('"', '""') + '",c'
+    fields = spark.createDataFrame([(line,)], "line string").select(csv.split_fields(F.col("line"))).first()[0]
+    assert fields == ["P1", name, "c"]
+
+
+def test_load_reports_counts_and_keeps_one_carriage_return(spark, tmp_path):
+    # Made-up export: two good lines, one with a carriage return too many and two that can't be loaded.
+    lines = [",".join(OBSERVATION_COLUMNS), "P1,a,c,1.5,2,4,3,2026-03-02 00:00:00,s\r", "P2,b,c,1.5,2,4,3,2026-03-02 00:00:00,s\r\r", "P3,b", ",b,c,1,2,4,3,2026-03-02 00:00:00,s", ""]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("\n".join(lines), newline="")
+    location = str(tmp_path / "raw")
+    for run in (1, 2):
+        loaded = jobs.load_observations_csv_job(spark, str(tmp_path / "in"), "reported_raw", location)
+        assert sorted((r.line_no, r.product_id, r.source) for r in loaded.collect()) == [(2, "P1", "s"), (3, "P2", "s\r")]
+        assert [(r.table_name, r.stored_rows, r.rejected_lines) for r in jobs.load_reports(spark, location).collect()] == [("reported_raw", 2, 2)] * run
+    assert spark.table("reported_raw").columns == OBSERVATION_COLUMNS and spark.table("reported_raw").count() == 2
+    rejected = spark.read.parquet(f"{location}_load").where("outcome = 'rejected'")
+    assert sorted({(r.line_no, r.reason) for r in rejected.collect()}) == [(4, "field_count"), (5, "missing_product_id")]
+    spark.sql("DROP TABLE reported_raw")
