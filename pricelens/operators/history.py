@@ -52,6 +52,12 @@ def aggregate_state(obs_with_day: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
+def merge_state(states: DataFrame) -> DataFrame:
+    """One row per daily group from the mergeable parts of several batches."""
+    least_and_most = [F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price")]
+    return states.groupBy(*DAILY_KEY).agg(*[F.sum(part).alias(part) for part in STATE_PARTS], *least_and_most)
+
+
 def with_means(state: DataFrame) -> DataFrame:
     """Add ``avg_price`` and ``avg_rating`` from the stored parts."""
     return state.withColumns(

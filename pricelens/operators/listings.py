@@ -21,6 +21,9 @@ DEFAULT_SOURCE = "marketplace"
 # Text that marks a missing title or id.
 MISSING = "N/A"
 
+# Why a page without html is reported.
+NO_HTML = "page has no html"
+
 # One row per card, or one error row per failing page.
 PARSED_SCHEMA = T.StructType(
     [
@@ -70,7 +73,7 @@ def _split_pages(batches):
             }
             html = d["html"][i]
             if html is None:
-                emit({**base, "error": "page has no html"})
+                emit({**base, "error": NO_HTML})
                 continue
             try:
                 cards = parse_cards(html)
@@ -123,6 +126,11 @@ def errors_of(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("error").isNotNull()).select("page_id", "error")
 
 
+def pages_without_html(pages: DataFrame) -> DataFrame:
+    """The error rows of the pages that have nothing to parse."""
+    return pages.filter(F.col("html").isNull()).select("page_id", F.lit(NO_HTML).alias("error"))
+
+
 def product_cards(parsed: DataFrame) -> DataFrame:
     """Cards with their raw field texts."""
     return cards_of(parsed).select(*CARD_COLUMNS)

@@ -72,55 +72,6 @@ def dashboard_kpis(hist: DataFrame) -> DataFrame:
     )
 
 
-def kpi_parts(hist: DataFrame) -> DataFrame:
-    """Mergeable parts of the headline figures, per ``bucket`` of a bucketed history.
-
-    Each bucket gives its distinct (name, category) pairs and one row with its
-    drop count and the sum of its drop changes.  Parts of disjoint buckets
-    combine into the figures with ``dashboard_kpis_from_parts``.
-    """
-    none_text = F.lit(None).cast("string")
-    pairs = hist.select("bucket", "product_name", "category").distinct().select(
-        "bucket", F.lit("pair").alias("kind"), "product_name", "category",
-        F.lit(None).cast("long").alias("drops"), F.lit(None).cast("double").alias("change_sum"),
-    )
-    drops = price_drops(hist).groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("drops"), F.sum("price_change").alias("change_sum")
-    )
-    drops = drops.select(
-        "bucket", F.lit("drop").alias("kind"), none_text.alias("product_name"), none_text.alias("category"),
-        "drops", "change_sum",
-    )
-    return pairs.unionByName(drops)
-
-
-def dashboard_kpis_from_parts(parts: DataFrame) -> DataFrame:
-    """The four headline figures from ``kpi_parts`` of every bucket.
-
-    Pairs and categories are made distinct across buckets (a pair can occur
-    under ids of different buckets); drop counts and change sums add up.
-    """
-    pair_rows = parts.filter(F.col("kind") == "pair")
-    pairs = pair_rows.select("product_name", "category").distinct().select(
-        F.lit("pair").alias("kind"), F.lit(None).cast("long").alias("drops"), F.lit(None).cast("double").alias("change_sum")
-    )
-    cats = pair_rows.select("category").distinct().select(
-        F.lit("category").alias("kind"), F.lit(None).cast("long").alias("drops"), F.lit(None).cast("double").alias("change_sum")
-    )
-    drops = parts.filter(F.col("kind") == "drop").select("kind", "drops", "change_sum")
-    kind = F.col("kind")
-    return (
-        pairs.unionByName(cats)
-        .unionByName(drops)
-        .agg(
-            F.count_if(kind == "pair").cast("long").alias("total_products"),
-            F.coalesce(F.sum("drops"), F.lit(0)).cast("long").alias("price_drop_count"),
-            F.abs(F.sum("change_sum") / F.sum("drops")).alias("avg_price_drop"),
-            F.count_if(kind == "category").cast("long").alias("category_count"),
-        )
-    )
-
-
 def category_stats(hist: DataFrame) -> DataFrame:
     """Per category: mean of daily means, lowest and highest daily price, distinct ids."""
     return hist.groupBy("category").agg(

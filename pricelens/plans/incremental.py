@@ -1,4 +1,4 @@
-"""Incremental jobs over the exactly-once stores."""
+"""Incremental jobs: batches of observations added to what is stored."""
 
 from __future__ import annotations
 
@@ -6,33 +6,25 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from pricelens.plans.store import Applied, AppendTable, HistoryStore
+from pricelens.plans.store import AppendTable, HistoryStore
 
 
-def merge_increment(store: HistoryStore, batch: DataFrame, batch_id: str) -> Applied:
-    """Upsert a batch of raw observations into the stored history.
+def merge_increment(store: HistoryStore, batch: DataFrame, batch_id: str) -> bool:
+    """Merge a batch of raw observations into the stored history; False when it is in already.
 
-    The batch's daily groups are merged by key into the stored groups, and the
-    previous price, change and trend of the affected ids are recomputed.
-    Applying the same batch id again changes nothing.
+    The batch's daily groups count for the groups of the same key, and the
+    previous price, change and trend of all later rows follow from them.
     """
-    return store.apply(batch, batch_id, mode="add")
+    return store.apply(batch, batch_id)
 
 
-def build_incrementally(
-    store: HistoryStore, batches: Iterable[tuple[str, DataFrame]], stop_after: int | None = None
-) -> list[Applied]:
-    """Process batches in order, committing progress after each one.
+def build_incrementally(store: HistoryStore, batches: Iterable[tuple[str, DataFrame]], stop_after: int | None = None) -> list[str]:
+    """Add the batches in order and return the ids of those that were new.
 
-    Committed batches are skipped, so a stopped run resumes where it stopped.
+    Stored batches are skipped, so a stopped run resumes where it stopped.
     ``stop_after`` ends the run after that many batches, as an operator would.
     """
-    done = []
-    for k, (batch_id, df) in enumerate(batches):
-        if stop_after is not None and k >= stop_after:
-            break
-        done.append(store.apply(df, batch_id, mode="add"))
-    return done
+    return [batch_id for k, (batch_id, df) in enumerate(batches) if (stop_after is None or k < stop_after) and store.apply(df, batch_id)]
 
 
 def append_batch(table: AppendTable, batch: DataFrame, batch_id: str) -> bool:

@@ -2,7 +2,9 @@
 
 Each job takes a session and the folder holding the tables
 (``price_observations.parquet``, ``product_catalogue.parquet``, ...) and
-returns a lazy DataFrame; nothing is collected to the driver.
+returns a lazy DataFrame; nothing is collected to the driver.  Jobs that parse
+result pages take ``partitions``, over which the pages are dealt out first; that
+pays off where the table is a few files that Spark can't split.
 """
 
 from __future__ import annotations
@@ -265,50 +267,59 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "result_pages")
 
 
-def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return listings.split_pages(_pages(spark, tables_dir))
+def _parsed(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
+    return listings.split_pages(_pages(spark, tables_dir), partitions)
 
 
 def search_frontier_job(spark: SparkSession, tables_dir: str, base_url: str = listings.DEFAULT_BASE_URL) -> DataFrame:
     return listings.search_frontier(read_table(spark, tables_dir, "search_terms"), base_url)
 
 
-def product_cards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return listings.product_cards(_parsed(spark, tables_dir))
+def product_cards_job(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
+    return listings.product_cards(_parsed(spark, tables_dir, partitions))
 
 
-def listing_title_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return listings.listing_fields(_parsed(spark, tables_dir)).select("page_id", "card_pos", "title")
+def listing_title_job(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
+    return listings.listing_fields(_parsed(spark, tables_dir, partitions)).select("page_id", "card_pos", "title")
 
 
-def listing_id_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return listings.listing_fields(_parsed(spark, tables_dir)).select("page_id", "card_pos", "asin")
+def listing_id_job(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
+    return listings.listing_fields(_parsed(spark, tables_dir, partitions)).select("page_id", "card_pos", "asin")
 
 
-def listing_price_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return listings.listing_fields(_parsed(spark, tables_dir)).select("page_id", "card_pos", "price")
+def listing_price_job(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
+    return listings.listing_fields(_parsed(spark, tables_dir, partitions)).select("page_id", "card_pos", "price")
 
 
-def listing_rating_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return listings.listing_fields(_parsed(spark, tables_dir)).select("page_id", "card_pos", "rating")
+def listing_rating_job(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
+    return listings.listing_fields(_parsed(spark, tables_dir, partitions)).select("page_id", "card_pos", "rating")
 
 
-def listing_review_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return listings.listing_fields(_parsed(spark, tables_dir)).select("page_id", "card_pos", "review_count")
+def listing_review_count_job(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
+    return listings.listing_fields(_parsed(spark, tables_dir, partitions)).select("page_id", "card_pos", "review_count")
 
 
-def valid_listings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return listings.valid_listings(_parsed(spark, tables_dir)).select(
+def valid_listings_job(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
+    return listings.valid_listings(_parsed(spark, tables_dir, partitions)).select(
         "page_id", "card_pos", "asin", "title", "price", "rating", "review_count"
     )
 
 
-def stamp_listings_job(spark: SparkSession, tables_dir: str, source: str = listings.DEFAULT_SOURCE) -> DataFrame:
-    return listings.stamp_listings(_parsed(spark, tables_dir), source)
+def stamp_listings_job(spark: SparkSession, tables_dir: str, source: str = listings.DEFAULT_SOURCE, partitions: int | None = None) -> DataFrame:
+    return listings.stamp_listings(_parsed(spark, tables_dir, partitions), source)
 
 
-def extraction_errors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return listings.errors_of(_parsed(spark, tables_dir))
+def extraction_errors_job(spark: SparkSession, tables_dir: str, extracted: str | None = None) -> DataFrame:
+    """The pages that give no listings because they could not be processed.
+
+    Pages without html are found in the pages table.  Whether the html of
+    another page can be parsed shows when its listings are extracted: with
+    ``extracted``, the folder that ``extract_listings_job`` wrote, the pages
+    that failed there are reported too.  No page is parsed for this.
+    """
+    if extracted:
+        return spark.read.schema("page_id long, error string").parquet(os.path.join(extracted, "errors"))
+    return listings.pages_without_html(_pages(spark, tables_dir))
 
 
 def search_term_yield_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -449,7 +460,7 @@ def build_price_models_job(spark: SparkSession, tables_dir: str, location: str |
 
 
 def extract_listings_job(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, source: str = listings.DEFAULT_SOURCE
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, source: str = listings.DEFAULT_SOURCE, partitions: int | None = None
 ) -> DataFrame:
     """Scrape job over stored pages: listings CSV, error rows, failing pages skipped.
 
@@ -458,7 +469,7 @@ def extract_listings_job(
     Returns the listings with the page and card they came from.
     """
     out = output_dir or work_dir(spark, "listings")
-    listings.split_pages(_pages(spark, tables_dir)).write.parquet(os.path.join(out, "parsed"))
+    _parsed(spark, tables_dir, partitions).write.parquet(os.path.join(out, "parsed"))
     parsed = spark.read.parquet(os.path.join(out, "parsed"))
     stamped = listings.stamp_listings(parsed, source)
     csv.csv_sink(stamped.select(*LISTING_SCHEMA.fieldNames()), os.path.join(out, "listings_csv"))

@@ -1,29 +1,18 @@
-"""Incremental tables that apply each named batch exactly once.
+"""Tables that grow by named batches, each stored exactly once.
 
-Data is written to a fresh, immutable attempt folder; a batch becomes visible
-only when a one-row entry naming the batch and its folder is committed to a
-small log.  A run stopped before the commit leaves an attempt folder that no
-reader looks at, and a rerun of a committed batch is skipped, so batches are
-neither lost nor applied twice and no file is ever overwritten or deleted.
-If two runs of one batch overlap and both commit, readers take the first entry
-only.  Different batches of a ``HistoryStore`` need one writer at a time.
+A batch is a partition of its table, written with dynamic partition overwrite:
+Spark prepares its files aside and moves the whole partition into place at the
+end.  So a stopped run leaves nothing that readers see, a repeated run finds the
+batch and adds nothing, overlapping runs of one batch leave it once, and
+different batches can be written at the same time.
 
-``AppendTable`` appends raw rows.  ``HistoryStore`` keeps the daily price
-history with mergeable exact-mean parts, bucketed by a hash of the product
-id: a batch rewrites only the buckets it touches, recomputing the previous
-price, change and trend of every row of the affected ids.  An optional
-summary of each rewritten bucket is written with the bucket and committed
-with it, so figures over the whole store can be kept from the small
-summaries instead of rereading every stored row.
+``AppendTable`` keeps raw rows.  ``HistoryStore`` keeps the daily sums of each
+batch of observations and derives the price history from them, so that a batch
+costs no more than its own rows, however late they are.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,113 +21,12 @@ from pricelens.operators.history import (
     STATE_COLUMNS,
     aggregate_state,
     history_from_state,
+    merge_state,
     with_means,
     with_observed_day,
 )
-from pricelens.schemas import DAILY_KEY, HISTORY_COLUMNS
-
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("batch_id", T.StringType()),
-        T.StructField("attempt", T.StringType()),
-        T.StructField("buckets", T.ArrayType(T.IntegerType())),
-    ]
-)
-
-DEFAULT_BUCKETS = 64
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _folders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` that start with a version number."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
-    return [n for n in names if n[:VERSION_DIGITS].isdigit()]
-
-
-VERSION_DIGITS = 12
-
-# A compacted copy of the log is written after this many commits.
-COMPACT_EVERY = 100
-
-
-class CommitLog:
-    """One small JSON folder per committed batch under ``<root>/_commits``.
-
-    Every ``compact_every`` commits the whole log is also written as one
-    compacted folder under ``<root>/_commits_compacted``; a reader takes the
-    newest complete compaction and only the entries after it, so reading the
-    log stays cheap however many batches a stream has run.  Nothing is
-    deleted, and a compaction cut short (no success marker) is ignored.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = COMPACT_EVERY):
-        self.spark = spark
-        self.path = os.path.join(root, "_commits")
-        self.compacted = os.path.join(root, "_commits_compacted")
-        self.compact_every = compact_every
-
-    def _read(self, paths: list[str]) -> list:
-        if not paths:
-            return []
-        return self.spark.read.schema(COMMIT_SCHEMA).json(paths).collect()
-
-    def entries(self) -> list:
-        complete = [
-            n for n in _folders(self.spark, self.compacted) if _exists(self.spark, os.path.join(self.compacted, n, "_SUCCESS"))
-        ]
-        base, start = [], 0
-        if complete:
-            newest = max(complete)
-            base = self._read([os.path.join(self.compacted, newest)])
-            start = int(newest[:VERSION_DIGITS]) + 1
-        later = [n for n in _folders(self.spark, self.path) if int(n[:VERSION_DIGITS]) >= start]
-        rows = base + self._read([os.path.join(self.path, n) for n in later])
-        first: dict[str, object] = {}
-        for row in sorted(rows, key=lambda r: (r.version, r.attempt)):
-            first.setdefault(row.batch_id, row)  # overlapping runs of a batch may each have committed it
-        return list(first.values())
-
-    def committed(self, batch_id: str) -> bool:
-        return any(e.batch_id == batch_id for e in self.entries())
-
-    def next_version(self) -> int:
-        entries = self.entries()
-        return (entries[-1].version + 1) if entries else 0
-
-    def commit(self, version: int, batch_id: str, attempt: str, buckets: list[int]) -> None:
-        row = [(version, batch_id, attempt, list(buckets))]
-        folder = os.path.join(self.path, f"{version:0{VERSION_DIGITS}d}-{uuid.uuid4().hex}")
-        self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").json(folder)
-        if (version + 1) % self.compact_every == 0:
-            self.compact(version)
-
-    def compact(self, version: int) -> None:
-        """Write every entry up to ``version`` as one compacted folder."""
-        rows = [tuple(e) for e in self.entries() if e.version <= version]
-        folder = os.path.join(self.compacted, f"{version:0{VERSION_DIGITS}d}-{uuid.uuid4().hex}")
-        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").json(folder)
-
-
-@dataclass
-class Applied:
-    """What one batch changed: its attempt, the buckets it rewrote and their previous attempts."""
-
-    batch_id: str
-    attempt: str | None
-    buckets: list[int]
-    previous: dict[int, str]
-    skipped: bool
+from pricelens.schemas import DAILY_COLUMNS, DAILY_KEY, HISTORY_COLUMNS
+from pricelens.sources.tables import path_exists
 
 
 class AppendTable:
@@ -148,148 +36,52 @@ class AppendTable:
         self.spark = spark
         self.root = root
         self.schema = schema
-        self.log = CommitLog(spark, root)
-        self.data = os.path.join(root, "data")
+
+    def holds(self, batch_id: str) -> bool:
+        """Whether rows of the batch are stored."""
+        return not self.read(batch_id).isEmpty()
 
     def append(self, df: DataFrame, batch_id: str) -> bool:
-        """Append ``df`` as batch ``batch_id``; False when the batch was already applied."""
-        entries = self.log.entries()
-        if any(e.batch_id == batch_id for e in entries):
+        """Append ``df`` as batch ``batch_id``; False when the batch is stored already."""
+        if self.holds(batch_id):
             return False
-        attempt = uuid.uuid4().hex
-        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(os.path.join(self.data, f"attempt={attempt}"))
-        self.log.commit((entries[-1].version + 1) if entries else 0, batch_id, attempt, [])
+        rows = df.select(*self.schema.fieldNames(), F.lit(batch_id).alias("batch_id"))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.root)
         return True
 
+    def read_batches(self) -> DataFrame:
+        """All rows with their ``batch_id``."""
+        schema = T.StructType([*self.schema.fields, T.StructField("batch_id", T.StringType())])
+        if not path_exists(self.spark, self.root):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.root)
+
     def read(self, batch_id: str | None = None) -> DataFrame:
         """All rows, or those of one batch."""
-        attempts = [e.attempt for e in self.log.entries() if batch_id in (None, e.batch_id)]
-        if not attempts:
-            return self.spark.createDataFrame([], self.schema)
-        paths = [os.path.join(self.data, f"attempt={a}") for a in attempts]
-        return self.spark.read.option("basePath", self.data).schema(self.schema).parquet(*paths).select(
-            *self.schema.fieldNames()
-        )
-
-
-STORE_COLUMNS = HISTORY_COLUMNS + ["price_units", "price_count", "rating_units", "rating_count"]
+        rows = self.read_batches()
+        return (rows if batch_id is None else rows.where(F.col("batch_id") == batch_id)).select(*self.schema.fieldNames())
 
 
-def _store_schema() -> T.StructType:
-    t = {
-        "product_id": T.StringType(), "product_name": T.StringType(), "category": T.StringType(),
-        "price_date": T.DateType(), "price_trend": T.StringType(),
-        "price_units": T.LongType(), "price_count": T.LongType(),
-        "rating_units": T.LongType(), "rating_count": T.LongType(),
-    }
-    return T.StructType([T.StructField(c, t.get(c, T.DoubleType())) for c in STORE_COLUMNS] + [T.StructField("bucket", T.IntegerType())])
+_SUM_TYPES = {
+    **dict.fromkeys(DAILY_KEY, T.StringType()), "price_date": T.DateType(), "min_price": T.DoubleType(), "max_price": T.DoubleType(),
+}
+SUM_SCHEMA = T.StructType([T.StructField(c, _SUM_TYPES.get(c, T.LongType())) for c in STATE_COLUMNS])
 
 
 class HistoryStore:
-    """The stored daily price history, updated by batches of observations.
-
-    ``mode="add"`` merges a batch of raw observations into the daily groups
-    (late rows included); ``mode="replace"`` takes already aggregated daily
-    state and replaces the groups it names, as a streaming aggregation in
-    update mode emits them.
-
-    ``summary``, when given, maps the stored rows of the rewritten buckets
-    (with their ``bucket`` column) to summary rows that keep ``bucket``.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        buckets: int = DEFAULT_BUCKETS,
-        summary: Callable[[DataFrame], DataFrame] | None = None,
-    ):
-        self.spark = spark
-        self.root = root
-        self.buckets = buckets
-        self.log = CommitLog(spark, root)
-        self.data = os.path.join(root, "data")
-        self.summaries = os.path.join(root, "summaries")
-        self.summary = summary
-        self.schema = _store_schema()
-
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64("product_id"), F.lit(self.buckets)).cast("int")
-
-    def _latest(self, entries=None) -> dict[int, str]:
-        latest: dict[int, str] = {}
-        for e in entries if entries is not None else self.log.entries():
-            for b in e.buckets:
-                latest[b] = e.attempt
-        return latest
-
-    def _read(self, attempts: dict[int, str]) -> DataFrame:
-        if not attempts:
-            return self.spark.createDataFrame([], self.schema)
-        paths = [os.path.join(self.data, f"attempt={a}", f"bucket={b}") for b, a in sorted(attempts.items())]
-        df = self.spark.read.option("basePath", self.data).parquet(*paths)
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-
-    def read(self) -> DataFrame:
-        """All stored rows: history columns, mean parts and bucket."""
-        return self._read(self._latest())
+    """The daily price history, kept as the daily sums of each batch of observations."""
 
-    def history(self) -> DataFrame:
-        """The stored price history."""
-        return self.read().select(*HISTORY_COLUMNS)
+    def __init__(self, spark: SparkSession, root: str):
+        self.sums = AppendTable(spark, root, SUM_SCHEMA)
 
-    def read_attempts(self, attempts: dict[int, str]) -> DataFrame:
-        return self._read(attempts)
+    def apply(self, batch: DataFrame, batch_id: str) -> bool:
+        """Add a batch of raw observations; False when it is stored already."""
+        return self.sums.append(aggregate_state(with_observed_day(batch), DAILY_KEY), batch_id)
 
-    def read_summaries(self) -> DataFrame | None:
-        """The summary rows of every bucket's current attempt; None before the first batch."""
-        latest = self._latest()
-        if not latest:
-            return None
-        paths = [os.path.join(self.summaries, f"attempt={a}", f"bucket={b}") for b, a in sorted(latest.items())]
-        df = self.spark.read.option("basePath", self.summaries).parquet(*paths)
-        return df.drop("attempt").withColumn("bucket", F.col("bucket").cast("int"))
+    def daily_prices(self) -> DataFrame:
+        """The daily roll-up over all batches."""
+        return with_means(merge_state(self.sums.read())).select(*DAILY_COLUMNS)
 
-    def apply(self, batch: DataFrame, batch_id: str, mode: str = "add") -> Applied:
-        """Merge one batch; a batch already committed is skipped, and what it changed then is returned."""
-        entries = self.log.entries()
-        for done in (e for e in entries if e.batch_id == batch_id):
-            before = self._latest([e for e in entries if e.version < done.version])
-            return Applied(batch_id, done.attempt, done.buckets, {b: before[b] for b in done.buckets if b in before}, True)
-        attempt = uuid.uuid4().hex
-        if mode == "add":
-            state = aggregate_state(with_observed_day(batch), DAILY_KEY)
-        elif mode == "replace":
-            state = batch
-        else:
-            raise ValueError(f"unknown merge mode: {mode!r}")
-        staged_path = os.path.join(self.root, "staging", attempt)
-        state.select(*STATE_COLUMNS).withColumn("bucket", self._bucket()).write.parquet(staged_path)
-        staged = self.spark.read.parquet(staged_path)
-        touched = sorted(r.bucket for r in staged.select("bucket").distinct().collect())
-        latest = self._latest(entries)
-        previous = {b: latest[b] for b in touched if b in latest}
-        current = self._read(previous).select(*STATE_COLUMNS)
-        incoming = staged.select(*STATE_COLUMNS)
-        if mode == "add":
-            merged = current.unionByName(incoming).groupBy(*DAILY_KEY).agg(
-                F.sum("price_units").alias("price_units"),
-                F.sum("price_count").alias("price_count"),
-                F.sum("rating_units").alias("rating_units"),
-                F.sum("rating_count").alias("rating_count"),
-                F.min("min_price").alias("min_price"),
-                F.max("max_price").alias("max_price"),
-            )
-        else:
-            cond = [current[k].eqNullSafe(incoming[k]) for k in DAILY_KEY]
-            merged = current.join(incoming, cond, "left_anti").unionByName(incoming)
-        rebuilt = history_from_state(with_means(merged)).withColumn("bucket", self._bucket())
-        written = os.path.join(self.data, f"attempt={attempt}")
-        rebuilt.select(*STORE_COLUMNS, "bucket").write.partitionBy("bucket").parquet(written)
-        if self.summary is not None:
-            self.summary(self.spark.read.parquet(written)).write.partitionBy("bucket").parquet(
-                os.path.join(self.summaries, f"attempt={attempt}")
-            )
-        version = (entries[-1].version + 1) if entries else 0
-        self.log.commit(version, batch_id, attempt, touched)
-        return Applied(batch_id, attempt, touched, previous, False)
+    def history(self, sums: DataFrame | None = None) -> DataFrame:
+        """The price history over all batches, or over the given ``sums``."""
+        return history_from_state(with_means(merge_state(sums or self.sums.read()))).select(*HISTORY_COLUMNS)

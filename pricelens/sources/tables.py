@@ -2,7 +2,7 @@
 
 A refreshed table lives below a fixed location as one folder per refresh
 (``refresh=<time>-<id>``); the catalogue entry points at the newest complete
-one.  A refresh never deletes or overwrites earlier files, so a reader of the
+one and is moved on in one step.  A refresh never deletes or overwrites earlier files, so a reader of the
 previous version is never cut off and a failed refresh leaves the table as it
 was.
 """
@@ -92,30 +92,47 @@ def register_table(spark: SparkSession, table: str, location: str) -> bool:
     return True
 
 
-def replace_table(df: DataFrame, table: str, location: str) -> DataFrame:
-    """Full refresh: store ``df`` as a new refresh under ``location`` and point the table at it.
+def _drop_entry(spark: SparkSession, table: str) -> None:
+    """Forget what the catalogue knows under the name; the files stay.
 
-    The rows go to a new folder first; only then is the old catalogue entry
-    dropped and the table recreated over the new folder.  The table is
-    external, so dropping it removes only its catalogue entry; a managed
-    table of that name is refused rather than dropped with its data.
-    Returns a one-row frame with the stored row count, read back by name.
+    A temporary view may shadow a stored table of the same name, so there can
+    be two entries.  A managed table is refused, as its data would go with it.
     """
-    spark = df.sparkSession
-    folder = new_refresh(location)
-    df.write.mode("errorifexists").parquet(folder)
-    # A temporary view may shadow the stored table of the same name; drop the
-    # catalogue entries until none is left (both kinds hold no data files).
     for _ in range(2):
         if not spark.catalog.tableExists(table):
             break
         if spark.catalog.getTable(table).tableType == "MANAGED":
             raise ValueError(f"{table} is a managed table; refusing to drop it with its data")
         spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.catalog.createTable(table, path=folder, source="parquet")
+
+
+def replace_table(df: DataFrame, table: str, location: str) -> DataFrame:
+    """Full refresh: store ``df`` as a new refresh under ``location`` and point the table at it.
+
+    The rows go to a new folder first.  A table that is known with the same
+    columns is then re-pointed in one step, so its name can be read all along:
+    the old rows until then, the new ones afterwards.  With other columns, or
+    behind a temporary view, its catalogue entry is made anew.  Returns a
+    one-row frame with the stored row count, read back by name.
+    """
+    spark = df.sparkSession
+    folder = new_refresh(location)
+    df.write.mode("errorifexists").parquet(folder)
+    columns = [(field.name, field.dataType) for field in spark.read.parquet(folder).schema]
+    known = spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "EXTERNAL"
+    if known and [(field.name, field.dataType) for field in spark.table(table).schema] == columns:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{_escaped(folder)}'")
+    else:
+        _drop_entry(spark, table)
+        spark.catalog.createTable(table, path=folder, source="parquet")
     return spark.table(table).agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def _escaped(text: str) -> str:
+    """Text for use between single quotes in SQL."""
+    return text.replace("\\", "\\\\").replace("'", "\\'")
+
+
 def ensure_loaded(spark: SparkSession, csv_path: str, table: str, location: str, reader) -> tuple[bool, DataFrame]:
     """Load the CSV into the table only when the table is missing or empty.
 

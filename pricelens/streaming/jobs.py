@@ -1,21 +1,18 @@
 """Structured Streaming jobs: observations and result pages as they arrive.
 
 Sources are folders of Parquet files, consumed in arrival order.  Every sink
-is a ``foreachBatch`` into an exactly-once store keyed by the micro-batch id,
-so a restart from the checkpoint replays a batch without double counting.
-
-* ``stream_daily_prices`` merges each micro-batch's daily partial sums into
-  the stored roll-up.  The store is the state, so a row is merged into its day
-  however late it arrives (two weeks is usual, but nothing is ever dropped as
-  too late), and only the buckets a batch touches are rewritten.
-* The history jobs need the previous observed day of an id, which a streaming
-  aggregation cannot see, so the history store is the state: each micro-batch
-  is merged into it and the affected ids' following rows are recomputed.
+is a ``foreachBatch`` that stores the micro-batch under its number, so a
+restart from the checkpoint repeats a batch without double counting.
+
+A streaming aggregation forgets days that are long past and can't see an id's
+previous day.  The stored daily sums are the state instead: a row counts for
+its day however late it arrives, and the rows after it are corrected.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +20,7 @@ from pyspark.sql import types as T
 
 from pricelens.operators import listings, reports
 from pricelens.plans.store import AppendTable, HistoryStore
-from pricelens.schemas import DAILY_COLUMNS, DAILY_KEY, OBSERVATION_SCHEMA, PRICE_DROP
+from pricelens.schemas import DAILY_KEY, OBSERVATION_SCHEMA, PRICE_DROP
 from pricelens.sources.tables import conform_observations
 
 ALERT_COLUMNS = ["product_id", "product_name", "category", "price_date", "prev_price", "avg_price", "price_change"]
@@ -55,46 +52,37 @@ def _run(df: DataFrame, checkpoint: str, handler, output_mode: str = "append") -
     query.awaitTermination()
 
 
-def stream_daily_prices(spark: SparkSession, source: str, root: str, buckets: int = 64, files_per_trigger: int | None = None) -> DataFrame:
+def stream_daily_prices(spark: SparkSession, source: str, root: str, files_per_trigger: int | None = None) -> DataFrame:
     """Keep the daily roll-up current; late rows join their day whenever they arrive."""
-    store = HistoryStore(spark, os.path.join(root, "daily"), buckets)
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        store.apply(batch, f"epoch-{epoch}", mode="add")
-
-    _run(observation_stream(spark, source, files_per_trigger), os.path.join(root, "checkpoint"), handle)
-    return store.read().select(*DAILY_COLUMNS)
+    store = HistoryStore(spark, os.path.join(root, "daily"))
+    _run(observation_stream(spark, source, files_per_trigger), os.path.join(root, "checkpoint"), lambda batch, epoch: store.apply(batch, f"epoch-{epoch}"))
+    return store.daily_prices()
 
 
-def stream_price_history(spark: SparkSession, source: str, root: str, buckets: int = 64, files_per_trigger: int | None = None) -> DataFrame:
+def stream_price_history(spark: SparkSession, source: str, root: str, files_per_trigger: int | None = None) -> DataFrame:
     """Keep the price history current, correcting later rows when late rows arrive."""
-    store = HistoryStore(spark, os.path.join(root, "history"), buckets)
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        store.apply(batch, f"epoch-{epoch}", mode="add")
-
-    _run(observation_stream(spark, source, files_per_trigger), os.path.join(root, "checkpoint"), handle)
+    store = HistoryStore(spark, os.path.join(root, "history"))
+    _run(observation_stream(spark, source, files_per_trigger), os.path.join(root, "checkpoint"), lambda batch, epoch: store.apply(batch, f"epoch-{epoch}"))
     return store.history()
 
 
-def _alert_changes(store: HistoryStore, applied) -> DataFrame:
-    """Raise or withdraw events for the drop rows a micro-batch changed."""
-    def drops(attempts):
-        return (
-            store.read_attempts(attempts)
-            .filter(F.col("price_trend") == PRICE_DROP)
-            .select(*ALERT_COLUMNS)
-        )
+def _alert_changes(store: HistoryStore, batch_id: str) -> DataFrame:
+    """Raise or withdraw events for the price drops that the latest batch changed, all of ids that it holds."""
+    sums = store.sums.read_batches()
+    ids = sums.where(F.col("batch_id") == batch_id).select(F.col("product_id").alias("id")).distinct()
+    touched = sums.join(ids, F.col("product_id").eqNullSafe(F.col("id")), "left_semi")
 
-    new = drops({b: applied.attempt for b in applied.buckets}).alias("n")
-    old = drops(applied.previous).alias("o")
+    def drops(part: DataFrame) -> DataFrame:
+        return store.history(part).where(F.col("price_trend") == PRICE_DROP).select(*ALERT_COLUMNS)
+
+    new, old = drops(touched).alias("n"), drops(touched.where(F.col("batch_id") != batch_id)).alias("o")
     cond = [F.col(f"n.{k}").eqNullSafe(F.col(f"o.{k}")) for k in DAILY_KEY]
     both = new.join(old, cond, "full_outer")
     changed = F.lit(False)
     for c in ("prev_price", "avg_price", "price_change"):
         changed = changed | ~F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}"))
-    raised = F.col("n.product_id").isNotNull() & (F.col("o.product_id").isNull() | changed)
-    withdrawn = F.col("n.product_id").isNull()
+    raised = F.col("n.price_change").isNotNull() & (F.col("o.price_change").isNull() | changed)
+    withdrawn = F.col("n.price_change").isNull()
     key = [F.coalesce(F.col(f"n.{k}"), F.col(f"o.{k}")).alias(k) for k in DAILY_KEY]
     return both.filter(raised | withdrawn).select(
         *key,
@@ -109,50 +97,41 @@ ALERT_EVENT_SCHEMA = (
 )
 
 
-def stream_drop_alerts(spark: SparkSession, source: str, root: str, buckets: int = 64, files_per_trigger: int | None = None) -> DataFrame:
+def stream_drop_alerts(spark: SparkSession, source: str, root: str, files_per_trigger: int | None = None) -> DataFrame:
     """Raise drop alerts as they become known and withdraw those late rows invalidate.
 
     Returns the standing alerts: each key's latest event, where it is a raise.
     """
-    schema = T.StructType.fromDDL(ALERT_EVENT_SCHEMA)
-    store = HistoryStore(spark, os.path.join(root, "history"), buckets)
-    events = AppendTable(spark, os.path.join(root, "alerts"), schema)
+    store = HistoryStore(spark, os.path.join(root, "history"))
+    events = AppendTable(spark, os.path.join(root, "alerts"), T.StructType.fromDDL(ALERT_EVENT_SCHEMA))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        applied = store.apply(batch, f"epoch-{epoch}", mode="add")
+        store.apply(batch, f"epoch-{epoch}")
         # Also after a restart that finds the history merged already: the alerts may not have been stored.
-        changes = _alert_changes(store, applied).withColumn("version", F.lit(epoch).cast("long"))
+        changes = _alert_changes(store, f"epoch-{epoch}").withColumn("version", F.lit(epoch).cast("long"))
         events.append(changes, f"epoch-{epoch}")
 
     _run(observation_stream(spark, source, files_per_trigger), os.path.join(root, "checkpoint"), handle)
     latest = events.read().groupBy(*DAILY_KEY).agg(F.max_by(F.struct("action", *ALERT_COLUMNS[4:]), "version").alias("e"))
     standing = latest.filter(F.col("e.action") == "raise")
-    return standing.select(
-        "product_id", "product_name", "category", "price_date",
-        F.col("e.prev_price").alias("prev_price"), F.col("e.avg_price").alias("avg_price"),
-        F.col("e.price_change").alias("price_change"),
-    )
+    return standing.select(*DAILY_KEY, *[F.col(f"e.{c}").alias(c) for c in ALERT_COLUMNS[4:]])
 
 
 KPI_SCHEMA = "total_products long, price_drop_count long, avg_price_drop double, category_count long, version long"
 
 
-def stream_dashboard_kpis(spark: SparkSession, source: str, root: str, buckets: int = 64, files_per_trigger: int | None = None) -> DataFrame:
+def stream_dashboard_kpis(spark: SparkSession, source: str, root: str, files_per_trigger: int | None = None) -> DataFrame:
     """Keep the four headline figures current; returns the figures after the last batch.
 
-    The history store keeps mergeable figure parts for each bucket it
-    rewrites, so a micro-batch recomputes the figures from the per-bucket
-    parts (distinct pairs and drop sums), not from every stored daily row.
+    The figures of every micro-batch are stored, computed from the daily sums
+    and so from about one row per product and day.
     """
-    store = HistoryStore(spark, os.path.join(root, "history"), buckets, summary=reports.kpi_parts)
+    store = HistoryStore(spark, os.path.join(root, "history"))
     figures = AppendTable(spark, os.path.join(root, "kpis"), T.StructType.fromDDL(KPI_SCHEMA))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        store.apply(batch, f"epoch-{epoch}", mode="add")
-        parts = store.read_summaries()
-        if parts is not None:
-            kpis = reports.dashboard_kpis_from_parts(parts)
-            figures.append(kpis.withColumn("version", F.lit(epoch).cast("long")), f"epoch-{epoch}")
+        store.apply(batch, f"epoch-{epoch}")
+        figures.append(reports.dashboard_kpis(store.history()).withColumn("version", F.lit(epoch).cast("long")), f"epoch-{epoch}")
 
     _run(observation_stream(spark, source, files_per_trigger), os.path.join(root, "checkpoint"), handle)
     last = figures.read().agg(F.max_by(F.struct("total_products", "price_drop_count", "avg_price_drop", "category_count"), "version").alias("k"))
@@ -164,16 +143,42 @@ def page_stream(spark: SparkSession, folder: str, files_per_trigger: int | None
     return _files(spark, schema, folder, files_per_trigger)
 
 
+def _parse_once(spark: SparkSession, root: str) -> Callable[[DataFrame, int], DataFrame]:
+    """A step that stores the parse of a micro-batch of pages and its failing pages, and returns the parse."""
+    parsed = AppendTable(spark, os.path.join(root, "parsed"), listings.PARSED_SCHEMA)
+    errors = AppendTable(spark, os.path.join(root, "errors"), T.StructType.fromDDL("page_id long, error string"))
+
+    def parse(batch: DataFrame, epoch: int) -> DataFrame:
+        parsed.append(listings.split_pages(batch), f"epoch-{epoch}")
+        own = parsed.read(f"epoch-{epoch}")
+        errors.append(listings.errors_of(own), f"epoch-{epoch}")
+        return own
+
+    return parse
+
+
 def stream_listing_extraction(
     spark: SparkSession, source: str, root: str, store_name: str = listings.DEFAULT_SOURCE, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Extract listings from result pages as they are stored; errors are kept apart in the table ``errors``."""
-    parsed_table = AppendTable(spark, os.path.join(root, "parsed"), listings.PARSED_SCHEMA)
-    errors = AppendTable(spark, os.path.join(root, "errors"), T.StructType.fromDDL("page_id long, error string"))
+    parse = _parse_once(spark, root)
+    _run(page_stream(spark, source, files_per_trigger), os.path.join(root, "checkpoint"), lambda batch, epoch: parse(batch, epoch))
+    return listings.stamp_listings(AppendTable(spark, os.path.join(root, "parsed"), listings.PARSED_SCHEMA).read(), store_name)
+
+
+def stream_listing_observations(
+    spark: SparkSession, observations: AppendTable, source: str, root: str, store_name: str = listings.DEFAULT_SOURCE, files_per_trigger: int | None = None
+) -> DataFrame:
+    """Add the listings of arriving result pages to the raw ``observations``, which keep their other rows.
+
+    Failing pages are kept in the table ``errors`` below ``root``.  Returns the
+    raw observations after the last page.
+    """
+    parse = _parse_once(spark, root)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        parsed_table.append(listings.split_pages(batch), f"epoch-{epoch}")
-        errors.append(listings.errors_of(parsed_table.read(f"epoch-{epoch}")), f"epoch-{epoch}")
+        stamped = listings.stamp_listings(parse(batch, epoch), store_name)
+        observations.append(listings.listing_observations(stamped), f"pages-{epoch}")
 
     _run(page_stream(spark, source, files_per_trigger), os.path.join(root, "checkpoint"), handle)
-    return listings.stamp_listings(parsed_table.read(), store_name)
+    return observations.read()

@@ -160,3 +160,17 @@ def test_listings_feed_the_history(spark, tmp_path):
     assert got == [(*row, "2026-05-01 10:00:00.120000", "shop")] * 2 + [(*row, "2026-05-01 10:00:00.123456", "shop")] * 2
     hist = spark.read.parquet(tables.current_refresh(spark, os.path.join(root, "history")))
     assert [(r.price_date.day, r.avg_price, r.price_trend) for r in hist.orderBy("price_date").collect()] == [(30, 10.0, "NO_CHANGE"), (1, 8.0, "PRICE_DROP")]
+
+
+def test_errors_of_missing_and_broken_pages(spark, tmp_path):
+    # Made-up pages: a card, no html, an error page without cards, and markup that the parser gives up on.
+    html = ['<div data-component-type="s-search-result" data-asin="X1"><h2 class="a-size-mini">Lamp</h2></div>', None, "<p>Sorry</p>", "<![broken["]
+    rows = [(i, 1, "lamp", 1, "u", dt.datetime(2024, 1, 1), text) for i, text in enumerate(html)]
+    schema = "page_id long, term_id long, search_term string, page_no int, url string, fetched_at timestamp_ntz, html string"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "result_pages.parquet"))
+    missing = jobs.extraction_errors_job(spark, str(tmp_path))
+    assert [r.page_id for r in missing.collect()] == [1] and all(r.error for r in missing.collect())
+    assert "MapInArrow" not in missing._jdf.queryExecution().toString()
+    stamped = jobs.extract_listings_job(spark, str(tmp_path), str(tmp_path / "out"), partitions=3)
+    assert [(r.page_id, r.asin, r.title) for r in stamped.collect()] == [(0, "X1", "Lamp")]
+    assert sorted(r.page_id for r in jobs.extraction_errors_job(spark, str(tmp_path), str(tmp_path / "out")).collect()) == [1, 3]

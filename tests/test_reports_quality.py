@@ -181,18 +181,6 @@ def test_price_outliers_brute_force(spark, scale):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_kpis_from_bucket_parts_match_one_pass(spark, scale):
-    from pyspark.sql import functions as F
-
+def test_kpis_of_the_history_match_those_of_the_tables(spark, scale):
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
-    check(
-        reports.dashboard_kpis_from_parts(
-            reports.kpi_parts(
-                jobs.price_history_job(spark, tables_dir).withColumn(
-                    "bucket", F.pmod(F.xxhash64("product_id"), F.lit(16)).cast("int")
-                )
-            )
-        ),
-        HISTORY_REPORTS["dashboard_kpis"],
-        tables_dir,
-    )
+    check(reports.dashboard_kpis(jobs.price_history_job(spark, tables_dir)), HISTORY_REPORTS["dashboard_kpis"], tables_dir)

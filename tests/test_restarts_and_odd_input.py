@@ -1,5 +1,6 @@
 """Jobs that stop between two commits, and input that doesn't follow the rules."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -26,12 +27,9 @@ def test_stop_after_the_history_commit_loses_nothing(spark, tmp_path, stream):
     source, root = str(tmp_path / "in"), str(tmp_path / "store")
     batch = _observations(spark, [_row("A", 10.0, 1), _row("A", 8.0, 2)])
     batch.coalesce(1).write.parquet(source)
-    whole = stream(spark, source, str(tmp_path / "whole"), buckets=4).collect()
-    from pricelens.operators import reports
-
-    summary = reports.kpi_parts if stream is streams.stream_dashboard_kpis else None
-    HistoryStore(spark, os.path.join(root, "history"), 4, summary=summary).apply(batch, "epoch-0")  # as far as the stopped run came
-    assert whole and stream(spark, source, root, buckets=4).collect() == whole
+    whole = stream(spark, source, str(tmp_path / "whole")).collect()
+    HistoryStore(spark, os.path.join(root, "history")).apply(batch, "epoch-0")  # as far as the stopped run came
+    assert whole and stream(spark, source, root).collect() == whole
 
 
 def test_listing_stream_can_run_again(spark, tmp_path):
@@ -40,7 +38,7 @@ def test_listing_stream_can_run_again(spark, tmp_path):
     for i in range(2):
         spark.sql(page.format(i)).write.mode("append").parquet(source)
         streams.stream_listing_extraction(spark, source, root).collect()
-    assert {r.page_id for r in spark.read.option("recursiveFileLookup", "true").parquet(os.path.join(root, "errors", "data")).collect()} == {0, 1}
+    assert {r.page_id for r in spark.read.parquet(os.path.join(root, "errors")).collect()} == {0, 1}
 
 
 def test_quotes_that_never_close(spark):
@@ -62,14 +60,30 @@ def test_validation_of_clean_and_bad_tables(spark, tmp_path):
 
 
 def test_overlapping_runs_of_a_batch_store_it_once(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), OBSERVATION_SCHEMA)
+    table, late = (AppendTable(spark, str(tmp_path / "t"), OBSERVATION_SCHEMA) for _ in range(2))
     rows = _observations(spark, [_row("A", 10.0, 1), _row("B", 8.0, 2)])
-    entries, late = table.log.entries, AppendTable(spark, str(tmp_path), OBSERVATION_SCHEMA)
-    late.log.entries = lambda seen=entries(): seen  # has read the log before the other run commits
+    late.holds = lambda batch_id: False  # has looked before the other run was done
     assert table.append(rows, "batch") and late.append(rows, "batch")
     assert table.read().count() == 2 and not table.append(rows, "batch")
 
 
+def test_arriving_pages_add_to_the_raw_observations(spark, tmp_path):
+    # Made-up result pages: one with two cards, one without html and one without cards.
+    card = '<div data-component-type="s-search-result" data-asin="{0}"><h2 class="a-size-mini"><a>Lamp {0}</a></h2></div>'
+    pages = [(1, card.format("X1") + card.format("X2")), (2, None), (3, "<p>Sorry</p>"), (4, card.format("X1"))]
+    schema = "page_id long, term_id long, search_term string, page_no int, url string, fetched_at timestamp_ntz, html string"
+    source, root = str(tmp_path / "in"), str(tmp_path / "out")
+    observations = AppendTable(spark, str(tmp_path / "raw"), OBSERVATION_SCHEMA)
+    observations.append(_observations(spark, [_row("A", 10.0, 1)]), "first load")
+    for page_id, html in pages:
+        time = dt.datetime(2024, 1, page_id, 8)
+        spark.createDataFrame([(page_id, 1, "lamp", 1, "u", time, html)], schema).coalesce(1).write.mode("append").parquet(source)
+        rows = streams.stream_listing_observations(spark, observations, source, root, "market", files_per_trigger=1).collect()
+    found = sorted((r.product_id, r.product_name, r.scraped_at, r.source) for r in rows if r.source == "market")
+    assert found == [("X1", "Lamp X1", "2024-01-01 08:00:00.000000", "market"), ("X1", "Lamp X1", "2024-01-04 08:00:00.000000", "market"), ("X2", "Lamp X2", "2024-01-01 08:00:00.000000", "market")]
+    assert len(rows) == 4 and [r.page_id for r in spark.read.parquet(os.path.join(root, "errors")).collect()] == [2]
+
+
 def test_replaced_table_is_found_again_at_its_fixed_place(spark, small_dir, tmp_path):
     place = str(tmp_path / "warehouse")
     stored = jobs.replace_table_job(spark, small_dir, "fixed_place", place).first().row_count
