@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.llm.filters import passes, send_filter
-from pricelens.llm.words import NOT_SPACE, Words, distinct, mixed, shingles, split_words
+from pricelens.llm.words import NOT_SPACE, Words, distinct, mixed, shingles, small_batches, split_words
 from pricelens.session import checkpoint_root, work_dir
 
 #: Words in a shingle, and coordinates of a count vector.
@@ -38,6 +38,10 @@ ORDERS = 8
 TURNS = 2
 #: The most frequent shingles are sent to every task (16 bytes each), to be passed over while rarer ones are left.
 FREQUENT = 1 << 18
+#: Shingles that a task counts at a time to find frequent ones.
+COUNTED = 1 << 21
+#: Documents of a shingle in one block; a task compares two blocks.
+BLOCK = 1 << 12
 
 
 def _sets(column: pa.Array) -> Iterator[tuple[Words, np.ndarray]]:
@@ -51,9 +55,11 @@ def _sets(column: pa.Array) -> Iterator[tuple[Words, np.ndarray]]:
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per document, and rows for shingles that several documents of a batch share."""
+    """A row per document, and rows for shingles that stand in several of the last documents read."""
+    seen: list[np.ndarray] = []
+    kind = None
     for batch in batches:
-        seen = []
+        kind = batch.column(0).type
         for own, nodes in _sets(batch.column(1)):
             seen.append(own.hashes)
             nothing = pa.nulls(len(nodes), pa.int64())
@@ -64,14 +70,23 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "point": pa.array([zlib.compress(point, 1) for point in points.reshape(-1, GROUPS)], pa.binary()),
                 "shingle": nothing, "seen": nothing,
             })
-        found, counts = np.unique(np.concatenate(seen) if seen else np.zeros(0, np.uint64), return_counts=True)
-        found, counts = found[counts > 1], counts[counts > 1]
-        nothing = pa.nulls(len(found), pa.int64())
-        yield pa.record_batch({
-            "doc_id": pa.nulls(len(found), batch.column(0).type), "n": nothing, "node": nothing,
-            "point": pa.nulls(len(found), pa.binary()),
-            "shingle": found.view(np.int64), "seen": counts.astype(np.int64),
-        })
+            if sum(map(len, seen)) >= COUNTED:
+                yield _repeated(seen, kind)
+    if kind is not None:
+        yield _repeated(seen, kind)
+
+
+def _repeated(seen: list[np.ndarray], kind: pa.DataType) -> pa.RecordBatch:
+    """Rows for the shingles that occur more than once; ``seen`` is emptied."""
+    every = np.concatenate([np.zeros(0, np.uint64), *seen])
+    seen.clear()
+    every.sort()
+    found, counts = np.unique(every[1:][every[1:] == every[:-1]], return_counts=True)
+    nothing = pa.nulls(len(found), pa.int64())
+    return pa.record_batch({
+        "doc_id": pa.nulls(len(found), kind), "n": nothing, "node": nothing, "point": pa.nulls(len(found), pa.binary()),
+        "shingle": found.view(np.int64), "seen": counts.astype(np.int64) + 1,
+    })
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
@@ -147,14 +162,22 @@ def _boxes(level: tuple[np.ndarray, ...], width: int) -> tuple[np.ndarray, ...]:
     return np.maximum.reduceat(level[0], starts), np.maximum.reduceat(level[1], starts), np.minimum.reduceat(level[2], starts)
 
 
-def tree_pairs(leaves: tuple[np.ndarray, ...], percent: int, width: int = 8) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def tree_pairs(
+    leaves: tuple[np.ndarray, ...], percent: int, width: int = 8, labels: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of points whose groups allow enough overlap, from the root of a packed tree down.
 
-    Points are packed in order of size, so boxes hold sets of like sizes.
+    Points are packed in order of size, so boxes hold sets of like sizes.  With
+    ``labels``, pairs of one label are left out; points of frequent labels are
+    packed together, so that whole boxes of them are passed over.
     """
-    order = np.argsort(leaves[2], kind="stable")
+    labels = np.arange(len(leaves[2])) if labels is None else np.unique(labels, return_inverse=True)[1]
+    order = np.lexsort((leaves[2], np.bincount(labels, minlength=1)[labels]))
     levels = [tuple(part[order] for part in leaves)]
+    spans = [(labels[order], labels[order])]
     while len(levels[-1][0]) > width:
+        starts = np.arange(0, len(levels[-1][0]), width)
+        spans.append((np.minimum.reduceat(spans[-1][0], starts), np.maximum.reduceat(spans[-1][1], starts)))
         levels.append(_boxes(levels[-1], width))
     top = np.arange(len(levels[-1][0]))
     stack = [(len(levels) - 1, *(x.ravel() for x in np.meshgrid(top, top, indexing="ij")))]
@@ -164,11 +187,13 @@ def tree_pairs(leaves: tuple[np.ndarray, ...], percent: int, width: int = 8) ->
         if len(a) > 1 << 13:  # bounded memory, whatever the number of pairs
             stack += [(depth, a[: len(a) // 2], b[: len(a) // 2]), (depth, a[len(a) // 2 :], b[len(a) // 2 :])]
             continue
+        least, most = spans[depth]
+        apart = (least[a] != most[a]) | (least[b] != most[b]) | (least[a] != least[b])
+        a, b = a[apart], b[apart]
         near = _possible(*(tuple(part[at] for part in levels[depth]) for at in (a, b)), percent)
         a, b = a[near], b[near]
         if not depth:
-            apart = a != b
-            yield order[a[apart]], order[b[apart]]
+            yield order[a], order[b]
         elif len(a):
             below = np.arange(width)
             a = np.repeat(a[:, None] * width + below, width, axis=1).ravel()
@@ -185,9 +210,8 @@ def _search(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
         leaves = _leaves(table.column("point").combine_chunks(), table.column("n"))
         cuts = np.flatnonzero(np.diff(table.column("bucket").to_numpy())) + 1
         for lo, hi in zip([0, *cuts], [*cuts, len(node)]):
-            for a, b in tree_pairs(tuple(part[lo:hi] for part in leaves), percent):
+            for a, b in tree_pairs(tuple(part[lo:hi] for part in leaves), percent, labels=label[lo:hi]):
                 a, b = a + lo, b + lo
-                a, b = a[label[a] != label[b]], b[label[a] != label[b]]
                 yield pa.record_batch({"a": np.minimum(node[a], node[b]), "b": np.maximum(node[a], node[b])})
 
     held: list[pa.RecordBatch] = []
@@ -204,6 +228,30 @@ def _search(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
         yield from survivors(pa.Table.from_batches(held))
 
 
+def _in_blocks(placed: DataFrame) -> DataFrame:
+    """``bucket, node, label``: buckets of two blocks at most that together hold each pair of documents with a shingle in common.
+
+    ``placed`` has ``shingle, node, label``.  Pairs with one label need no
+    search, so a shingle's largest label is cut into blocks that each meet the
+    blocks of its other documents, but not one another.  Shingles with the same
+    documents are searched once, those with a single label not at all.
+    """
+    node_hash = F.xxhash64("node").cast("decimal(38,0)")
+    labels = placed.groupBy("shingle", "label").agg(F.sum(node_hash).alias("sum"), F.count(F.lit(1)).alias("n"))
+    alike = labels.groupBy("shingle").agg(
+        F.sum("sum").alias("sum"), F.sum("n").alias("count"), F.count(F.lit(1)).alias("labels"), F.max(F.struct("n", "label")).alias("main")
+    )
+    trees = alike.where("labels > 1").groupBy("sum", "count").agg(F.min(F.struct("shingle", "main")).alias("tree"))
+    main, blocks = F.ceil(F.col("tree.main.n") / BLOCK), F.ceil(F.col("tree.main.n") / BLOCK) + F.ceil((F.col("count") - F.col("tree.main.n")) / BLOCK)
+    trees = trees.select("tree.shingle", F.col("tree.main.label").alias("main_label"), main.cast("int").alias("main"), blocks.cast("int").alias("blocks"))
+
+    largest, spread = F.col("label") == F.col("main_label"), F.xxhash64("node", F.lit(1))
+    block = F.when(largest, F.pmod(spread, "main")).otherwise(F.col("main") + F.pmod(spread, F.col("blocks") - F.col("main"))).cast("int")
+    meets = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: (other != F.col("block")) & (~largest | (other >= F.col("main"))))
+    dealt = placed.join(trees, "shingle").withColumn("block", block).withColumn("other", F.explode(meets))
+    return dealt.select(F.xxhash64("shingle", F.least("block", "other"), F.greatest("block", "other")).alias("bucket"), "node", "label")
+
+
 def linked_groups(links: DataFrame) -> DataFrame:
     """``node, label`` of all nodes of the links ``a, b``; the label is the smallest node within reach."""
     checkpoint_root(links.sparkSession)
@@ -244,8 +292,14 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     Documents link when their sets of five-word shingles have a Jaccard
     similarity of at least ``percent`` per cent.  A text of fewer words is one
     shingle; one without words links with nothing.  Every row of ``docs`` gives
-    one row; equal texts are one point, however many there are.
+    one row; equal texts are one point, however many there are.  Other columns
+    of ``docs`` are not read.
     """
+    with small_batches(docs.sparkSession):
+        return _grouped(docs, percent)
+
+
+def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     spark = docs.sparkSession
     paths = {name: work_dir(spark, name) for name in ("measured", "shared", "points")}
     kind = docs.select("doc_id").schema["doc_id"].dataType.simpleString()
@@ -280,13 +334,8 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         links = found if links is None else links.union(found)
         placed = shared.join(linked_groups(links), "node", "left").select("shingle", "node", F.coalesce("label", "node").alias("label"))
 
-    # Shingles with the same documents need one tree; those within one group need none.
-    alike = placed.groupBy("shingle").agg(
-        F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("sum"), F.count(F.lit(1)).alias("count"), F.min("label").alias("low"), F.max("label").alias("high")
-    )
-    trees = alike.where("low < high").groupBy("sum", "count").agg(F.min("shingle").alias("shingle")).select("shingle")
-    leaves = placed.join(trees, "shingle").join(points, "node").withColumn("bucket", F.xxhash64("shingle"))
-    leaves = leaves.select("bucket", "node", "label", "n", "point").repartition("bucket").sortWithinPartitions("bucket")
+    leaves = _in_blocks(placed).join(points, "node").select("bucket", "node", "label", "n", "point")
+    leaves = leaves.repartition("bucket").sortWithinPartitions("bucket")
     pairs = leaves.mapInArrow(lambda rows: _search(rows, percent), "a long, b long").distinct()
     labels = linked_groups(links.union(_compare(docs, pairs, percent)))
 

@@ -8,11 +8,13 @@ per word.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 #: Bytes of letters, digits and everything beyond ASCII.
 ALPHANUMERIC = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
@@ -30,7 +32,7 @@ _powers: dict[int, np.ndarray] = {}
 def _power_table(factor: int, n: int) -> np.ndarray:
     known = _powers.get(factor)
     if known is None or len(known) < n:
-        steps = np.full(max(n, 1 << 20), factor, np.uint64)
+        steps = np.full(max(n, 1 << 18), factor, np.uint64)
         steps[0] = 1
         known = _powers[factor] = np.cumprod(steps, dtype=np.uint64)
     return known
@@ -43,6 +45,21 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+@contextmanager
+def small_batches(spark: SparkSession, size: str = "4m") -> Iterator[None]:
+    """While this lasts, Spark hands texts to Python in batches of about ``size``, so that tasks need little memory.
+
+    It holds for what is computed and stored meanwhile, not for what is read later.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 class Words(NamedTuple):
     """The words of consecutive texts: text ``i`` has ``hashes[first[i]:first[i + 1]]``."""
 
@@ -62,7 +79,7 @@ class Words(NamedTuple):
 
 
 def split_words(
-    column: pa.Array, word_bytes: np.ndarray, stems: Sequence[int] = (), chunk_bytes: int = 1 << 20, chunk_texts: int = 1 << 15,
+    column: pa.Array, word_bytes: np.ndarray, stems: Sequence[int] = (), chunk_bytes: int = 1 << 18, chunk_texts: int = 1 << 12,
     cased: bool = False,
 ) -> Iterator[Words]:
     """The words of a column's texts, about ``chunk_bytes`` of text at a time; NULL has none.

@@ -4,6 +4,7 @@ import re
 import numpy as np
 import pytest
 
+from pricelens.llm import jaccard_join
 from pricelens.llm.jaccard_join import near_duplicates, similar_groups, tree_pairs
 from tests.llm.brute import LOWER, texts_of
 
@@ -77,3 +78,22 @@ def test_tables(spark, small_dir, odd):
     folder = small_dir.replace("sf0.001", "odd") if odd else small_dir
     want = expected(texts_of(folder, "documents", "doc_id"))
     assert sorted(map(tuple, near_duplicates(spark, folder).collect()), key=repr) == sorted(want, key=repr)
+
+
+def test_blocks_hold_every_pair_of_two_labels(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK", 4)
+    # Shingle 1: a large group and some others; 2: the same documents; 3: a single group; 4: only small groups.
+    rows = [(s, node, 0 if node < 23 else node % 5) for s in (1, 2) for node in range(35)]
+    rows += [(3, node, 7) for node in range(50, 60)] + [(4, node, node // 2) for node in range(100, 121)]
+    buckets = {}
+    for r in jaccard_join._in_blocks(spark.createDataFrame(rows, "shingle long, node long, label long")).collect():
+        buckets.setdefault(r.bucket, []).append((r.node, r.label))
+    met = {(a, b) for bucket in buckets.values() for a, la in bucket for b, lb in bucket if a < b and la != lb}
+    assert met == {(a, b) for s, a, la in rows for t, b, lb in rows if s == t and a < b and la != lb}
+    assert max(map(len, buckets.values())) < 20 and not {n for bucket in buckets.values() for n, _ in bucket} & set(range(50, 60))
+
+
+def test_large_groups_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK", 3)
+    monkeypatch.setattr(jaccard_join, "TURNS", 1)
+    test_copies_chains_and_odd_rows(spark)
