@@ -21,13 +21,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm.words import ALPHANUMERIC, Words, split_words
+from pricelens.llm.words import ALPHANUMERIC, Words, small_batches, split_words
 from pricelens.session import work_dir
 
 #: Bytes of a word's beginning that stand for its stem where the word itself is unknown.
 STEMS = (6, 5, 4)
 #: Labelled texts that the model is fitted on, at most, of each label.
 SAMPLE = 10_000
+#: Texts scored at a time.
+ROWS = 1024
 #: Share of a term's own count that the prior adds to both sides.
 PRIOR = 0.01
 
@@ -135,6 +137,11 @@ def fit_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model
     ids; their ids are sent to every task.  An id with several labels counts as
     toxic if one of them says so.  Without labels every text scores 0.
     """
+    with small_batches(docs.sparkSession):
+        return _fitted(docs, labels, sample)
+
+
+def _fitted(docs: DataFrame, labels: DataFrame, sample: int) -> Model:
     spark = docs.sparkSession
     marked = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
     totals = {r["toxic"]: r["count"] for r in marked.groupBy("toxic").count().collect()}
@@ -180,7 +187,7 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
         field.nullable = True
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (rows.slice(start, ROWS) for rows in batches for start in range(0, rows.num_rows, ROWS)):
             x, n = np.array(list(_excess(batch.column(at), sent.value)) or np.zeros((0, 2))).T
             p = 1 / (1 + np.exp(-np.clip(sent.value.slope * x + sent.value.shift, -30, 30)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(p), pa.array(n.astype(np.int64))], [*batch.schema.names, "score", "n_passages"])
