@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm import decontamination, jaccard_join, mixing, sharding, toxicity
+from pricelens.llm.words import small_batches
 from pricelens.session import work_dir
 
 
@@ -71,8 +72,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words, or all words, of a benchmark item."""
     numbered = _numbered(docs)
-    found = decontamination.find_passages(numbered.select(F.col("key").alias("doc_id"), "text"), _table(spark, tables_dir, "benchmark"))
-    return _without(numbered, found.where("n_hit > 0"), docs.columns)
+    with small_batches(spark):
+        found = decontamination.find_passages(numbered.select(F.col("key").alias("doc_id"), "text"), _table(spark, tables_dir, "benchmark"))
+        return _without(numbered, found.where("n_hit > 0"), docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
