@@ -227,6 +227,17 @@ def search_frontier(terms: DataFrame, base_url: str = DEFAULT_BASE_URL, default_
     return expanded.select("term_id", "search_term", F.col("page_no").cast("int"), url.alias("url"))
 
 
+def crawl_backlog(terms: DataFrame, pages: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """The result pages still to be fetched, with the number of fetches that failed.
+
+    A stored page with html counts as fetched, whatever it holds and however
+    other fetches of it went.  Pages beyond a term's last one play no part.
+    """
+    tried = pages.groupBy("term_id", "page_no").agg(F.count(F.lit(1)).alias("fetches"), F.count("html").alias("stored"))
+    wanted = search_frontier(terms, base_url).join(tried, ["term_id", "page_no"], "left").where("stored IS NULL OR stored = 0")
+    return wanted.select("term_id", "search_term", "page_no", "url", F.coalesce("fetches", F.lit(0).cast("long")).alias("failed_fetches"))
+
+
 def search_term_yield(terms: DataFrame, pages: DataFrame, parsed: DataFrame) -> DataFrame:
     """Per term: pages fetched, failed pages, cards found and listings kept."""
     per_page_cards = listing_fields(parsed).groupBy("page_id").agg(
@@ -267,3 +278,10 @@ SELECT term_id, search_term, CAST(page_no AS INTEGER) AS page_no,
 FROM (SELECT term_id, search_term, unnest(generate_series(1, coalesce(max_pages, 3))) AS page_no
       FROM search_terms WHERE coalesce(max_pages, 3) >= 1)
 """
+
+# Reference SQL (DuckDB) for the pages still to be fetched.
+CRAWL_BACKLOG_SQL = f"""
+SELECT f.term_id, f.search_term, f.page_no, f.url, CAST(count(p.page_id) AS BIGINT) AS failed_fetches
+FROM ({SEARCH_FRONTIER_SQL}) f LEFT JOIN result_pages p ON p.term_id = f.term_id AND p.page_no = f.page_no
+GROUP BY ALL HAVING count(p.html) = 0
+"""

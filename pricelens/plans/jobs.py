@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricelens.operators import analytics, catalog, history, identity, listings, models, quality, reports, sketches, staging
+from pricelens.operators import analytics, catalog, comparisons, history, identity, listings, models, quality, reports, sketches, staging
+from pricelens.plans.incremental import withdraw_observations
 from pricelens.plans.store import AppendTable
 from pricelens.schemas import LISTING_SCHEMA, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 from pricelens.session import work_dir
@@ -494,6 +495,51 @@ def listing_observations_job(
     return table.read("listings")
 
 
+def refresh_price_history_job(
+    spark: SparkSession, tables_dir: str, csv_path: str, root: str, source: str = listings.DEFAULT_SOURCE, file_column: str | None = None
+) -> DataFrame:
+    """Rebuild the stored price history from all raw inputs: CSV exports and stored result pages.
+
+    The raw observations table is replaced with the loaded lines and the
+    listings, repeats included, and the history over it is stored.  Rejected
+    lines are kept under ``<root>/csv_load`` and failing pages under
+    ``<root>/listings``; neither stops the run.  Returns the stored history.
+    """
+    loaded = load_observations_csv_job(spark, csv_path, "csv_products", os.path.join(root, "csv"), file_column)
+    stamped = extract_listings_job(spark, tables_dir, tables.new_refresh(os.path.join(root, "listings")), source)
+    raw = loaded.select(*OBSERVATION_COLUMNS).unionByName(listings.listing_observations(stamped))
+    tables.replace_table(raw, "raw_products", os.path.join(root, "raw_products"))
+    tables.replace_table(history.price_history(spark.table("raw_products")), "product_price_history", os.path.join(root, "product_price_history"))
+    return spark.table("product_price_history")
+
+
+def withdraw_observations_job(
+    spark: SparkSession, tables_dir: str, source: str = "mock_store", first_date: str = "2026-04-06", last_date: str = "2026-04-12", root: str | None = None
+) -> DataFrame:
+    """Store the raw observations and their history, then withdraw one store's delivery from both."""
+    root = root or work_dir(spark, "withdrawal")
+    raw, models = (("withdrawal_raw", os.path.join(root, "raw")), ("withdrawal_history", os.path.join(root, "history")))
+    tables.replace_table(_obs(spark, tables_dir), *raw)
+    tables.replace_table(history.price_history(spark.table(raw[0])), *models)
+    return withdraw_observations(spark, raw, models, source, first_date, last_date)
+
+
+def discount_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparisons.discount_check(_obs(spark, tables_dir))
+
+
+def category_price_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparisons.category_price_index(_obs(spark, tables_dir))
+
+
+def listing_price_comparison_job(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
+    return comparisons.listing_price_comparison(listings.stamp_listings(_parsed(spark, tables_dir, partitions)), _obs(spark, tables_dir))
+
+
+def crawl_backlog_job(spark: SparkSession, tables_dir: str, base_url: str = listings.DEFAULT_BASE_URL) -> DataFrame:
+    return listings.crawl_backlog(read_table(spark, tables_dir, "search_terms"), _pages(spark, tables_dir), base_url)
+
+
 def dashboard_snapshot_job(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Everything one dashboard render shows, from one stored history snapshot."""
     loc = location or work_dir(spark, "dashboard-history")
