@@ -11,6 +11,7 @@ parts of a document in order of position, so no two parts are paired up.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -40,6 +41,9 @@ PARTS = (
 )
 
 
+#: Matches whose places are added up at a time.
+BLOCK = 256
+
 #: What must stand near a weak part of each role.
 COMPLEMENTS = {"identifier": ("secret",), "secret": ("identifier", "endpoint"), "endpoint": ("identifier", "secret")}
 #: Roles of which one is enough; of the others all are needed.
@@ -50,29 +54,36 @@ def _matches(text: Column, order: int, part: Part) -> Column:
     """Matches of one kind with start and end in code points.
 
     The texts between the matches and the matches themselves, in turn, add up
-    to the place of each match.
+    to the place of each match.  They are added up a block at a time, since a
+    list that grows is copied for each element it gets.
     """
     found = F.regexp_extract_all(text, F.lit(part.pattern), F.lit(0))
     measured = F.regexp_extract_all(text, F.lit(part.pattern), F.lit(part.group)) if part.group else found
     steps = F.arrays_zip(F.split(text, part.pattern, -1).alias("gap"), found.alias("hit"), measured.alias("core"))
-    none = F.array().cast("array<struct<start:int,order:int,stop:int,keep:boolean>>")
-    walk = F.aggregate(
-        F.filter(steps, lambda s: s["hit"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), none.alias("out")),
-        lambda acc, s: F.struct(
-            (acc["at"] + F.length(s["gap"]) + F.length(s["hit"])).alias("at"),
-            F.concat(
-                acc["out"],
-                F.array(F.struct(
-                    (acc["at"] + F.length(s["gap"])).alias("start"), F.lit(order).alias("order"),
-                    (acc["at"] + F.length(s["gap"]) + F.length(s["hit"])).alias("stop"),
-                    (F.length(s["core"]) >= part.shortest).alias("keep"),
-                )),
-            ).alias("out"),
-        ),
-        lambda acc: F.filter(acc["out"], lambda m: m["keep"]),
-    )
-    return F.when(text.rlike(part.pattern), walk).otherwise(none)
+    match = "struct<start:int,order:int,stop:int,keep:boolean>"
+
+    def add(acc: Column, s: Column) -> Column:
+        start = acc["at"] + F.length(s["gap"])
+        stop = start + F.length(s["hit"])
+        own = F.struct(start.alias("start"), F.lit(order).alias("order"), stop.alias("stop"), (F.length(s["core"]) >= part.shortest).alias("keep"))
+        return F.struct(stop.alias("at"), F.concat(acc["out"], F.array(own)).alias("out"))
+
+    def add_block(acc: Column, block: Column) -> Column:
+        own = F.aggregate(block, F.struct(acc["at"].alias("at"), F.array().cast(f"array<{match}>").alias("out")), add)
+        return _named(own, lambda done: F.struct(done["at"].alias("at"), F.concat(acc["out"], F.array(done["out"])).alias("out")))
+
+    def walk(hits: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(hits) / BLOCK).cast("int")), lambda k: F.slice(hits, k * BLOCK + 1, F.lit(BLOCK)))
+        empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{match}>>").alias("out"))
+        return F.aggregate(blocks, empty, add_block, lambda acc: F.filter(F.flatten(acc["out"]), lambda m: m["keep"]))
+
+    matches = _named(F.filter(steps, lambda s: s["hit"].isNotNull()), walk)
+    return F.when(text.rlike(part.pattern), matches).otherwise(F.array().cast(f"array<{match}>"))
+
+
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _listed(spans: Column) -> Column:
