@@ -139,10 +139,6 @@ def filled_daily_prices(obs: DataFrame) -> DataFrame:
     )
 
 
-def observed_days(obs: DataFrame) -> DataFrame:
-    return obs.select("product_id", time.price_date("scraped_at").alias("price_date")).distinct()
-
-
 # Reference SQL (DuckDB) for the analytics; ``{h}`` is the history query text.
 ANALYTICS_SQL_TEMPLATES = {
     "product_summary": """
