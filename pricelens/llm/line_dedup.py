@@ -8,11 +8,13 @@ missed because its lines stood apart before.  Each pair is aligned with patience
 diff, and aligned blocks of enough words are deleted from the later document.
 
 A passage may also begin or end inside a line, stand several times in a document
-or in another order than before.  So every run of enough words is looked up as
-well, wherever it stands, and the words of those that an earlier document holds
-are deleted.  A run is marked by the smallest hash of its halves; neighbouring
-runs mostly have the same mark, and only runs whose mark stands in several
-documents are compared.
+or in another order than before.  So the runs of enough words that no aligned
+block covers are looked up as well, and the words of those that an earlier
+document holds are deleted.  Runs inside a block need no look-up, and nobody
+needs to find them there: the earliest document with a run never has it in a
+block.  A run is marked by the smallest hash of its halves; neighbouring runs
+mostly have the same mark, and only runs whose mark stands in several documents
+are compared.
 """
 
 from __future__ import annotations
@@ -22,16 +24,17 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from pricelens.llm.filters import passes, send_filter
-from pricelens.llm.words import NOT_SPACE, rolled, split_words
+from pricelens.llm.words import NOT_SPACE, rolled, small_batches, split_words
 from pricelens.session import work_dir
 
 #: Words that an aligned block needs to be deleted.
@@ -39,8 +42,8 @@ LEAST_WORDS = 50
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-def _runs(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """A hash of the shortest run of enough words that begins at each line."""
+def _runs(batches: Iterator[pa.RecordBatch], least: int, wanted: Broadcast | None = None) -> Iterator[pa.RecordBatch]:
+    """A hash of the shortest run of enough words that begins at each line, if the filter lets it through."""
     for batch in batches:
         owners, runs = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
         for i in range(batch.num_rows):
@@ -51,8 +54,11 @@ def _runs(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBa
             start = np.flatnonzero((words > 0) & (end < len(counted)))
             owners.append(np.full(len(start), i))
             runs.append(summed[end[start]] - summed[start])
-        held = batch.select(["node", "place"]).take(pa.array(np.concatenate(owners)))
-        yield pa.RecordBatch.from_arrays([*held.columns, pa.array(np.concatenate(runs).view(np.int64))], ["node", "place", "run"])
+        owner, run = np.concatenate(owners), np.concatenate(runs).view(np.int64)
+        if wanted is not None:
+            keep = passes(wanted.value, run)
+            owner, run = owner[keep], run[keep]
+        yield pa.record_batch({"number": batch.column("number").take(pa.array(owner)), "run": run})
 
 
 def _anchors(a: list, b: list) -> list[tuple[int, int]]:
@@ -92,24 +98,42 @@ def aligned_lines(a: list, b: list) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-def _repeated(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """The lines of the later document that stand in long enough aligned blocks."""
+def _blocks(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """The aligned blocks of enough words: their lines and words in the later document, from the first to before ``_end``."""
     for batch in batches:
+        found = []
         for i in range(batch.num_rows):
-            node, later, words, earlier = (batch.column(c)[i].as_py() for c in range(4))
-            blocks: list[list[tuple[int, int]]] = []
+            number, later, words, earlier = (batch.column(c)[i].as_py() for c in range(4))
+            counted = [0, *accumulate(words)]
+            blocks: list[list[int]] = []
+            before = None
             for x, y in aligned_lines(later, earlier):
-                if not blocks or blocks[-1][-1] != (x - 1, y - 1):
-                    blocks.append([])
-                blocks[-1].append((x, y))
-            lines = [x for block in blocks if sum(words[x] for x, _ in block) >= least for x, _ in block]
-            yield pa.record_batch({"node": pa.array([node], pa.int64()), "line": pa.array([lines], pa.list_(pa.int32()))})
-
-
-def _word_runs(texts: pa.Array, least: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Row, first word, hash and mark of every run of ``least`` words, many texts at a time."""
+                if before != (x - 1, y - 1):
+                    blocks.append([x, x])
+                blocks[-1][1] = x + 1
+                before = x, y
+            found += [(number, x, end, counted[x], counted[end]) for x, end in blocks if counted[end] - counted[x] >= least]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([row[i] for row in found], kind) for i, kind in enumerate([pa.int64(), *[pa.int32()] * 4])],
+            ["number", "line", "line_end", "word", "word_end"],
+        )
+
+
+def _covered(blocks: pa.Array, row: np.ndarray, least: int) -> np.ndarray:
+    """Which runs of words lie within one block of their text; ``row`` has each run's text, with all runs of a text in order."""
+    covered = np.zeros(len(row) + 1, np.int64)
+    for i in np.unique(row).tolist():
+        first = np.searchsorted(row, i)
+        for block in blocks[i].as_py() or ():
+            covered[first + block["word"]] += 1
+            covered[first + block["word_end"] - least + 1] -= 1
+    return np.cumsum(covered[:-1]) > 0
+
+
+def _word_runs(batch: pa.RecordBatch, least: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Row, first word, hash and mark of every run of ``least`` words outside the blocks, many texts at a time."""
     half = (least + 1) // 2
-    for words in split_words(texts, NOT_SPACE, cased=True):
+    for words in split_words(batch.column("text"), NOT_SPACE, cased=True):
         runs, marks, width = rolled(words.hashes, least), rolled(words.hashes, half), 1
         while width < least - half + 1:  # the smallest of ever more neighbours
             step = min(width, least - half + 1 - width)
@@ -117,6 +141,8 @@ def _word_runs(texts: pa.Array, least: int) -> Iterator[tuple[np.ndarray, ...]]:
         n = np.maximum(np.diff(words.first) - least + 1, 0)
         owner = np.repeat(np.arange(len(n)), n)
         start = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
+        keep = ~_covered(batch.column("blocks"), owner + words.row, least)
+        owner, start = owner[keep], start[keep]
         at = words.first[owner] + start
         yield owner + words.row, start, runs[at].view(np.int64), marks[at].view(np.int64)
 
@@ -124,50 +150,72 @@ def _word_runs(texts: pa.Array, least: int) -> Iterator[tuple[np.ndarray, ...]]:
 def _marks(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
     """The marks of each text; neighbouring runs with the same mark give one row."""
     for batch in batches:
-        for row, _, _, mark in _word_runs(batch.column(1), least):
+        for row, _, _, mark in _word_runs(batch, least):
             new = np.ones(len(row), bool)
             new[1:] = (row[1:] != row[:-1]) | (mark[1:] != mark[:-1])
-            yield pa.record_batch({"node": batch.column(0).take(pa.array(row[new])), "mark": mark[new]})
+            yield pa.record_batch({"number": batch.column("number").take(pa.array(row[new])), "mark": mark[new]})
 
 
 def _marked_runs(batches: Iterator[pa.RecordBatch], wanted: np.ndarray, least: int) -> Iterator[pa.RecordBatch]:
     """The runs of words whose marks the filter lets through."""
     for batch in batches:
-        for row, start, run, mark in _word_runs(batch.column(2), least):
+        for row, start, run, mark in _word_runs(batch, least):
             keep = passes(wanted, mark)
-            held = batch.select(["node", "place"]).take(pa.array(row[keep]))
-            yield pa.RecordBatch.from_arrays([*held.columns, pa.array(run[keep]), pa.array(start[keep].astype(np.int32))], ["node", "place", "run", "start"])
+            yield pa.record_batch({
+                "number": batch.column("number").take(pa.array(row[keep])), "run": run[keep], "start": start[keep].astype(np.int32),
+            })
+
+
+def _stored(table: DataFrame, name: str) -> DataFrame:
+    """The table, written and read again, so that Spark knows its size when it joins it and can split what is frequent."""
+    path = work_dir(table.sparkSession, name)
+    table.write.option("compression", "zstd").parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
+def _first_holders(held: DataFrame, key: str) -> DataFrame:
+    """The key and ``earlier``, the earliest document with it, for the keys that several documents hold."""
+    return held.groupBy(key).agg(F.min("number").alias("earlier"), F.max("number").alias("last")).where("earlier < last").drop("last")
+
+
+def _aligned_blocks(texts: DataFrame, least: int) -> DataFrame:
+    """``number, blocks``: what patience diff aligns with earlier documents; ``texts`` has ``number, text``."""
+    lines = F.split("text", "\n", -1)
+    # Equal rows are stored once, so that the joins below need no grouping.
+    stored = _stored(texts.select(
+        "number",
+        F.transform(lines, lambda x: F.xxhash64(x)).alias("lines"),
+        F.transform(lines, lambda x: F.regexp_count(x, F.lit(r"\S+"))).alias("words"),
+    ).dropDuplicates(["number"]), "lines")
+    first = _stored(_first_holders(stored.mapInArrow(lambda rows: _runs(rows, least), "number long, run long"), "run"), "first-holders")
+    sent = send_filter(first.select("run"))
+    held = stored.mapInArrow(lambda rows: _runs(rows, least, sent), "number long, run long")
+    pairs = held.join(first, "run").where("number != earlier").select("number", "earlier").distinct()
+    both = pairs.join(stored, "number").join(stored.select(F.col("number").alias("earlier"), F.col("lines").alias("earlier_lines")), "earlier")
+    found = both.select("number", "lines", "words", "earlier_lines").mapInArrow(
+        lambda rows: _blocks(rows, least), "number long, line int, line_end int, word int, word_end int"
+    )
+    return found.groupBy("number").agg(F.collect_set(F.struct("line", "line_end", "word", "word_end")).alias("blocks"))
 
 
 def _repeated_words(texts: DataFrame, least: int) -> DataFrame:
-    """``node, starts``: the first words of all runs that an earlier document holds; ``texts`` has ``node, place, text``."""
-    spark = texts.sparkSession
-    marks = texts.select("node", "text").mapInArrow(lambda rows: _marks(rows, least), "node long, mark long")
-    several = marks.groupBy("mark").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    sent = send_filter(several.select("mark"))
-    schema = StructType([*texts.select("node", "place").schema, StructField("run", LongType())]).add("start", "integer")
-    paths = {name: work_dir(spark, name) for name in ("word-runs", "first-word-runs")}
-    texts.select("node", "place", "text").mapInArrow(lambda rows: _marked_runs(rows, sent.value, least), schema).write.parquet(paths["word-runs"])
-    runs = spark.read.parquet(paths["word-runs"])
-    # Both sides are stored, so that Spark can split a run that very many documents hold when it joins them.
-    _first_holders(runs).write.parquet(paths["first-word-runs"])
-    found = runs.select("run", "node", "start").join(spark.read.parquet(paths["first-word-runs"]), "run").where("node != earlier")
-    return found.groupBy("node").agg(F.collect_set("start").alias("starts"))
-
-
-def _first_holders(held: DataFrame) -> DataFrame:
-    """``run, earlier``: the earliest document of each run that several documents hold."""
-    first = held.groupBy("run").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first != last")
-    return first.select("run", F.col("first.node").alias("earlier"))
-
-
-def without_passages(text: str, lines: set[int], starts: list[int], least: int) -> tuple[str, int]:
-    """The text without these lines and the runs of ``least`` words from these words on, and how many lines that changed.
+    """``number, starts``: the first words of the runs outside the blocks that an earlier document holds."""
+    marks = texts.mapInArrow(lambda rows: _marks(rows, least), "number long, mark long")
+    sent = send_filter(_first_holders(marks, "mark").select("mark"))
+    runs = _stored(texts.mapInArrow(lambda rows: _marked_runs(rows, sent.value, least), "number long, run long, start int"), "word-runs")
+    found = runs.join(_stored(_first_holders(runs, "run"), "first-word-runs"), "run").where("number != earlier")
+    return found.groupBy("number").agg(F.collect_set("start").alias("starts"))
+
+
+def without_passages(text: str, blocks: list[dict[str, int]], starts: list[int], least: int) -> tuple[str, int]:
+    """The text without these blocks and the runs of ``least`` words from these words on, and how many lines that changed.
 
     A line goes as a whole if nothing is left of it, or if it is blank and
     stands between deleted words.
     """
-    gone = {at for start in starts for at in range(start, start + least)}
+    lines = {at for block in blocks for at in range(block["line"], block["line_end"])}
+    gone = {at for block in blocks for at in range(block["word"], block["word_end"])}
+    gone.update(at for start in starts for at in range(start, start + least))
     kept, changed, at = [], 0, 0
     for i, line in enumerate(text.split("\n")):
         words = [m.span() for m in WORD.finditer(line)]
@@ -197,41 +245,27 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
     texts stay as they are.  ``n_dropped`` counts the lines that were deleted,
     in whole or in part.
     """
-    spark = docs.sparkSession
-    path = work_dir(spark, "lines")
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("node"))
-    placed = keyed.where("text != ''").select("node", F.struct(F.col("doc_id").isNull(), "doc_id", "node").alias("place"), "text")
-    lines = F.split("text", "\n", -1)
-    placed.select(
-        "node", "place",
-        F.transform(lines, lambda x: F.xxhash64(x)).alias("lines"),
-        F.transform(lines, lambda x: F.regexp_count(x, F.lit(r"\S+"))).alias("words"),
-    ).dropDuplicates(["node"]).write.parquet(path)
-    # Equal rows are stored once, so that the joins below need no grouping and Spark can split them.
-    stored = spark.read.parquet(path)
-    held_schema = StructType([stored.schema["node"], stored.schema["place"], StructField("run", LongType())])
-    held = stored.mapInArrow(lambda rows: _runs(rows, least_words), held_schema)
-    # Stored, so that Spark can split a run that very many documents hold when it joins them.
-    first_path = work_dir(spark, "first-holders")
-    _first_holders(held).write.parquet(first_path)
-    pairs = held.select("run", "node").join(spark.read.parquet(first_path), "run").where("node != earlier").select("node", "earlier").distinct()
-
-    both = pairs.join(stored.select("node", "lines", "words"), "node").join(
-        stored.select(F.col("node").alias("earlier"), F.col("lines").alias("earlier_lines")), "earlier"
-    )
-    found = both.select("node", "lines", "words", "earlier_lines").mapInArrow(lambda rows: _repeated(rows, least_words), "node long, line array<int>")
-    dropped = found.select("node", F.explode("line").alias("line")).groupBy("node").agg(F.collect_set("line").alias("dropped"))
-    deleted = dropped.join(_repeated_words(placed, least_words), "node", "full")
+    texts = keyed.where("text != ''")
+    with small_batches(docs.sparkSession):
+        # Numbers in the order of the documents are cheaper to compare and to shuffle than ids of any type.
+        order = texts.select(F.col("doc_id").isNull().alias("no_id"), "doc_id", "node").distinct().orderBy("no_id", "doc_id", "node")
+        numbers = _stored(order.select("node", F.monotonically_increasing_id().alias("number")), "numbers")
+        blocks = _aligned_blocks(texts.join(numbers, "node").select("number", "text"), least_words)
+        known = _stored(numbers.join(blocks, "number", "left"), "blocks")
+        starts = _repeated_words(texts.join(known, "node").select("number", "text", "blocks"), least_words)
+        deleted = known.join(starts, "number", "left").where("blocks IS NOT NULL OR starts IS NOT NULL")
+        deleted = _stored(deleted.select("node", "blocks", "starts"), "deleted")
 
     @F.pandas_udf("text string, n_dropped long")
-    def rest(texts: pd.Series, lines: pd.Series, starts: pd.Series) -> pd.DataFrame:
+    def rest(texts: pd.Series, blocks: pd.Series, starts: pd.Series) -> pd.DataFrame:
         rows = [
-            (text, 0) if own is None and runs is None else without_passages(text, set(() if own is None else own), () if runs is None else runs.tolist(), least_words)
-            for text, own, runs in zip(texts, lines, starts)
+            (text, 0) if own is None and runs is None else without_passages(text, () if own is None else own, () if runs is None else runs.tolist(), least_words)
+            for text, own, runs in zip(texts, blocks, starts)
         ]
         return pd.DataFrame(rows, columns=["text", "n_dropped"])
 
-    return keyed.join(deleted, "node", "left").select("doc_id", rest("text", "dropped", "starts").alias("rest")).select("doc_id", "rest.*")
+    return keyed.join(deleted, "node", "left").select("doc_id", rest("text", "blocks", "starts").alias("rest")).select("doc_id", "rest.*")
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,3 +1,6 @@
+import os
+import re
+
 from pricelens.llm.line_dedup import aligned_lines, drop_repeated_passages
 
 
@@ -44,3 +47,30 @@ def test_passages_that_repeat_or_change_order_are_deleted_wherever_they_stand(sp
     first, second = ("\n".join(f"{name} line {i} of a made-up passage" for i in range(8)) for name in ("first", "second"))
     texts = [f"w\n{first}\n{second}\nv", f"x\n{first}\ny\n{first}\nz", f"{second}\nbetween\n{first}"]
     assert _cleaned(spark, *texts) == [(texts[0], 0), ("x\ny\nz", 16), ("between", 16)]
+
+
+def _without_repeats(texts, least=50):
+    """Brute force: the words of each text that stand in no run of ``least`` words which an earlier text holds."""
+    seen, out = set(), []
+    for text in texts:
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        runs = [hash(tuple(words[i : i + least])) for i in range(len(words) - least + 1)]
+        gone = {j for i, run in enumerate(runs) if run in seen for j in range(i, i + least)}
+        seen.update(runs)
+        out.append([word for i, word in enumerate(words) if i not in gone])
+    return out
+
+
+def test_all_documents_keep_just_the_words_that_are_new(spark, sf_dir):
+    docs = spark.read.parquet(os.path.join(sf_dir, "documents.parquet"))
+    rows = sorted((r.doc_id, r.text or "") for r in docs.select("doc_id", "text").collect())
+    got = {r.doc_id: re.findall(r"[^\x20\x09-\x0D]+", r.text or "") for r in drop_repeated_passages(docs).collect()}
+    wanted = _without_repeats([text for _, text in rows])
+    assert [got[doc_id] for doc_id, _ in rows] == wanted
+    assert sum(map(len, wanted)) < sum(len(text.split()) for _, text in rows)
+
+
+def test_a_passage_across_the_border_of_two_aligned_blocks_is_found(spark):
+    first, second = ("\n".join(f"{name} line {i} of a made-up passage" for i in range(8)) for name in ("first", "second"))
+    across = "\n".join([*first.split("\n")[-4:], *second.split("\n")[:4]])  # 28 words of each
+    assert _cleaned(spark, first, second, f"{first}\n{second}", f"own\n{across}\nwords") == [(first, 0), (second, 0), ("", 16), ("own\nwords", 8)]
