@@ -58,7 +58,7 @@ def _runs(batches: Iterator[pa.RecordBatch], least: int, wanted: Broadcast | Non
         if wanted is not None:
             keep = passes(wanted.value, run)
             owner, run = owner[keep], run[keep]
-        yield pa.record_batch({"number": batch.column("number").take(pa.array(owner)), "run": run})
+        yield pa.record_batch({"place": batch.column("place").take(pa.array(owner)), "run": run})
 
 
 def _anchors(a: list, b: list) -> list[tuple[int, int]]:
@@ -103,7 +103,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Record
     for batch in batches:
         found = []
         for i in range(batch.num_rows):
-            number, later, words, earlier = (batch.column(c)[i].as_py() for c in range(4))
+            node, later, words, earlier = (batch.column(c)[i].as_py() for c in range(4))
             counted = [0, *accumulate(words)]
             blocks: list[list[int]] = []
             before = None
@@ -112,10 +112,10 @@ def _blocks(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Record
                     blocks.append([x, x])
                 blocks[-1][1] = x + 1
                 before = x, y
-            found += [(number, x, end, counted[x], counted[end]) for x, end in blocks if counted[end] - counted[x] >= least]
+            found += [(node, x, end, counted[x], counted[end]) for x, end in blocks if counted[end] - counted[x] >= least]
         yield pa.RecordBatch.from_arrays(
             [pa.array([row[i] for row in found], kind) for i, kind in enumerate([pa.int64(), *[pa.int32()] * 4])],
-            ["number", "line", "line_end", "word", "word_end"],
+            ["node", "line", "line_end", "word", "word_end"],
         )
 
 
@@ -153,7 +153,7 @@ def _marks(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordB
         for row, _, _, mark in _word_runs(batch, least):
             new = np.ones(len(row), bool)
             new[1:] = (row[1:] != row[:-1]) | (mark[1:] != mark[:-1])
-            yield pa.record_batch({"number": batch.column("number").take(pa.array(row[new])), "mark": mark[new]})
+            yield pa.record_batch({"node": batch.column("node").take(pa.array(row[new])), "mark": mark[new]})
 
 
 def _marked_runs(batches: Iterator[pa.RecordBatch], wanted: np.ndarray, least: int) -> Iterator[pa.RecordBatch]:
@@ -162,7 +162,7 @@ def _marked_runs(batches: Iterator[pa.RecordBatch], wanted: np.ndarray, least: i
         for row, start, run, mark in _word_runs(batch, least):
             keep = passes(wanted, mark)
             yield pa.record_batch({
-                "number": batch.column("number").take(pa.array(row[keep])), "run": run[keep], "start": start[keep].astype(np.int32),
+                "place": batch.column("place").take(pa.array(row[keep])), "run": run[keep], "start": start[keep].astype(np.int32),
             })
 
 
@@ -173,38 +173,55 @@ def _stored(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.read.parquet(path)
 
 
-def _first_holders(held: DataFrame, key: str) -> DataFrame:
-    """The key and ``earlier``, the earliest document with it, for the keys that several documents hold."""
-    return held.groupBy(key).agg(F.min("number").alias("earlier"), F.max("number").alias("last")).where("earlier < last").drop("last")
+def _with_details(texts: DataFrame, details: DataFrame) -> DataFrame:
+    """All rows with what ``details`` has for their ``node``, else NULL; only texts that may have some are shuffled."""
+    sent = send_filter(details.select("node"))
+
+    @F.pandas_udf("boolean")
+    def listed(node: pd.Series) -> pd.Series:
+        return pd.Series(passes(sent.value, node.to_numpy()))
+
+    return texts.where(listed("node")).join(details, "node", "left").unionByName(texts.where(~listed("node")), allowMissingColumns=True)
+
+
+def _first_holders(held: DataFrame) -> DataFrame:
+    """``run, earlier``: the earliest document of each run that several documents hold."""
+    first = held.groupBy("run").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first != last")
+    return first.select("run", F.col("first.node").alias("earlier"))
 
 
 def _aligned_blocks(texts: DataFrame, least: int) -> DataFrame:
-    """``number, blocks``: what patience diff aligns with earlier documents; ``texts`` has ``number, text``."""
+    """``node, blocks``: what patience diff aligns with earlier documents; ``texts`` has ``node, place, text``."""
     lines = F.split("text", "\n", -1)
     # Equal rows are stored once, so that the joins below need no grouping.
     stored = _stored(texts.select(
-        "number",
+        "node", "place",
         F.transform(lines, lambda x: F.xxhash64(x)).alias("lines"),
         F.transform(lines, lambda x: F.regexp_count(x, F.lit(r"\S+"))).alias("words"),
-    ).dropDuplicates(["number"]), "lines")
-    first = _stored(_first_holders(stored.mapInArrow(lambda rows: _runs(rows, least), "number long, run long"), "run"), "first-holders")
+    ).dropDuplicates(["node"]), "lines")
+    held_schema = f"place {texts.schema['place'].dataType.simpleString()}, run long"
+    first = _stored(_first_holders(stored.mapInArrow(lambda rows: _runs(rows, least), held_schema)), "first-holders")
     sent = send_filter(first.select("run"))
-    held = stored.mapInArrow(lambda rows: _runs(rows, least, sent), "number long, run long")
-    pairs = held.join(first, "run").where("number != earlier").select("number", "earlier").distinct()
-    both = pairs.join(stored, "number").join(stored.select(F.col("number").alias("earlier"), F.col("lines").alias("earlier_lines")), "earlier")
-    found = both.select("number", "lines", "words", "earlier_lines").mapInArrow(
-        lambda rows: _blocks(rows, least), "number long, line int, line_end int, word int, word_end int"
+    held = stored.mapInArrow(lambda rows: _runs(rows, least, sent), held_schema).select("run", "place.node")
+    pairs = held.join(first, "run").where("node != earlier").select("node", "earlier").distinct()
+    both = pairs.join(stored.drop("place"), "node").join(stored.select(F.col("node").alias("earlier"), F.col("lines").alias("earlier_lines")), "earlier")
+    found = both.select("node", "lines", "words", "earlier_lines").mapInArrow(
+        lambda rows: _blocks(rows, least), "node long, line int, line_end int, word int, word_end int"
     )
-    return found.groupBy("number").agg(F.collect_set(F.struct("line", "line_end", "word", "word_end")).alias("blocks"))
+    return found.groupBy("node").agg(F.collect_set(F.struct("line", "line_end", "word", "word_end")).alias("blocks"))
 
 
 def _repeated_words(texts: DataFrame, least: int) -> DataFrame:
-    """``number, starts``: the first words of the runs outside the blocks that an earlier document holds."""
-    marks = texts.mapInArrow(lambda rows: _marks(rows, least), "number long, mark long")
-    sent = send_filter(_first_holders(marks, "mark").select("mark"))
-    runs = _stored(texts.mapInArrow(lambda rows: _marked_runs(rows, sent.value, least), "number long, run long, start int"), "word-runs")
-    found = runs.join(_stored(_first_holders(runs, "run"), "first-word-runs"), "run").where("number != earlier")
-    return found.groupBy("number").agg(F.collect_set("start").alias("starts"))
+    """``node, starts``: the first words of the runs outside the blocks that an earlier document holds."""
+    marks = texts.select("node", "text", "blocks").mapInArrow(lambda rows: _marks(rows, least), "node long, mark long")
+    several = marks.groupBy("mark").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    sent = send_filter(several.select("mark"))
+    runs = texts.select("place", "text", "blocks").mapInArrow(
+        lambda rows: _marked_runs(rows, sent.value, least), f"place {texts.schema['place'].dataType.simpleString()}, run long, start int"
+    )
+    runs = _stored(runs, "word-runs")
+    found = runs.select("run", "place.node", "start").join(_stored(_first_holders(runs), "first-word-runs"), "run").where("node != earlier")
+    return found.groupBy("node").agg(F.collect_set("start").alias("starts"))
 
 
 def without_passages(text: str, blocks: list[dict[str, int]], starts: list[int], least: int) -> tuple[str, int]:
@@ -246,16 +263,11 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
     in whole or in part.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("node"))
-    texts = keyed.where("text != ''")
+    texts = keyed.where("text != ''").select("node", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "node").alias("place"), "text")
     with small_batches(docs.sparkSession):
-        # Numbers in the order of the documents are cheaper to compare and to shuffle than ids of any type.
-        order = texts.select(F.col("doc_id").isNull().alias("no_id"), "doc_id", "node").distinct().orderBy("no_id", "doc_id", "node")
-        numbers = _stored(order.select("node", F.monotonically_increasing_id().alias("number")), "numbers")
-        blocks = _aligned_blocks(texts.join(numbers, "node").select("number", "text"), least_words)
-        known = _stored(numbers.join(blocks, "number", "left"), "blocks")
-        starts = _repeated_words(texts.join(known, "node").select("number", "text", "blocks"), least_words)
-        deleted = known.join(starts, "number", "left").where("blocks IS NOT NULL OR starts IS NOT NULL")
-        deleted = _stored(deleted.select("node", "blocks", "starts"), "deleted")
+        blocks = _stored(_aligned_blocks(texts, least_words), "blocks")
+        starts = _repeated_words(_with_details(texts, blocks), least_words)
+        deleted = _stored(blocks.join(starts, "node", "full"), "deleted")
 
     @F.pandas_udf("text string, n_dropped long")
     def rest(texts: pd.Series, blocks: pd.Series, starts: pd.Series) -> pd.DataFrame:
@@ -265,7 +277,7 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
         ]
         return pd.DataFrame(rows, columns=["text", "n_dropped"])
 
-    return keyed.join(deleted, "node", "left").select("doc_id", rest("text", "blocks", "starts").alias("rest")).select("doc_id", "rest.*")
+    return _with_details(keyed, deleted).select("doc_id", rest("text", "blocks", "starts").alias("rest")).select("doc_id", "rest.*")
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
