@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricelens.operators import analytics, catalog, comparisons, history, identity, listings, models, quality, reports, sketches, staging
+from pricelens.operators import analytics, catalog, comparisons, history, identity, insights, listings, models, quality, reports, sketches, staging
 from pricelens.plans.incremental import withdraw_observations
 from pricelens.plans.store import AppendTable
 from pricelens.schemas import LISTING_SCHEMA, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
@@ -540,6 +540,30 @@ def crawl_backlog_job(spark: SparkSession, tables_dir: str, base_url: str = list
     return listings.crawl_backlog(read_table(spark, tables_dir, "search_terms"), _pages(spark, tables_dir), base_url)
 
 
+def product_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.product_versions(_obs(spark, tables_dir))
+
+
+def best_value_products_job(spark: SparkSession, tables_dir: str, days: int = insights.CURRENT_DAYS) -> DataFrame:
+    return insights.best_value_products(_obs(spark, tables_dir), days)
+
+
+def price_drop_response_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.price_drop_response(_obs(spark, tables_dir))
+
+
+def enrich_listings_job(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
+    stamped = listings.stamp_listings(_parsed(spark, tables_dir, partitions))
+    return insights.enrich_listings(stamped, read_table(spark, tables_dir, "product_catalogue"))
+
+
+def search_rank_history_job(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
+    """Search ranks by day; the cards' places and ids are stored first, so that pages are parsed once."""
+    path = work_dir(spark, "ranked-cards")
+    listings.product_cards(_parsed(spark, tables_dir, partitions)).select("page_id", "card_pos", "data_asin").write.parquet(path)
+    return insights.search_rank_history(_pages(spark, tables_dir), spark.read.parquet(path))
+
+
 def dashboard_snapshot_job(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Everything one dashboard render shows, from one stored history snapshot."""
     loc = location or work_dir(spark, "dashboard-history")
