@@ -51,13 +51,19 @@ def mark_revisits(pages: DataFrame) -> DataFrame:
 
     Of equal payloads the one with the largest ``page_id`` is kept; rows that
     share that id and payload are all responses.  NULL html is an empty payload.
+
+    Only headers are shuffled to find repeated digests.  These are stored, so
+    Spark knows their size when it joins them to the pages: few are broadcast, and
+    with many the pages of a very frequent payload are split over several tasks.
     """
+    spark, path = pages.sparkSession, work_dir(pages.sparkSession, "repeated-payloads")
     payload = F.coalesce(F.col("html"), F.lit(""))
     headers = pages.select(
         "page_id", "url", payload.alias("payload"), F.octet_length(payload).cast("long").alias("payload_bytes"), payload_digest(payload).alias("payload_digest")
     )
-    originals = headers.groupBy("payload_digest").agg(F.max("page_id").alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    # Payloads that occur once need no original, so only repeated digests take part in the join.
+    repeated = headers.groupBy("payload_digest").agg(F.max("page_id").alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    repeated.select("payload_digest", "original").write.parquet(path)
+    originals = spark.read.parquet(path)
     revisit = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original"))
     return headers.join(originals, "payload_digest", "left").select(
         *headers.columns,
@@ -69,6 +75,7 @@ def mark_revisits(pages: DataFrame) -> DataFrame:
 def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z") -> None:
     """Write one record per page to gzipped archives in the new folder ``path``.
 
+    Each archive is compressed as a whole, not record by record, so it is read from its start.
     ``date`` is the capture time given to all records.
     """
     marked = mark_revisits(pages)

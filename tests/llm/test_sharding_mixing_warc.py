@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.mixing import mix_sources, mixed_documents
 from pricelens.llm.sharding import Shard, assign_shards, shard_documents, shard_placement
-from pricelens.llm.warc import archive_pages, read_archives, resolve_revisits, write_archives
+from pricelens.llm.warc import archive_pages, mark_revisits, read_archives, resolve_revisits, write_archives
 
 
 def table(folder, name):
@@ -124,3 +124,25 @@ def test_archives_of_pages(spark, sf_dir, scale):
     folder = sf_dir.replace("sf0.01", scale)
     got = sorted((tuple(r)[:5] for r in archive_pages(spark, folder).collect()), key=repr)
     assert got == _expected_records([(r["page_id"], r["html"]) for r in table(folder, "pages")])
+
+
+def test_pages_of_a_frequent_payload_are_split_over_tasks(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    html = F.when(F.col("id") % 3 == 0, F.repeat(F.lit("not found "), 500)).otherwise(F.concat(F.lit("page "), (F.col("id") / 2).cast("long")))
+    pages = spark.range(0, 6000, 1, 8).select(F.col("id").alias("page_id"), F.lit("http://a.test/").alias("url"), html.alias("html"))
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        marked = mark_revisits(pages)
+        rows = marked.collect()
+        plan = marked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert "skew=true" in plan
+    assert {(r.record_type, r.refers_to) for r in rows if r.page_id % 3 == 0} == {("response", None), ("revisit", 5997)}
+    assert len(rows) == 6000
