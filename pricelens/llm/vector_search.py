@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricelens.session import work_dir
+
 #: Queries searched in one pass over the vectors; they are sent to every task.
 QUERIES_PER_PASS = 4096
 #: Segments of each resolution, coarse to fine.
@@ -79,7 +81,9 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFram
     spark = vectors.sparkSession
     queries = queries.where("vec_id IS NOT NULL AND vector IS NOT NULL").select("vec_id", "vector").distinct()
     vectors = vectors.where("vec_id IS NOT NULL AND vector IS NOT NULL").select("vec_id", "vector")
-    found = spark.createDataFrame([], "query_id long, vec_id long, score long")
+    # Each pass is stored, so neither the plan nor what executors hold grows with the number of queries.
+    schema, path = "query_id long, vec_id long, score long", work_dir(spark, "nearest-vectors")
+    spark.createDataFrame([], schema).write.parquet(path)
     blocks = math.ceil(queries.count() / QUERIES_PER_PASS)
     for block in range(blocks):
         own = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toPandas()
@@ -100,7 +104,9 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFram
             for b in best.values():
                 yield pa.record_batch({"query_id": b.ids[b.found[0]], "vec_id": b.found[1], "score": b.found[2]})
 
-        found = found.union(vectors.mapInArrow(search, "query_id long, vec_id long, score long"))
+        vectors.mapInArrow(search, schema).write.mode("append").parquet(path)
+        sent.destroy()
+    found = spark.read.schema(schema).parquet(path)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from pricelens.llm import vector_search
 from pricelens.llm.vector_search import nearest_vectors, top_products, whole_numbers
 
 
@@ -26,6 +27,15 @@ def test_odd_vectors(spark):
     assert top_products(table.limit(0), table).collect() == []
 
 
+def test_passes_are_stored_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "QUERIES_PER_PASS", 1)
+    rows = [(i, [math.cos(i * j) for j in range(5)]) for i in range(220)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").select("vec_id", whole_numbers(F.col("embedding")).alias("vector"))
+    found = top_products(table.where("vec_id % 50 = 0"), table)
+    assert sorted(map(tuple, found.collect())) == expected(rows)
+    assert "Union" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_tables(spark, small_dir, scale):
     folder = small_dir.replace("sf0.001", scale)
