@@ -1,6 +1,8 @@
 import datetime as dt
 import os
 
+import pyarrow as pa
+
 from pricelens.functions.html_cards import parse_cards
 from pricelens.operators import listings
 from pricelens.plans import jobs
@@ -174,3 +176,14 @@ def test_errors_of_missing_and_broken_pages(spark, tmp_path):
     stamped = jobs.extract_listings_job(spark, str(tmp_path), str(tmp_path / "out"), partitions=3)
     assert [(r.page_id, r.asin, r.title) for r in stamped.collect()] == [(0, "X1", "Lamp")]
     assert sorted(r.page_id for r in jobs.extraction_errors_job(spark, str(tmp_path), str(tmp_path / "out")).collect()) == [1, 3]
+
+
+def test_cards_leave_python_a_few_pages_at_a_time():
+    n = 2 * listings.PAGES_AT_ONCE + 1
+    ids = list(range(n))
+    batch = pa.RecordBatch.from_pydict(
+        {"page_id": ids, "term_id": ids, "search_term": ["lamp"] * n, "fetched_at": [FETCHED] * n, "html": [PAGE] * (n - 1) + [None]}
+    )
+    parts = list(listings._split_pages([batch]))
+    assert [p.num_rows for p in parts] == [13 * listings.PAGES_AT_ONCE] * 2 + [1]
+    assert sorted(set(i for p in parts for i in p.column(0).to_pylist())) == ids
