@@ -144,12 +144,15 @@ def page_stream(spark: SparkSession, folder: str, files_per_trigger: int | None
 
 
 def _parse_once(spark: SparkSession, root: str) -> Callable[[DataFrame, int], DataFrame]:
-    """A step that stores the parse of a micro-batch of pages and its failing pages, and returns the parse."""
+    """A step that stores the parse of a micro-batch of pages and its failing pages, and returns the parse.
+
+    The pages of the few files in a micro-batch are dealt over all cores.
+    """
     parsed = AppendTable(spark, os.path.join(root, "parsed"), listings.PARSED_SCHEMA)
     errors = AppendTable(spark, os.path.join(root, "errors"), T.StructType.fromDDL("page_id long, error string"))
 
     def parse(batch: DataFrame, epoch: int) -> DataFrame:
-        parsed.append(listings.split_pages(batch), f"epoch-{epoch}")
+        parsed.append(listings.split_pages(batch, spark.sparkContext.defaultParallelism), f"epoch-{epoch}")
         own = parsed.read(f"epoch-{epoch}")
         errors.append(listings.errors_of(own), f"epoch-{epoch}")
         return own

@@ -8,6 +8,7 @@ from pricelens.operators import listings
 from pricelens.plans import jobs
 from pricelens.schemas import OBSERVATION_SCHEMA
 from pricelens.sources import tables
+from pricelens.streaming import jobs as streams
 from tests.oracle import check
 
 FETCHED = dt.datetime(2026, 5, 1, 10, 0, 0, 123456)
@@ -187,3 +188,10 @@ def test_cards_leave_python_a_few_pages_at_a_time():
     parts = list(listings._split_pages([batch]))
     assert [p.num_rows for p in parts] == [13 * listings.PAGES_AT_ONCE] * 2 + [1]
     assert sorted(set(i for p in parts for i in p.column(0).to_pylist())) == ids
+
+
+def test_streamed_pages_of_one_file_are_parsed_by_several_tasks(spark, tmp_path):
+    source, root = str(tmp_path / "pages"), str(tmp_path / "out")
+    pages_df(spark, [(i, PAGE) for i in range(40)]).coalesce(1).write.parquet(source)
+    assert streams.stream_listing_extraction(spark, source, root).count() == 40 * 11
+    assert len(list((tmp_path / "out" / "parsed").glob("*/part-*.parquet"))) > 1
