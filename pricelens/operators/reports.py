@@ -72,6 +72,18 @@ def dashboard_kpis(hist: DataFrame) -> DataFrame:
     )
 
 
+def headline_figures(pairs: DataFrame, drops: DataFrame) -> DataFrame:
+    """The dashboard's figures from the distinct name and category pairs and from partial ``drops`` and ``change_sum``."""
+    products = pairs.groupBy("category").agg(F.count(F.lit(1)).alias("n")).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_products"), F.count(F.lit(1)).alias("category_count")
+    )
+    changes = drops.agg(
+        F.coalesce(F.sum("drops"), F.lit(0)).cast("long").alias("price_drop_count"),
+        F.abs(F.try_divide(F.sum("change_sum"), F.sum("drops"))).alias("avg_price_drop"),
+    )
+    return products.crossJoin(changes).select("total_products", "price_drop_count", "avg_price_drop", "category_count")
+
+
 def category_stats(hist: DataFrame) -> DataFrame:
     """Per category: mean of daily means, lowest and highest daily price, distinct ids."""
     return hist.groupBy("category").agg(

@@ -13,19 +13,22 @@ costs no more than its own rows, however late they are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricelens.functions import money
 from pricelens.operators.history import (
     STATE_COLUMNS,
     aggregate_state,
     history_from_state,
+    id_window,
     merge_state,
+    trend_label,
     with_means,
     with_observed_day,
 )
-from pricelens.schemas import DAILY_COLUMNS, DAILY_KEY, HISTORY_COLUMNS
+from pricelens.schemas import DAILY_COLUMNS, DAILY_KEY, HISTORY_COLUMNS, PRICE_DROP
 from pricelens.sources.tables import path_exists
 
 
@@ -75,8 +78,11 @@ class HistoryStore:
         self.sums = AppendTable(spark, root, SUM_SCHEMA)
 
     def apply(self, batch: DataFrame, batch_id: str) -> bool:
-        """Add a batch of raw observations; False when it is stored already."""
-        return self.sums.append(aggregate_state(with_observed_day(batch), DAILY_KEY), batch_id)
+        """Add a batch of raw observations; False when it is stored already.
+
+        The sums of an id are stored together, so that ``drops_since`` finds its last day in one place.
+        """
+        return self.sums.append(aggregate_state(with_observed_day(batch), DAILY_KEY).repartition("product_id"), batch_id)
 
     def daily_prices(self) -> DataFrame:
         """The daily roll-up over all batches."""
@@ -85,3 +91,41 @@ class HistoryStore:
     def history(self, sums: DataFrame | None = None) -> DataFrame:
         """The price history over all batches, or over the given ``sums``."""
         return history_from_state(with_means(merge_state(sums or self.sums.read()))).select(*HISTORY_COLUMNS)
+
+    def drops_since(self, batch_id: str) -> DataFrame:
+        """The history's keys from the earliest day of the latest batch on, with their price drop now and before it.
+
+        ``now`` and ``before`` hold ``prev_price``, ``avg_price`` and
+        ``price_change``, and are NULL where the row is no price drop.  Earlier
+        days can't have changed; of them only the last row of each id is needed,
+        so the work follows the days that a batch reaches back, not the whole
+        history.
+        """
+        sums = self.sums.read_batches().select(*DAILY_KEY, "price_units", "price_count", "batch_id")
+        own = F.col("batch_id") == batch_id
+        day = F.coalesce("price_date", F.lit("0001-01-01").cast("date"))
+        first = F.lit(sums.where(own).agg(F.min(day).cast("string")).first()[0]).cast("date")
+        # The last row of an id before that day is also the last one in every batch that has a part of it.
+        place = F.struct("price_date", "product_name", F.col("category").isNull(), "category")
+        last = sums.where(day < first).groupBy("product_id", "batch_id").agg(F.max_by(F.struct(*sums.columns[1:-1]), place).alias("r"))
+        parts = sums.where(day >= first).unionByName(last.select("product_id", "r.*", "batch_id")).repartition("product_id")
+        earlier = [F.sum(F.when(~own, F.col(c))).alias(f"_{c}") for c in ("price_units", "price_count")]
+        rows = parts.groupBy(*DAILY_KEY).agg(F.sum("price_units").alias("price_units"), F.sum("price_count").alias("price_count"), *earlier)
+
+        w = id_window()
+        now = F.struct(money.mean_from_units("price_units", "price_count").alias("mean"), F.col("price_units").alias("units"), F.col("price_count").alias("count"))
+        before = F.struct(money.mean_from_units("_price_units", "_price_count").alias("mean"), F.col("_price_units").alias("units"), F.col("_price_count").alias("count"))
+        rows = rows.select(*DAILY_KEY, now.alias("now"), F.when(F.col("_price_count").isNotNull(), before).alias("before"))
+        rows = rows.withColumns({
+            "prev_now": F.lag("now").over(w),
+            "prev_before": F.last("before", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)),
+        })
+        return rows.where(day >= first).select(*DAILY_KEY, _drop("now").alias("now"), _drop("before").alias("before"))
+
+
+def _drop(row: str) -> Column:
+    """The figures of a price drop from the row before to ``row``, or NULL."""
+    mean, prev = F.col(f"{row}.mean"), F.col(f"prev_{row}.mean")
+    sign = money.compare_means(f"{row}.units", f"{row}.count", f"prev_{row}.units", f"prev_{row}.count")
+    figures = F.struct(prev.alias("prev_price"), mean.alias("avg_price"), (mean - prev).alias("price_change"))
+    return F.when(trend_label(sign, prev) == PRICE_DROP, figures)

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from pricelens.operators import listings, reports
 from pricelens.plans.store import AppendTable, HistoryStore
-from pricelens.schemas import DAILY_KEY, OBSERVATION_SCHEMA, PRICE_DROP
+from pricelens.schemas import DAILY_KEY, OBSERVATION_SCHEMA
 from pricelens.sources.tables import conform_observations
 
 ALERT_COLUMNS = ["product_id", "product_name", "category", "price_date", "prev_price", "avg_price", "price_change"]
@@ -67,28 +67,10 @@ def stream_price_history(spark: SparkSession, source: str, root: str, files_per_
 
 
 def _alert_changes(store: HistoryStore, batch_id: str) -> DataFrame:
-    """Raise or withdraw events for the price drops that the latest batch changed, all of ids that it holds."""
-    sums = store.sums.read_batches()
-    ids = sums.where(F.col("batch_id") == batch_id).select(F.col("product_id").alias("id")).distinct()
-    touched = sums.join(ids, F.col("product_id").eqNullSafe(F.col("id")), "left_semi")
-
-    def drops(part: DataFrame) -> DataFrame:
-        return store.history(part).where(F.col("price_trend") == PRICE_DROP).select(*ALERT_COLUMNS)
-
-    new, old = drops(touched).alias("n"), drops(touched.where(F.col("batch_id") != batch_id)).alias("o")
-    cond = [F.col(f"n.{k}").eqNullSafe(F.col(f"o.{k}")) for k in DAILY_KEY]
-    both = new.join(old, cond, "full_outer")
-    changed = F.lit(False)
-    for c in ("prev_price", "avg_price", "price_change"):
-        changed = changed | ~F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}"))
-    raised = F.col("n.price_change").isNotNull() & (F.col("o.price_change").isNull() | changed)
-    withdrawn = F.col("n.price_change").isNull()
-    key = [F.coalesce(F.col(f"n.{k}"), F.col(f"o.{k}")).alias(k) for k in DAILY_KEY]
-    return both.filter(raised | withdrawn).select(
-        *key,
-        *[F.col(f"n.{c}").alias(c) for c in ("prev_price", "avg_price", "price_change")],
-        F.when(withdrawn, F.lit("withdraw")).otherwise(F.lit("raise")).alias("action"),
-    )
+    """Raise or withdraw events for the price drops that the latest batch changed."""
+    changed = store.drops_since(batch_id).where(~F.col("now").eqNullSafe(F.col("before")))
+    action = F.when(F.col("now").isNull(), F.lit("withdraw")).otherwise(F.lit("raise"))
+    return changed.select(*DAILY_KEY, "now.*", action.alias("action"))
 
 
 ALERT_EVENT_SCHEMA = (
@@ -123,15 +105,24 @@ KPI_SCHEMA = "total_products long, price_drop_count long, avg_price_drop double,
 def stream_dashboard_kpis(spark: SparkSession, source: str, root: str, files_per_trigger: int | None = None) -> DataFrame:
     """Keep the four headline figures current; returns the figures after the last batch.
 
-    The figures of every micro-batch are stored, computed from the daily sums
-    and so from about one row per product and day.
+    The figures of every micro-batch are stored.  They follow from two small
+    tables: the price drops of each day, counted anew for the days that a batch
+    may have changed, and the name and category pairs seen so far.
     """
     store = HistoryStore(spark, os.path.join(root, "history"))
+    days = AppendTable(spark, os.path.join(root, "days"), T.StructType.fromDDL("price_date date, drops long, change_sum double, version long"))
+    pairs = AppendTable(spark, os.path.join(root, "pairs"), T.StructType.fromDDL("product_name string, category string"))
     figures = AppendTable(spark, os.path.join(root, "kpis"), T.StructType.fromDDL(KPI_SCHEMA))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        store.apply(batch, f"epoch-{epoch}")
-        figures.append(reports.dashboard_kpis(store.history()).withColumn("version", F.lit(epoch).cast("long")), f"epoch-{epoch}")
+        name, version = f"epoch-{epoch}", F.lit(epoch).cast("long").alias("version")
+        store.apply(batch, name)
+        change = F.col("now.price_change")
+        drops = store.drops_since(name).groupBy("price_date").agg(F.count(change).alias("drops"), F.sum(change).alias("change_sum"))
+        days.append(drops.select("*", version), name)
+        pairs.append(store.sums.read(name).select("product_name", "category").subtract(pairs.read()), name)
+        latest = days.read().groupBy("price_date").agg(F.max_by(F.struct("drops", "change_sum"), "version").alias("d"))
+        figures.append(reports.headline_figures(pairs.read(), latest.select("d.*")).select("*", version), name)
 
     _run(observation_stream(spark, source, files_per_trigger), os.path.join(root, "checkpoint"), handle)
     last = figures.read().agg(F.max_by(F.struct("total_products", "price_drop_count", "avg_price_drop", "category_count"), "version").alias("k"))
