@@ -150,3 +150,16 @@ def test_files_without_rows_are_harmless(spark, tmp_path, stream):
     again = stream(spark, src, root, files_per_trigger=1)
     write_arrivals(spark, str(tmp_path / "other"), BATCHES[:2])
     assert again.count() and same(again, stream(spark, str(tmp_path / "other"), str(tmp_path / "whole")))
+
+
+def test_drops_are_computed_from_the_days_that_a_batch_reaches_back(spark, tmp_path):
+    def batch(*rows):
+        full = [(i, n, None, p, None, None, None, f"2026-03-{d:02d} 10:00:00", "store") for i, n, d, p in rows]
+        return spark.createDataFrame(full, OBSERVATION_SCHEMA)
+
+    store = HistoryStore(spark, str(tmp_path / "history"))
+    store.apply(batch(("a", "x", 1, 9.0), ("a", "x", 2, 8.0), ("a", "x", 9, 7.0), ("b", "y", 3, 5.0), ("b", "y", 8, 4.0)), "one")
+    # A late row for day 5 ends the drop of day 9, and the row before it is an earlier day of the first batch.
+    store.apply(batch(("a", "x", 5, 6.0)), "two")
+    got = {(r.product_id, r.price_date.day): (r.now and r.now.price_change, r.before and r.before.price_change) for r in store.drops_since("two").collect()}
+    assert got == {("a", 5): (-2.0, None), ("a", 9): (None, -1.0), ("b", 8): (-1.0, -1.0)}
