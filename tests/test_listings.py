@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import time
 
 import pyarrow as pa
 
@@ -148,6 +149,12 @@ def test_card_inside_a_card():
     assert [c["rating_text"] for c in cards] == ["4.0 out of 5 stars", None, None]
 
 
+def test_elements_left_open_do_not_slow_a_page_down():
+    begin = time.process_time()
+    assert len(parse_cards(PAGE + "<p>text" * 40_000)) == len(parse_cards(PAGE))
+    assert time.process_time() - begin < 5
+
+
 def test_listings_feed_the_history(spark, tmp_path):
     folder, root = str(tmp_path / "tables"), str(tmp_path / "out")
     html = card("A1", title_h2("Lamp  One") + price("8", "00")) * 2
