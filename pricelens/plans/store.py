@@ -71,6 +71,10 @@ _SUM_TYPES = {
 SUM_SCHEMA = T.StructType([T.StructField(c, _SUM_TYPES.get(c, T.LongType())) for c in STATE_COLUMNS])
 
 
+# Ids are told apart by so many hash values when the rows that a batch may have changed are looked up.
+ID_PLACES = 1 << 20
+
+
 class HistoryStore:
     """The daily price history, kept as the daily sums of each batch of observations."""
 
@@ -93,34 +97,39 @@ class HistoryStore:
         return history_from_state(with_means(merge_state(sums or self.sums.read()))).select(*HISTORY_COLUMNS)
 
     def drops_since(self, batch_id: str) -> DataFrame:
-        """The history's keys from the earliest day of the latest batch on, with their price drop now and before it.
+        """The history's keys that the latest batch may have changed, with their price drop now and before it.
 
         ``now`` and ``before`` hold ``prev_price``, ``avg_price`` and
-        ``price_change``, and are NULL where the row is no price drop.  Earlier
-        days can't have changed; of them only the last row of each id is needed,
-        so the work follows the days that a batch reaches back, not the whole
-        history.
+        ``price_change``, and are NULL where the row is no price drop.  Only ids
+        of the batch can have changed, from their earliest day in it on; of the
+        days before, only the last row of each id is needed.  So the work follows
+        the batch's ids and the days that it reaches back, not the whole history.
+        The ids are looked up by hash in a table of bounded size, so a few others
+        may come along.
         """
         sums = self.sums.read_batches().select(*DAILY_KEY, "price_units", "price_count", "batch_id")
         own = F.col("batch_id") == batch_id
         day = F.coalesce("price_date", F.lit("0001-01-01").cast("date"))
-        first = F.lit(sums.where(own).agg(F.min(day).cast("string")).first()[0]).cast("date")
+        place_of_id = F.pmod(F.xxhash64("product_id"), F.lit(ID_PLACES)).alias("_place")
+        reach = sums.where(own).groupBy(place_of_id).agg(F.min(day).alias("_first"))
+        sums = sums.select("*", place_of_id).join(F.broadcast(reach), "_place").select(*sums.columns, (day >= F.col("_first")).alias("_changed"))
         # The last row of an id before that day is also the last one in every batch that has a part of it.
         place = F.struct("price_date", "product_name", F.col("category").isNull(), "category")
-        last = sums.where(day < first).groupBy("product_id", "batch_id").agg(F.max_by(F.struct(*sums.columns[1:-1]), place).alias("r"))
-        parts = sums.where(day >= first).unionByName(last.select("product_id", "r.*", "batch_id")).repartition("product_id")
+        rest = [c for c in sums.columns if c not in ("product_id", "batch_id")]
+        last = sums.where(~F.col("_changed")).groupBy("product_id", "batch_id").agg(F.max_by(F.struct(*rest), place).alias("r"))
+        parts = sums.where("_changed").unionByName(last.select("product_id", "r.*", "batch_id")).repartition("product_id")
         earlier = [F.sum(F.when(~own, F.col(c))).alias(f"_{c}") for c in ("price_units", "price_count")]
-        rows = parts.groupBy(*DAILY_KEY).agg(F.sum("price_units").alias("price_units"), F.sum("price_count").alias("price_count"), *earlier)
+        rows = parts.groupBy(*DAILY_KEY, "_changed").agg(F.sum("price_units").alias("price_units"), F.sum("price_count").alias("price_count"), *earlier)
 
         w = id_window()
         now = F.struct(money.mean_from_units("price_units", "price_count").alias("mean"), F.col("price_units").alias("units"), F.col("price_count").alias("count"))
         before = F.struct(money.mean_from_units("_price_units", "_price_count").alias("mean"), F.col("_price_units").alias("units"), F.col("_price_count").alias("count"))
-        rows = rows.select(*DAILY_KEY, now.alias("now"), F.when(F.col("_price_count").isNotNull(), before).alias("before"))
+        rows = rows.select(*DAILY_KEY, "_changed", now.alias("now"), F.when(F.col("_price_count").isNotNull(), before).alias("before"))
         rows = rows.withColumns({
             "prev_now": F.lag("now").over(w),
             "prev_before": F.last("before", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)),
         })
-        return rows.where(day >= first).select(*DAILY_KEY, _drop("now").alias("now"), _drop("before").alias("before"))
+        return rows.where("_changed").select(*DAILY_KEY, _drop("now").alias("now"), _drop("before").alias("before"))
 
 
 def _drop(row: str) -> Column:

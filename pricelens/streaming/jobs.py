@@ -106,23 +106,22 @@ def stream_dashboard_kpis(spark: SparkSession, source: str, root: str, files_per
     """Keep the four headline figures current; returns the figures after the last batch.
 
     The figures of every micro-batch are stored.  They follow from two small
-    tables: the price drops of each day, counted anew for the days that a batch
-    may have changed, and the name and category pairs seen so far.
+    tables: by how much each batch changed the number and the sum of the price
+    drops, and the name and category pairs seen so far.
     """
     store = HistoryStore(spark, os.path.join(root, "history"))
-    days = AppendTable(spark, os.path.join(root, "days"), T.StructType.fromDDL("price_date date, drops long, change_sum double, version long"))
+    drops = AppendTable(spark, os.path.join(root, "drops"), T.StructType.fromDDL("drops long, change_sum double"))
     pairs = AppendTable(spark, os.path.join(root, "pairs"), T.StructType.fromDDL("product_name string, category string"))
     figures = AppendTable(spark, os.path.join(root, "kpis"), T.StructType.fromDDL(KPI_SCHEMA))
 
     def handle(batch: DataFrame, epoch: int) -> None:
         name, version = f"epoch-{epoch}", F.lit(epoch).cast("long").alias("version")
         store.apply(batch, name)
-        change = F.col("now.price_change")
-        drops = store.drops_since(name).groupBy("price_date").agg(F.count(change).alias("drops"), F.sum(change).alias("change_sum"))
-        days.append(drops.select("*", version), name)
+        now, before = F.col("now.price_change"), F.col("before.price_change")
+        total = F.coalesce(F.sum(now), F.lit(0.0)) - F.coalesce(F.sum(before), F.lit(0.0))
+        drops.append(store.drops_since(name).agg((F.count(now) - F.count(before)).alias("drops"), total.alias("change_sum")), name)
         pairs.append(store.sums.read(name).select("product_name", "category").subtract(pairs.read()), name)
-        latest = days.read().groupBy("price_date").agg(F.max_by(F.struct("drops", "change_sum"), "version").alias("d"))
-        figures.append(reports.headline_figures(pairs.read(), latest.select("d.*")).select("*", version), name)
+        figures.append(reports.headline_figures(pairs.read(), drops.read()).select("*", version), name)
 
     _run(observation_stream(spark, source, files_per_trigger), os.path.join(root, "checkpoint"), handle)
     last = figures.read().agg(F.max_by(F.struct("total_products", "price_drop_count", "avg_price_drop", "category_count"), "version").alias("k"))

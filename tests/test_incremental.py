@@ -162,4 +162,5 @@ def test_drops_are_computed_from_the_days_that_a_batch_reaches_back(spark, tmp_p
     # A late row for day 5 ends the drop of day 9, and the row before it is an earlier day of the first batch.
     store.apply(batch(("a", "x", 5, 6.0)), "two")
     got = {(r.product_id, r.price_date.day): (r.now and r.now.price_change, r.before and r.before.price_change) for r in store.drops_since("two").collect()}
-    assert got == {("a", 5): (-2.0, None), ("a", 9): (None, -1.0), ("b", 8): (-1.0, -1.0)}
+    # The batch has no row of the other product, so nothing of it is computed.
+    assert got == {("a", 5): (-2.0, None), ("a", 9): (None, -1.0)}
