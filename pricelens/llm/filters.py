@@ -18,9 +18,9 @@ BITS = 1 << 26
 def send_filter(keys: DataFrame) -> Broadcast:
     """Send a filter for the values of a table's only column, of type long."""
     place = keys.select(F.pmod(F.col(keys.columns[0]), F.lit(BITS)).cast("int").alias("place"))
-    words = place.groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, place & 63)")).alias("bits")).toPandas()
+    words = place.groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, place & 63)")).alias("bits")).toArrow()
     bits = np.zeros(BITS >> 6, np.int64)
-    bits[words["at"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    bits[words["at"].to_numpy()] = words["bits"].to_numpy()
     return keys.sparkSession.sparkContext.broadcast(bits)
 
 

@@ -15,6 +15,10 @@ needs to find them there: the earliest document with a run never has it in a
 block.  A run is marked by the smallest hash of its halves; neighbouring runs
 mostly have the same mark, and only runs whose mark stands in several documents
 are compared.
+
+Words are read twice for that, so texts with blocks are stored for it, without
+the words that only runs inside a block have.  All that is stored on the way is
+removed once the words to delete are known.
 """
 
 from __future__ import annotations
@@ -35,7 +39,7 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.filters import passes, send_filter
 from pricelens.llm.words import NOT_SPACE, rolled, small_batches, split_words
-from pricelens.session import work_dir
+from pricelens.session import passing_dir, work_dir
 
 #: Words that an aligned block needs to be deleted.
 LEAST_WORDS = 50
@@ -147,13 +151,20 @@ def _word_runs(batch: pa.RecordBatch, least: int) -> Iterator[tuple[np.ndarray,
         yield owner + words.row, start, runs[at].view(np.int64), marks[at].view(np.int64)
 
 
+def _changes(row: np.ndarray, mark: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and marks that differ from those before them."""
+    new = np.ones(len(row), bool)
+    new[1:] = (row[1:] != row[:-1]) | (mark[1:] != mark[:-1])
+    return row[new], mark[new]
+
+
 def _marks(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """The marks of each text; neighbouring runs with the same mark give one row."""
+    """The different marks of each text."""
     for batch in batches:
         for row, _, _, mark in _word_runs(batch, least):
-            new = np.ones(len(row), bool)
-            new[1:] = (row[1:] != row[:-1]) | (mark[1:] != mark[:-1])
-            yield pa.record_batch({"node": batch.column("node").take(pa.array(row[new])), "mark": mark[new]})
+            row, mark = _changes(row, mark)  # neighbouring runs mostly have the same mark
+            order = np.lexsort((mark, row))
+            yield pa.record_batch({"mark": _changes(row[order], mark[order])[1]})
 
 
 def _marked_runs(batches: Iterator[pa.RecordBatch], wanted: np.ndarray, least: int) -> Iterator[pa.RecordBatch]:
@@ -166,31 +177,30 @@ def _marked_runs(batches: Iterator[pa.RecordBatch], wanted: np.ndarray, least: i
             })
 
 
-def _stored(table: DataFrame, name: str) -> DataFrame:
+def _stored(table: DataFrame, path: str) -> DataFrame:
     """The table, written and read again, so that Spark knows its size when it joins it and can split what is frequent."""
-    path = work_dir(table.sparkSession, name)
     table.write.option("compression", "zstd").parquet(path)
     return table.sparkSession.read.parquet(path)
 
 
-def _with_details(texts: DataFrame, details: DataFrame) -> DataFrame:
-    """All rows with what ``details`` has for their ``node``, else NULL; only texts that may have some are shuffled."""
+def _listed(texts: DataFrame, details: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The texts with what ``details`` has for their ``node``, else NULL, and those that surely have none, so that only the first are shuffled."""
     sent = send_filter(details.select("node"))
 
     @F.pandas_udf("boolean")
     def listed(node: pd.Series) -> pd.Series:
         return pd.Series(passes(sent.value, node.to_numpy()))
 
-    return texts.where(listed("node")).join(details, "node", "left").unionByName(texts.where(~listed("node")), allowMissingColumns=True)
+    return texts.where(listed("node")).join(details, "node", "left"), texts.where(~listed("node"))
 
 
 def _first_holders(held: DataFrame) -> DataFrame:
-    """``run, earlier``: the earliest document of each run that several documents hold."""
-    first = held.groupBy("run").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first != last")
+    """``run, earlier``: the earliest document of each run that is held more than once."""
+    first = held.groupBy("run").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
     return first.select("run", F.col("first.node").alias("earlier"))
 
 
-def _aligned_blocks(texts: DataFrame, least: int) -> DataFrame:
+def _aligned_blocks(texts: DataFrame, least: int, folder: str) -> DataFrame:
     """``node, blocks``: what patience diff aligns with earlier documents; ``texts`` has ``node, place, text``."""
     lines = F.split("text", "\n", -1)
     # Equal rows are stored once, so that the joins below need no grouping.
@@ -198,9 +208,9 @@ def _aligned_blocks(texts: DataFrame, least: int) -> DataFrame:
         "node", "place",
         F.transform(lines, lambda x: F.xxhash64(x)).alias("lines"),
         F.transform(lines, lambda x: F.regexp_count(x, F.lit(r"\S+"))).alias("words"),
-    ).dropDuplicates(["node"]), "lines")
+    ).dropDuplicates(["node"]), f"{folder}/lines")
     held_schema = f"place {texts.schema['place'].dataType.simpleString()}, run long"
-    first = _stored(_first_holders(stored.mapInArrow(lambda rows: _runs(rows, least), held_schema)), "first-holders")
+    first = _stored(_first_holders(stored.mapInArrow(lambda rows: _runs(rows, least), held_schema)), f"{folder}/first-holders")
     sent = send_filter(first.select("run"))
     held = stored.mapInArrow(lambda rows: _runs(rows, least, sent), held_schema).select("run", "place.node")
     pairs = held.join(first, "run").where("node != earlier").select("node", "earlier").distinct()
@@ -211,16 +221,33 @@ def _aligned_blocks(texts: DataFrame, least: int) -> DataFrame:
     return found.groupBy("node").agg(F.collect_set(F.struct("line", "line_end", "word", "word_end")).alias("blocks"))
 
 
-def _repeated_words(texts: DataFrame, least: int) -> DataFrame:
+def shortened(text: str, blocks: list[dict[str, int]], least: int) -> str:
+    """The text's words, with a point for each that only runs of ``least`` words within a block have."""
+    words = WORD.findall(text)
+    for block in blocks:
+        start, end = block["word"] + least - 1, block["word_end"] - least + 1
+        if start < end:
+            words[start:end] = ["."] * (end - start)
+    return " ".join(words)
+
+
+def _repeated_words(texts: DataFrame, blocks: DataFrame, least: int, folder: str) -> DataFrame:
     """``node, starts``: the first words of the runs outside the blocks that an earlier document holds."""
-    marks = texts.select("node", "text", "blocks").mapInArrow(lambda rows: _marks(rows, least), "node long, mark long")
-    several = marks.groupBy("mark").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    sent = send_filter(several.select("mark"))
-    runs = texts.select("place", "text", "blocks").mapInArrow(
+
+    @F.pandas_udf("string")
+    def short(texts: pd.Series, blocks: pd.Series) -> pd.Series:
+        return pd.Series([text if own is None else shortened(text, own, least) for text, own in zip(texts, blocks)], dtype=object)
+
+    listed, others = _listed(texts, blocks)
+    with_blocks = listed.select("place", short("text", "blocks").alias("text"), "blocks")
+    texts = _stored(with_blocks, f"{folder}/texts-with-blocks").unionByName(others.drop("node"), allowMissingColumns=True)
+    marks = texts.select("text", "blocks").mapInArrow(lambda rows: _marks(rows, least), "mark long")
+    sent = send_filter(marks.groupBy("mark").count().where("count > 1").select("mark"))
+    runs = texts.mapInArrow(
         lambda rows: _marked_runs(rows, sent.value, least), f"place {texts.schema['place'].dataType.simpleString()}, run long, start int"
     )
-    runs = _stored(runs, "word-runs")
-    found = runs.select("run", "place.node", "start").join(_stored(_first_holders(runs), "first-word-runs"), "run").where("node != earlier")
+    runs = _stored(runs, f"{folder}/word-runs")
+    found = runs.select("run", "place.node", "start").join(_stored(_first_holders(runs), f"{folder}/first-word-runs"), "run").where("node != earlier")
     return found.groupBy("node").agg(F.collect_set("start").alias("starts"))
 
 
@@ -264,10 +291,11 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("node"))
     texts = keyed.where("text != ''").select("node", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "node").alias("place"), "text")
-    with small_batches(docs.sparkSession):
-        blocks = _stored(_aligned_blocks(texts, least_words), "blocks")
-        starts = _repeated_words(_with_details(texts, blocks), least_words)
-        deleted = _stored(blocks.join(starts, "node", "full"), "deleted")
+    spark = docs.sparkSession
+    with small_batches(spark), passing_dir(spark, "line-dedup") as folder:
+        blocks = _stored(_aligned_blocks(texts, least_words, folder), f"{folder}/blocks")
+        starts = _repeated_words(texts, blocks, least_words, folder)
+        deleted = _stored(blocks.join(starts, "node", "full"), work_dir(spark, "deleted"))
 
     @F.pandas_udf("text string, n_dropped long")
     def rest(texts: pd.Series, blocks: pd.Series, starts: pd.Series) -> pd.DataFrame:
@@ -277,7 +305,8 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
         ]
         return pd.DataFrame(rows, columns=["text", "n_dropped"])
 
-    return _with_details(keyed, deleted).select("doc_id", rest("text", "blocks", "starts").alias("rest")).select("doc_id", "rest.*")
+    listed, others = _listed(keyed, deleted)
+    return listed.unionByName(others, allowMissingColumns=True).select("doc_id", rest("text", "blocks", "starts").alias("rest")).select("doc_id", "rest.*")
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

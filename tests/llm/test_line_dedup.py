@@ -1,7 +1,10 @@
 import os
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
-from pricelens.llm.line_dedup import aligned_lines, drop_repeated_passages
+from pricelens.llm.line_dedup import aligned_lines, drop_repeated_passages, shortened
+from pricelens.session import checkpoint_root
 
 
 def test_alignment_keeps_order():
@@ -74,3 +77,19 @@ def test_a_passage_across_the_border_of_two_aligned_blocks_is_found(spark):
     first, second = ("\n".join(f"{name} line {i} of a made-up passage" for i in range(8)) for name in ("first", "second"))
     across = "\n".join([*first.split("\n")[-4:], *second.split("\n")[:4]])  # 28 words of each
     assert _cleaned(spark, first, second, f"{first}\n{second}", f"own\n{across}\nwords") == [(first, 0), (second, 0), ("", 16), ("own\nwords", 8)]
+
+
+def test_words_that_only_runs_within_a_block_have_are_left_out():
+    block = {"line": 0, "line_end": 1, "word": 1, "word_end": 8}
+    assert shortened("a b c  d e\tf g h\ni j", [block], 3) == "a b c . . . g h i j"
+    assert shortened("a b c d e f", [{**block, "word_end": 5}], 3) == "a b c d e f"
+
+
+def test_only_what_the_result_needs_stays_stored(spark):
+    passage = " ".join(f"word{i}" for i in range(60))
+    root = Path(urlparse(checkpoint_root(spark)).path)
+    before = {*root.iterdir()} if root.exists() else set()
+    docs = spark.createDataFrame([(1, passage), (2, f"{passage}\nown"), (3, f"own {passage}")], "doc_id long, text string")
+    got = drop_repeated_passages(docs)
+    assert [path.name.rpartition("-")[0] for path in {*root.iterdir()} - before] == ["deleted"]
+    assert sorted((r.doc_id, r.text) for r in got.collect()) == [(1, passage), (2, "own"), (3, "own")]
