@@ -258,20 +258,23 @@ def without_passages(text: str, blocks: list[dict[str, int]], starts: list[int],
     stands between deleted words.
     """
     lines = {at for block in blocks for at in range(block["line"], block["line_end"])}
-    gone = {at for block in blocks for at in range(block["word"], block["word_end"])}
-    gone.update(at for start in starts for at in range(start, start + least))
+    gone = bytearray(len(text) // 2 + 2)  # 1 for each word that goes
+    for start, end in [*((block["word"], block["word_end"]) for block in blocks), *((start, start + least) for start in starts)]:
+        gone[start:end] = b"\1" * (end - start)
     kept, changed, at = [], 0, 0
     for i, line in enumerate(text.split("\n")):
-        words = [m.span() for m in WORD.finditer(line)]
-        left = [j for j in range(len(words)) if at + j not in gone]
-        between = not words and at in gone and at - 1 in gone
-        at += len(words)
-        if i in lines or between or (words and not left):
+        n = len(WORD.findall(line))
+        own = gone[at : at + n]
+        between = not n and at and gone[at - 1] and gone[at]
+        at += n
+        if i in lines or between or (n and 0 not in own):
             changed += 1
-        elif len(left) == len(words):
+        elif 1 not in own:
             kept.append(line)
         else:
             changed += 1
+            words = [m.span() for m in WORD.finditer(line)]
+            left = [j for j in range(n) if not own[j]]
             # Each word that stays keeps the space behind it, the last one only if the line's last word stays too.
             ends = [start for start, _ in words[1:]] + [len(line)]
             rest = "".join(line[words[j][0] : ends[j]] for j in left[:-1])
