@@ -8,6 +8,8 @@ chunks (``expand_copies``), so no task ever holds a whole group of copies.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from pricelens.schemas import OBSERVATION_COLUMNS
 # Rows generated per chunk when a count is expanded back into copies.
 COPY_CHUNK = 100_000
 
+# Rows that a task groups at most, on average; each distinct one takes some 300 bytes.
+GROUPED_ROWS = 500_000
+
 BAD_TIME = "bad_time"
 BAD_VALUE = "bad_value"
 REPEAT = "repeat"
@@ -42,6 +47,45 @@ def expand_copies(df: DataFrame, count_col: str, chunk: int = COPY_CHUNK) -> Dat
     return rows.drop("_chunk", "_size", "_i", count_col)
 
 
+def _sighting() -> Column:
+    return F.xxhash64("product_id", "scraped_at")
+
+
+def _crowded_sightings(obs: DataFrame, total: int, grouped_rows: int) -> list[int]:
+    """Hashes of the id and capture time that more than ``grouped_rows`` of all rows share."""
+    sightings = obs.select(_sighting().alias("h"))
+    # Finds every hash above the share, and some below it, which the exact count then drops.
+    found = sightings.freqItems(["h"], support=max(grouped_rows / total, 1e-4)).first()[0]
+    counts = sightings.filter(F.col("h").isin(found)).groupBy("h").count()
+    return [r.h for r in counts.filter(F.col("count") > grouped_rows).collect()]
+
+
+def count_copies(obs: DataFrame, grouped_rows: int = GROUPED_ROWS) -> DataFrame:
+    """Each distinct row once, with its number of ``copies`` (NULLs equal, text exact).
+
+    A task holds the distinct rows that it groups in memory, so a large table is
+    first dealt out by value, over as many tasks as its number of rows asks for.
+    That brings all copies of a row to one task.  Rows with too many copies for
+    one share their id and capture time with as many others; rows of such
+    sightings are counted where they are read, and only the counts are moved.
+    """
+    rows = obs.select(*OBSERVATION_COLUMNS)
+
+    def counted(part: DataFrame) -> DataFrame:
+        return part.groupBy(*OBSERVATION_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+    total = rows.count()
+    if total <= grouped_rows:
+        return counted(rows)
+    parts = max(math.ceil(total / grouped_rows), int(obs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    crowded = _crowded_sightings(rows, total, grouped_rows)
+    if not crowded:
+        return counted(rows.repartition(parts, *OBSERVATION_COLUMNS))
+    is_crowded = _sighting().isin(crowded)
+    dealt = rows.filter(~is_crowded).repartition(parts, *OBSERVATION_COLUMNS)
+    return counted(dealt).unionByName(counted(rows.filter(is_crowded)))
+
+
 def _blank(c: Column) -> Column:
     return F.regexp_like(c, F.lit(r"(?U)\A\s*\z"))
 
@@ -72,14 +116,14 @@ QUARANTINED = "quarantined_observations"
 def validation_outcomes(obs: DataFrame) -> DataFrame:
     """Every raw row once, with ``reason`` and the ``outcome`` table it belongs to.
 
-    One grouped count over the nine columns and the reason feeds both
+    One grouped count over the nine columns feeds both
     tables: of n equal clean rows one is kept as clean and n - 1 are
     quarantined as repeats; bad rows are quarantined with their reason.  The
     copies are regenerated from the counts in bounded chunks.  Both tables
     come from one plan and one write, which reads the table twice (once per
     branch) rather than once per table and per check.
     """
-    counted = quarantine_reason(obs).groupBy(*OBSERVATION_COLUMNS, "reason").agg(F.count(F.lit(1)).alias("_n"))
+    counted = quarantine_reason(count_copies(obs)).withColumnRenamed("copies", "_n")
     clean = F.col("reason").isNull()
     kept = counted.filter(clean).select(*OBSERVATION_COLUMNS, "reason", F.lit(CLEAN).alias("outcome"))
     copies = counted.select(
@@ -115,7 +159,7 @@ def duplicate_observations(obs: DataFrame) -> DataFrame:
 
 def dedupe_observations(obs: DataFrame) -> DataFrame:
     """Raw observations with exact repeats removed (NULLs equal, text exact)."""
-    return obs.select(*OBSERVATION_COLUMNS).distinct()
+    return count_copies(obs).drop("copies")
 
 
 def count_distinct_with_null(c: str) -> Column:

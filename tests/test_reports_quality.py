@@ -91,6 +91,23 @@ def test_validate_bad_rows(spark):
     assert [r.product_id for r in accepted.collect()] == ["B"]
 
 
+@pytest.mark.parametrize("hot", [1, 60])
+def test_copies_are_counted_in_as_many_tasks_as_the_rows_ask_for(spark, hot):
+    # Made-up rows: 400 different ones, every tenth twice; one of them `hot` times; equal ones written with 0.0 and -0.0.
+    rows = [(f"A{i}", "n", None, float(i), 1.0, None, 1, "2024-01-01 00:00:00", "s") for i in range(400)]
+    rows += rows[::10] + [("H", "n", "c", float("nan"), 1.0, 1.0, 1, "2024-01-01 00:00:00", "s")] * hot
+    rows += [("Z", "n", "c", zero, 1.0, 1.0, 1, "2024-01-01 00:00:00", "s") for zero in (0.0, -0.0)]
+    obs = spark.createDataFrame(rows, OBSERVATION_SCHEMA)
+    counted = quality.count_copies(obs, grouped_rows=20)
+    want = {f"A{i}": 2 if i % 10 == 0 else 1 for i in range(400)} | {"H": hot, "Z": 2}
+    got = [(r.product_id, r.copies) for r in counted.collect()]
+    assert len(got) == len(want) and dict(got) == want
+    # 8 shuffle partitions would group 50 rows each.
+    assert counted.rdd.getNumPartitions() >= len(rows) // 20
+    moved = counted._jdf.queryExecution().executedPlan().toString()
+    assert ("Union" in moved) == (hot > 20)
+
+
 def test_expand_copies_chunks(spark):
     df = spark.createDataFrame([("x", 7), ("y", 0), ("z", 3)], "k string, n long")
     got = sorted(r.k for r in quality.expand_copies(df, "n", chunk=2).collect())
