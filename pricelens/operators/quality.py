@@ -150,11 +150,7 @@ def validate_observations(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def duplicate_observations(obs: DataFrame) -> DataFrame:
     """Distinct rows seen two or more times, with their number of copies."""
-    return (
-        obs.groupBy(*OBSERVATION_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .filter(F.col("copies") > 1)
-    )
+    return count_copies(obs).filter(F.col("copies") > 1)
 
 
 def dedupe_observations(obs: DataFrame) -> DataFrame:
